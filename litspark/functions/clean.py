@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from litspark.functions.text import WHITESPACE_CLASS as WS
 from litspark.functions.text import _col, blank_to_null, trim_whitespace
 
 # Resolver and scheme prefixes removed from a DOI, matched case-insensitively, at most one.
@@ -17,20 +18,19 @@ _DOI_PREFIX_RE = "(?i)^(" + "|".join(p.replace(".", r"\.") for p in DOI_PREFIXES
 
 # ISO 8601 calendar date, optionally followed by a time of day and a zone:
 # YYYY, YYYY-MM or YYYY-MM-DD; then 'T' or one space, HH:MM[:SS[.f{1,6}]], then 'Z' or +HH:MM.
-# Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction, 8 zone,
-# 9 offset sign, 10 offset hours, 11 offset minutes.
 _DATE_RE = (
-    r"^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?"
-    r"(Z|([+-])([0-9]{2}):([0-9]{2}))?)?)?)?$"
+    r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?$"
 )
+# The full form every accepted shape is padded to before parsing; the parser is strict, so
+# impossible dates and times (30 February, 24:00) give NULL.
+_FULL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
-_INT_TEXT_RE = r"^[+-]?[0-9]+$"
+# A year written as optional '+', leading zeros, then 1..3000, with white space around.
+_YEAR_RE = (r"^" + WS + r"*\+?0*([1-9][0-9]{0,2}|[12][0-9]{3}|3000)" + WS + r"*$")
 
-
-def _int_text(c: Column) -> Column:
-    """An integer written as optional sign and ASCII digits, else NULL (overflow gives NULL)."""
-    return F.when(c.rlike(_INT_TEXT_RE), c.try_cast("bigint"))
+# A trimmed non-negative decimal integer of at most four significant digits.
+_SMALL_INT_RE = r"^" + WS + r"*\+?0*([0-9]{1,4})" + WS + r"*$"
 
 
 def clean_doi(c: Column | str) -> Column:
@@ -40,43 +40,30 @@ def clean_doi(c: Column | str) -> Column:
 
 
 def parse_year(c: Column | str) -> Column:
-    """Year from text: optional sign and ASCII digits after trimming, kept when in 1..3000."""
-    value = _int_text(trim_whitespace(_col(c).cast("string")))
-    return F.when(value.between(1, 3000), value.cast("int"))
-
+    """Year from text: optional sign and ASCII digits after trimming, kept when in 1..3000.
 
-def _ts_utc(y, mo, d, h, mi, s, micros) -> Column:
-    secs = (s + micros / F.lit(1_000_000)).cast("decimal(16,6)")
-    return F.try_make_timestamp(y, mo, d, h, mi, secs, F.lit("UTC"))
+    One anchored pattern does the trimming, the digit check and the range check, so the input
+    expression is evaluated once.
+    """
+    return blank_to_null(F.regexp_extract(_col(c).cast("string"), _YEAR_RE, 1)).cast("int")
 
 
 def parse_date(c: Column | str) -> Column:
     """UTC instant from an ISO date or date-time text; NULL for other shapes or impossible values.
 
     A missing month or day is 1 and a missing time is midnight. No zone means UTC; an offset
-    gives the instant it denotes.
+    gives the instant it denotes. The result does not depend on the session time zone.
     """
     t = trim_whitespace(_col(c))
-    ok = t.rlike(_DATE_RE)
-
-    def g(i: int) -> Column:
-        return blank_to_null(F.regexp_extract(t, _DATE_RE, i))
-
-    y = g(1).cast("int")
-    mo = F.coalesce(g(2).cast("int"), F.lit(1))
-    d = F.coalesce(g(3).cast("int"), F.lit(1))
-    h = F.coalesce(g(4).cast("int"), F.lit(0))
-    mi = F.coalesce(g(5).cast("int"), F.lit(0))
-    s = F.coalesce(g(6).cast("int"), F.lit(0))
-    micros = F.coalesce(F.rpad(g(7), 6, "0").cast("int"), F.lit(0))
-    sign = F.when(g(9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    oh = F.coalesce(g(10).cast("int"), F.lit(0))
-    om = F.coalesce(g(11).cast("int"), F.lit(0))
-    valid = ok & (y >= 1) & (h < 24) & (mi < 60) & (s < 60) & (oh < 24) & (om < 60)
-    local = _ts_utc(y, mo, d, h, mi, s, micros)
-    shift = (sign * (oh * 3600 + om * 60)).cast("bigint") * F.lit(1_000_000)
-    return F.when(valid & local.isNotNull(),
-                  F.timestamp_micros(F.unix_micros(local) - shift))
+    full = t
+    full = F.regexp_replace(full, r"^([0-9]{4})$", "$1-01")
+    full = F.regexp_replace(full, r"^([0-9]{4}-[0-9]{2})$", "$1-01")
+    full = F.regexp_replace(full, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$", "$1T00:00")
+    full = F.regexp_replace(full, r"^([0-9-]{10})[T ]([0-9]{2}:[0-9]{2})(?=$|Z|[+-])", "$1T$2:00")
+    full = F.regexp_replace(full, r"^([0-9-]{10}) ", "$1T")
+    full = F.regexp_replace(full, r"([0-9])$", "$1Z")
+    ok = t.rlike(_DATE_RE) & ~t.startswith("0000")
+    return F.when(ok, F.try_to_timestamp(full, F.lit(_FULL_FORMAT)))
 
 
 def written_year(c: Column | str) -> Column:
@@ -84,8 +71,10 @@ def written_year(c: Column | str) -> Column:
     return F.substring(trim_whitespace(_col(c)), 1, 4).try_cast("int")
 
 
-def _part(parts: Column, i: int) -> Column:
-    return _int_text(trim_whitespace(F.try_element_at(parts, F.lit(i))))
+def _small_ints(parts: Column) -> Column:
+    """The first three parts as integers; a part that is NULL or not an integer gives NULL."""
+    return F.transform(F.slice(parts, 1, 3), lambda x: blank_to_null(
+        F.regexp_extract(x, _SMALL_INT_RE, 1)).cast("int"))
 
 
 def date_from_parts(parts: Column | str) -> Column:
@@ -94,21 +83,19 @@ def date_from_parts(parts: Column | str) -> Column:
     An absent month or day is 1 and parts after the third are ignored. A present part that is
     NULL or not an integer, an empty list, or an impossible date gives NULL.
     """
-    p = _col(parts)
-    n = F.size(p)
-    y = _part(p, 1)
-    mo = F.when(n >= 2, _part(p, 2)).otherwise(F.lit(1))
-    d = F.when(n >= 3, _part(p, 3)).otherwise(F.lit(1))
-    ok = p.isNotNull() & (n >= 1) & y.between(1, 9999) & mo.between(1, 12) & d.between(1, 31)
-    return F.when(ok, F.try_make_timestamp(y.cast("int"), mo.cast("int"), d.cast("int"),
-                                           F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"),
-                                           F.lit("UTC")))
+    v = _small_ints(_col(parts))
+    n = F.size(v)
+    y = F.try_element_at(v, F.lit(1))
+    mo = F.when(n >= 2, F.try_element_at(v, F.lit(2))).otherwise(F.lit(1))
+    d = F.when(n >= 3, F.try_element_at(v, F.lit(3))).otherwise(F.lit(1))
+    return F.when(y >= 1, F.try_make_timestamp(
+        y, mo, d, F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"), F.lit("UTC")))
 
 
 def year_from_parts(parts: Column | str) -> Column:
-    """The year part of ``[year, ...]`` when the whole date is valid, else NULL."""
+    """The year part when the whole date is valid, else NULL (no time-zone conversion)."""
     p = _col(parts)
-    return F.when(date_from_parts(p).isNotNull(), _part(p, 1).cast("int"))
+    return F.when(date_from_parts(p).isNotNull(), F.try_element_at(_small_ints(p), F.lit(1)))
 
 
 def rebuild_abstract(entries: Column | str) -> Column:

@@ -40,8 +40,8 @@ def parse_pages(pages: DataFrame, options: dict | None = None,
 
     Output columns: the page columns, ``parse_ok`` (the payload is a well-formed document of
     the provider's format), ``fetch_ok`` (status 200 with a payload), ``good`` (both),
-    ``n_records`` (records on a good page, 0 when the list is absent), ``next_position``
-    (the cursor the payload itself announces), and ``works``: an array of
+    ``n_records`` (records on a good page, 0 when the list is absent),
+    ``payload_next_cursor`` (the cursor the payload itself announces), and ``works``: an array of
     ``struct<pos, title, ..., extra>`` in document order.
     """
     specs = specs or providers()
@@ -54,19 +54,23 @@ def parse_pages(pages: DataFrame, options: dict | None = None,
                            F.when((F.col("provider") == spec.name) & body.isNotNull(),
                                   spec.parse(body)))
     parse_ok = _case(specs, lambda s, p: p.isNotNull() & p[CORRUPT].isNull(), F.lit(False))
+    records = _case(specs, lambda s, p: s.records(p))
     works = _case(specs, lambda s, p: F.transform(
         s.records(p),
         lambda r, i: F.struct(i.alias("pos"),
                               *[s.map_record(r, options)[c].alias(c) for c in WORK_COLUMNS])))
-    n_records = F.coalesce(F.array_size(works), F.lit(0))
+    next_position = _case(specs, lambda s, p: s.next_cursor(p))
+    good = fetch_ok & parse_ok
     cols = [c for c in PAGE_COLUMNS if c in pages.columns]
     return df.select(
         *cols,
         fetch_ok.alias("fetch_ok"),
         parse_ok.alias("parse_ok"),
-        (fetch_ok & parse_ok).alias("good"),
-        F.when(fetch_ok & parse_ok, n_records).otherwise(F.lit(0)).alias("n_records"),
-        F.when(fetch_ok & parse_ok, works).alias("works"),
+        good.alias("good"),
+        F.when(good, F.coalesce(F.array_size(records), F.lit(0))).otherwise(F.lit(0))
+        .alias("n_records"),
+        F.when(good, next_position).alias("payload_next_cursor"),
+        F.when(good, works).alias("works"),
     )
 
 

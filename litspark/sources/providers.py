@@ -49,6 +49,7 @@ class ProviderSpec:
     next_cursor: Callable[[Column], Column]  # parsed struct -> next cursor text
     map_record: Callable[[Column, dict], Column]  # raw record -> struct of the works columns
     requires_key: bool = False
+    custom: bool = False                     # registered at run time, not in the registry table
     options: dict = field(default_factory=dict)
 
 
