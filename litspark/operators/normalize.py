@@ -54,7 +54,7 @@ def parse_pages(pages: DataFrame, options: dict | None = None,
                            F.when((F.col("provider") == spec.name) & body.isNotNull(),
                                   spec.parse(body)))
     parse_ok = _case(specs, lambda s, p: p.isNotNull() & p[CORRUPT].isNull(), F.lit(False))
-    records = _case(specs, lambda s, p: s.records(p))
+    n_records = _case(specs, lambda s, p: F.coalesce(F.array_size(s.records(p)), F.lit(0)))
     works = _case(specs, lambda s, p: F.transform(
         s.records(p),
         lambda r, i: F.struct(i.alias("pos"),
@@ -67,8 +67,7 @@ def parse_pages(pages: DataFrame, options: dict | None = None,
         fetch_ok.alias("fetch_ok"),
         parse_ok.alias("parse_ok"),
         good.alias("good"),
-        F.when(good, F.coalesce(F.array_size(records), F.lit(0))).otherwise(F.lit(0))
-        .alias("n_records"),
+        F.when(good, n_records).otherwise(F.lit(0)).alias("n_records"),
         F.when(good, next_position).alias("payload_next_cursor"),
         F.when(good, works).alias("works"),
     )

@@ -1,0 +1,35 @@
+"""Onboarding a provider that is not built in: register its spec, then list, normalize and
+search its pages like the built-in ones."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from litspark.operators import search as S
+from litspark.operators.normalize import normalize
+from litspark.operators.requests import list_providers, load_registry
+from litspark.sources.providers import ProviderSpec, register_provider
+
+
+def onboard_provider(spark: SparkSession, registry_table: DataFrame, pages: DataFrame,
+                     spec: ProviderSpec, query: str | None = None, count: int = 10
+                     ) -> dict[str, DataFrame]:
+    """Register ``spec`` and run it through the standard jobs.
+
+    Returns ``listing`` (the provider listing, now with the new provider), ``works`` (its
+    pages normalized by its own payload schema and field mapping, with lineage) and, when a
+    ``query`` is given, ``hits`` (the ranked search over its works, keyed by fetch and pos).
+    """
+    register_provider(spec)
+    reg = load_registry(registry_table)
+    out = {"listing": list_providers(spark, reg, view=None),
+           "works": normalize(pages, spec.name, spec.options)}
+    if query is not None:
+        out["hits"] = S.search_one(out["works"], ["fetch_id", "pos"], query, spec.name, count)
+    return out
+
+
+def provider_pages(pages: DataFrame, name: str) -> DataFrame:
+    """Stored pages of one provider."""
+    return pages.where(F.col("provider") == name)

@@ -53,7 +53,7 @@ class ProviderSpec:
     options: dict = field(default_factory=dict)
 
 
-def _work(source: str, **cols: Column) -> Column:
+def work_struct(source: str, **cols: Column) -> Column:
     """A struct of the unified works columns in order, typed, with a literal source."""
     typed = {
         "title": "string", "authors": "array<string>", "abstract": "string", "doi": "string",
@@ -72,7 +72,7 @@ def _work(source: str, **cols: Column) -> Column:
 def map_openalex(r: Column, options: dict) -> Column:
     loc = r["primary_location"]
     names = F.transform(r["authorships"], lambda a: a["author"]["display_name"])
-    return _work(
+    return work_struct(
         "openalex",
         title=first_nonempty(r["title"], r["display_name"]),
         authors=clean_names(names, trim=False),
@@ -99,7 +99,7 @@ def crossref_author_names(authors: Column) -> Column:
 def map_crossref(r: Column, options: dict) -> Column:
     parts = F.try_element_at(r["issued"]["date-parts"], F.lit(1))
     published = date_from_parts(parts)
-    return _work(
+    return work_struct(
         "crossref",
         title=F.try_element_at(r["title"], F.lit(1)),
         authors=crossref_author_names(r["author"]),
@@ -123,7 +123,7 @@ def map_arxiv(e: Column, options: dict) -> Column:
     published = parse_date(e["published"])
     categories = F.filter(F.transform(e["category"], lambda c: c["_term"]),
                           lambda t: t.isNotNull() & (t != ""))
-    return _work(
+    return work_struct(
         "arxiv",
         title=collapse_whitespace(e["title"]),
         authors=clean_names(F.transform(e["author"], lambda a: a["name"]), trim=True),
