@@ -61,7 +61,7 @@ def parse_date(c: Column | str) -> Column:
     full = F.regexp_replace(full, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$", "$1T00:00")
     full = F.regexp_replace(full, r"^([0-9-]{10})[T ]([0-9]{2}:[0-9]{2})(?=$|Z|[+-])", "$1T$2:00")
     full = F.regexp_replace(full, r"^([0-9-]{10}) ", "$1T")
-    full = F.regexp_replace(full, r"([0-9])$", "$1Z")
+    full = F.regexp_replace(full, r"(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)$", "$1Z")
     ok = t.rlike(_DATE_RE) & ~t.startswith("0000")
     return F.when(ok, F.try_to_timestamp(full, F.lit(_FULL_FORMAT)))
 

@@ -162,3 +162,221 @@ def upsert_works(spark: SparkSession, data_dir: str, cutoff: str = UPSERT_CUTOFF
 def _run_id() -> str:
     import uuid
     return uuid.uuid4().hex[:12]
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------------
+# Each constant states in SQL what the job of the same name returns, over the input tables
+# registered as views; the tests compare the jobs with them.
+
+# White space as the cleaners see it: Unicode White_Space plus U+001C..U+001F.
+_WS = (r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+       r"\x{202F}\x{205F}\x{3000}]")
+
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _collapse_sql(x: str) -> str:
+    return f"nullif(regexp_replace({_trim_sql(x)}, '{_WS}+', ' ', 'g'), '')"
+
+
+def _doi_sql(x: str) -> str:
+    return (f"nullif(regexp_replace({_trim_sql(x)}, "
+            r"'^(?i:https://doi\.org/|http://doi\.org/|https://dx\.doi\.org/|doi:)', ''), '')")
+
+
+def _year_sql(x: str) -> str:
+    t = _trim_sql(x)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') "
+            f"AND TRY_CAST({t} AS HUGEINT) BETWEEN 1 AND 3000 THEN CAST({t} AS INTEGER) END")
+
+
+def _int_part_sql(x: str) -> str:
+    t = _trim_sql(x)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
+
+
+# An ISO date or date-time (see parse_date) to a UTC instant, from the trimmed text ``s``.
+_DATE_SQL = r"""
+CASE WHEN regexp_full_match(s, '[0-9]{4}(-[0-9]{2}(-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?')
+      AND substr(s, 1, 4) <> '0000'
+      AND TRY_CAST(printf('%s-%s-%s', substr(s, 1, 4), coalesce(nullif(substr(s, 6, 2), ''), '01'),
+                          coalesce(nullif(substr(s, 9, 2), ''), '01')) AS DATE) IS NOT NULL
+      AND coalesce(TRY_CAST(nullif(substr(s, 12, 2), '') AS INT), 0) < 24
+      AND coalesce(TRY_CAST(nullif(substr(s, 15, 2), '') AS INT), 0) < 60
+      AND coalesce(TRY_CAST(nullif(regexp_extract(s, '^.{16}:([0-9]{2})', 1), '') AS INT), 0) < 60
+THEN timezone('UTC',
+  CAST(printf('%s-%s-%s', substr(s, 1, 4), coalesce(nullif(substr(s, 6, 2), ''), '01'),
+              coalesce(nullif(substr(s, 9, 2), ''), '01')) AS DATE)
+  + to_microseconds(
+      coalesce(TRY_CAST(nullif(substr(s, 12, 2), '') AS BIGINT), 0) * 3600000000
+    + coalesce(TRY_CAST(nullif(substr(s, 15, 2), '') AS BIGINT), 0) * 60000000
+    + coalesce(TRY_CAST(nullif(regexp_extract(s, '^.{16}:([0-9]{2})', 1), '') AS BIGINT), 0)
+      * 1000000
+    + coalesce(TRY_CAST(nullif(rpad(regexp_extract(s, '^.{19}\.([0-9]{1,6})', 1), 6, '0'),
+                               '000000') AS BIGINT), 0)
+    - CASE WHEN regexp_matches(s, '[+-][0-9]{2}:[0-9]{2}$')
+           THEN (CASE WHEN substr(s, -6, 1) = '-' THEN -1 ELSE 1 END)
+                * (CAST(substr(s, -5, 2) AS BIGINT) * 3600000000
+                   + CAST(substr(s, -2, 2) AS BIGINT) * 60000000)
+           ELSE 0 END))
+END"""
+
+# [year, month?, day?] text parts ``parts`` to UTC midnight.
+_PARTS_SQL = f"""
+CASE WHEN len(parts) >= 1
+      AND {_int_part_sql('parts[1]')} BETWEEN 1 AND 9999
+      AND (len(parts) < 2 OR {_int_part_sql('parts[2]')} IS NOT NULL)
+      AND (len(parts) < 3 OR {_int_part_sql('parts[3]')} IS NOT NULL)
+      AND TRY_CAST(printf('%04d-%02d-%02d', {_int_part_sql('parts[1]')},
+                          CASE WHEN len(parts) >= 2 THEN {_int_part_sql('parts[2]')} ELSE 1 END,
+                          CASE WHEN len(parts) >= 3 THEN {_int_part_sql('parts[3]')} ELSE 1 END)
+                   AS DATE) IS NOT NULL
+      AND (len(parts) < 2 OR {_int_part_sql('parts[2]')} BETWEEN 1 AND 12)
+      AND (len(parts) < 3 OR {_int_part_sql('parts[3]')} BETWEEN 1 AND 31)
+THEN timezone('UTC', CAST(printf('%04d-%02d-%02d', {_int_part_sql('parts[1]')},
+                          CASE WHEN len(parts) >= 2 THEN {_int_part_sql('parts[2]')} ELSE 1 END,
+                          CASE WHEN len(parts) >= 3 THEN {_int_part_sql('parts[3]')} ELSE 1 END)
+                     AS TIMESTAMP))
+END"""
+
+# The abstract-page marker of the registered arXiv service (API host without 'export.').
+_MARKER_SQL = (r"(SELECT regexp_extract(base_url, '^[A-Za-z]+://(?:export\.)?([^/:]+)', 1) "
+               r"|| '/abs/' FROM provider_registry WHERE provider = 'arxiv')")
+
+
+def _authors_sql(x: str = "authors") -> str:
+    kept = (f"CASE WHEN source = 'openalex' "
+            f"THEN list_filter({x}, lambda a: a IS NOT NULL AND a <> '') "
+            f"ELSE list_filter(list_transform({x}, lambda a: {_trim_sql('a')}), "
+            f"lambda a: a IS NOT NULL AND a <> '') END")
+    return f"CASE WHEN len({kept}) > 0 THEN {kept} END"
+
+
+def _json_key(key: str, value: str) -> str:
+    return f"CASE WHEN {value} IS NOT NULL THEN '\"{key}\":' || to_json({value}) END"
+
+
+# The cleaned works of the bulk records, as a CTE named ``works``.
+CLEAN_WORKS_CTE = f"""
+recs AS (SELECT DISTINCT ON (record_id) * FROM work_records ORDER BY record_id),
+staged AS (
+  SELECT r.*, {_trim_sql('date_text')} AS s, date_parts[1] AS parts,
+         coalesce(nullif(url, ''), native_id) AS url_resolved,
+         list_filter(categories, lambda c: c IS NOT NULL AND c <> '') AS cats
+  FROM recs r),
+dated AS (
+  SELECT *, CASE WHEN source = 'crossref' THEN {_PARTS_SQL} ELSE {_DATE_SQL} END AS published,
+         CASE WHEN contains(url_resolved, {_MARKER_SQL})
+              THEN regexp_extract(url_resolved, '.*/abs/(.*)$', 1) END AS arxiv_id
+  FROM staged),
+abstracts AS (
+  SELECT record_id, string_agg(tok, ' ' ORDER BY pos, entry) AS text
+  FROM (SELECT record_id, e.entry AS entry, e.item.token AS tok, unnest(e.item.positions) AS pos
+        FROM (SELECT record_id, unnest(list_transform(abstract_index,
+                                       lambda item, i: {{'entry': i, 'item': item}})) AS e
+              FROM recs WHERE source = 'openalex'))
+  WHERE pos IS NOT NULL
+  GROUP BY record_id),
+works AS (
+  SELECT d.record_id,
+    CASE WHEN source = 'openalex' THEN coalesce(nullif(title, ''), display_name)
+         WHEN source = 'arxiv' THEN {_collapse_sql('title')} ELSE title END AS title,
+    {_authors_sql()} AS authors,
+    CASE WHEN source = 'openalex' THEN a.text
+         WHEN source = 'arxiv' THEN {_collapse_sql('abstract')}
+         ELSE {_collapse_sql("regexp_replace(abstract, '<[^>]+>', '', 'g')")} END AS abstract,
+    {_doi_sql('doi')} AS doi,
+    CASE WHEN source = 'openalex' THEN {_year_sql('year_text')}
+         WHEN source = 'arxiv' THEN CASE WHEN published IS NOT NULL
+                                         THEN CAST(substr(s, 1, 4) AS INTEGER) END
+         ELSE coalesce(CASE WHEN published IS NOT NULL THEN {_int_part_sql('parts[1]')} END,
+                       {_year_sql('year_text')}) END AS year,
+    published,
+    CASE WHEN source = 'arxiv' THEN coalesce(nullif({_trim_sql('venue')}, ''), 'arXiv')
+         ELSE venue END AS venue,
+    citations_count, url_resolved AS url, source,
+    nullif('{{' || concat_ws(',',
+      CASE WHEN source = 'openalex' THEN concat_ws(',',
+        {_json_key('oa_status', "nullif(oa_status, '')")},
+        {_json_key('openalex_id', "nullif(native_id, '')")},
+        {_json_key('type', "nullif(record_type, '')")}) END,
+      CASE WHEN source = 'arxiv' THEN concat_ws(',',
+        {_json_key('arxiv_id', "nullif(arxiv_id, '')")},
+        {_json_key('categories', "CASE WHEN len(cats) > 0 THEN cats END")},
+        {_json_key('primary_category', "nullif(primary_category, '')")}) END,
+      CASE WHEN source = 'crossref' THEN concat_ws(',',
+        {_json_key('publisher', "nullif(publisher, '')")},
+        {_json_key('type', "nullif(record_type, '')")}) END) || '}}', '{{}}') AS extra,
+    arxiv_id, cats
+  FROM dated d LEFT JOIN abstracts a ON a.record_id = d.record_id)
+"""
+
+_WORK_COLS = ("title, authors, abstract, doi, year, published, venue, citations_count, url, "
+              "source, extra")
+
+CLEAN_DOIS_SQL = f"""
+SELECT record_id, doi AS doi_raw, {_doi_sql('doi')} AS doi
+FROM (SELECT DISTINCT record_id, doi FROM work_records)"""
+
+PARSE_YEARS_SQL = f"""
+SELECT record_id, year_text, {_year_sql('year_text')} AS year
+FROM (SELECT DISTINCT record_id, year_text FROM work_records)"""
+
+PARSE_DATES_SQL = f"""
+SELECT record_id, date_text, {_DATE_SQL} AS published
+FROM (SELECT record_id, date_text, {_trim_sql('date_text')} AS s
+      FROM (SELECT DISTINCT record_id, date_text FROM work_records))"""
+
+DATES_FROM_PARTS_SQL = f"""
+SELECT record_id, parts, {_PARTS_SQL} AS published
+FROM (SELECT record_id, date_parts[1] AS parts
+      FROM (SELECT DISTINCT record_id, date_parts FROM work_records
+            WHERE date_parts IS NOT NULL))"""
+
+COLLAPSE_WHITESPACE_SQL = f"""
+SELECT record_id, {_collapse_sql('title')} AS title
+FROM (SELECT DISTINCT record_id, title FROM work_records WHERE title IS NOT NULL)"""
+
+STRIP_MARKUP_SQL = f"""
+SELECT record_id, {_collapse_sql("regexp_replace(abstract, '<[^>]+>', '', 'g')")} AS abstract
+FROM (SELECT DISTINCT record_id, abstract FROM work_records
+      WHERE source = 'crossref' AND abstract IS NOT NULL)"""
+
+RESOLVE_URLS_SQL = """
+SELECT record_id, coalesce(nullif(url, ''), native_id) AS url
+FROM (SELECT DISTINCT record_id, url, native_id FROM work_records)"""
+
+EXTRACT_AUTHORS_SQL = f"WITH {CLEAN_WORKS_CTE} SELECT record_id, source, authors FROM works"
+
+RESOLVE_TITLE_VENUE_SQL = f"WITH {CLEAN_WORKS_CTE} SELECT record_id, source, title, venue FROM works"
+
+EXTRACT_PREPRINT_META_SQL = f"""WITH {CLEAN_WORKS_CTE}
+SELECT w.record_id, w.arxiv_id, coalesce(w.cats, []::VARCHAR[]) AS categories,
+       nullif(r.primary_category, '') AS primary_category
+FROM works w JOIN recs r ON r.record_id = w.record_id WHERE w.source = 'arxiv'"""
+
+PACK_EXTRA_SQL = f"WITH {CLEAN_WORKS_CTE} SELECT record_id, extra FROM works"
+
+REBUILD_ABSTRACTS_SQL = f"""WITH {CLEAN_WORKS_CTE}
+SELECT r.record_id, a.text AS abstract
+FROM recs r LEFT JOIN abstracts a ON a.record_id = r.record_id
+WHERE r.abstract_index IS NOT NULL"""
+
+CLEAN_WORK_RECORDS_SQL = f"WITH {CLEAN_WORKS_CTE} SELECT record_id, {_WORK_COLS} FROM works"
+
+AUTHOR_COUNTS_SQL = f"""WITH {CLEAN_WORKS_CTE}
+SELECT record_id, CAST(len(authors) AS INTEGER) AS n_authors FROM works"""
+
+WORKS_PER_DOI_SQL = f"""WITH {CLEAN_WORKS_CTE}
+SELECT lower(doi) AS doi_key, count(*) AS records, list_sort(list_distinct(list(source)))
+       AS sources, min(year) AS first_year
+FROM works WHERE doi IS NOT NULL GROUP BY lower(doi)"""
+
+LOOKUP_BY_DOI_SQL = f"""WITH {CLEAN_WORKS_CTE},
+key AS (SELECT lower(doi) AS k FROM works WHERE doi IS NOT NULL
+        GROUP BY lower(doi) ORDER BY count(*) DESC, lower(doi) LIMIT 1)
+SELECT record_id, {_WORK_COLS} FROM works WHERE lower(doi) = (SELECT k FROM key)"""
+
+UPSERT_WORKS_SQL = CLEAN_WORK_RECORDS_SQL
