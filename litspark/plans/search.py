@@ -12,7 +12,10 @@ from litspark.operators import search as S
 from litspark.operators.requests import (
     MAX_COUNT, Registry, list_providers, resolve_provider, valid_requests,
 )
-from litspark.plans.common import cleaned_works, registry, validated, write_output
+from litspark.functions import tokens
+from litspark.plans.common import cleaned_works, registry, table, validated, write_output
+from litspark.plans import records as records_sql
+from litspark.plans import requests as requests_sql
 from litspark.plans.pages import ingested_works
 from litspark.schema import WORK_COLUMNS
 from litspark.session import output_root
@@ -32,10 +35,12 @@ def check_arguments(reg: Registry, provider: str | None, count: int) -> str:
     return key
 
 
-def most_asked_query(spark: SparkSession, data_dir: str, reg: Registry) -> str | None:
-    """The query text asked most often by valid requests (ties by text): the default query."""
-    v = valid_requests(validated(spark, data_dir, reg)).where(F.col("query").isNotNull())
-    row = (v.groupBy("query").count().orderBy(F.desc("count"), "query").limit(1).collect())
+def most_asked_query(spark: SparkSession, data_dir: str) -> str | None:
+    """The query text asked most often (ties by text) among requests whose query has a search
+    token: the default query of the search jobs."""
+    requests = table(spark, data_dir, "search_requests")
+    asked = requests.where(F.size(tokens(F.col("query"))) > 0)
+    row = (asked.groupBy("query").count().orderBy(F.desc("count"), "query").limit(1).collect())
     return row[0]["query"] if row else None
 
 
@@ -43,7 +48,7 @@ def _args(spark, data_dir, query, provider, count):
     reg = registry(spark, data_dir)
     p = check_arguments(reg, provider, count)
     if query is None:
-        query = most_asked_query(spark, data_dir, reg) or ""
+        query = most_asked_query(spark, data_dir) or ""
     return reg, query, p, int(count)
 
 
@@ -171,3 +176,86 @@ def sql_search(spark: SparkSession, data_dir: str, query: str | None = None,
     register_catalog(spark, data_dir)
     return spark.sql(f"SELECT * FROM {SEARCH_FUNCTION}(:q, provider => :p, count => :c)",
                      args={"q": query, "p": p, "c": count})
+
+
+# -- Reference SQL (DuckDB) -------------------------------------------------------------------
+
+_TOKEN_RE = r"[\pL\pN]+"
+
+# BM25 pieces over the cleaned works: per-document tokens, per-source statistics.
+_DOCS_CTE = f"""
+docs AS (SELECT record_id, source,
+                regexp_extract_all(lower(concat_ws(' ', title, abstract)), '{_TOKEN_RE}') AS toks
+         FROM works),
+stats AS (SELECT source, count(*) AS n, avg(len(toks)) AS avgdl FROM docs GROUP BY source),
+occurrences AS (SELECT record_id, source, len(toks) AS dl, unnest(toks) AS token FROM docs)
+"""
+
+_SCORE_SQL = ("CAST(floor(1000000.0 * (ln(1.0 + (s.n - d.df + 0.5) / (d.df + 0.5)) * t.tf * 2.2"
+              " / (t.tf + 1.2 * (0.25 + 0.75 * t.dl / s.avgdl))) + 0.5) AS BIGINT)")
+
+# The most asked query with a token, searched over the default provider with count 10.
+SEARCH_WORKS_SQL = f"""WITH {records_sql.CLEAN_WORKS_CTE}, {_DOCS_CTE},
+q AS (SELECT query FROM search_requests
+      WHERE len(regexp_extract_all(lower(query), '{_TOKEN_RE}')) > 0
+      GROUP BY query ORDER BY count(*) DESC, query LIMIT 1),
+p AS (SELECT provider FROM provider_registry WHERE is_default),
+qt AS (SELECT DISTINCT unnest(regexp_extract_all(lower((SELECT query FROM q)), '{_TOKEN_RE}'))
+       AS token),
+tf AS (SELECT record_id, source, token, any_value(dl) AS dl, count(*) AS tf FROM occurrences
+       WHERE source = (SELECT provider FROM p) AND token IN (SELECT token FROM qt)
+       GROUP BY record_id, source, token),
+dfs AS (SELECT source, token, count(*) AS df FROM tf GROUP BY source, token),
+scored AS (SELECT t.record_id, sum({_SCORE_SQL.replace('t.tf', 't.tf').replace('d.df', 'd.df')})
+                  AS score
+           FROM tf t JOIN dfs d ON d.source = t.source AND d.token = t.token
+           JOIN stats s ON s.source = t.source GROUP BY t.record_id),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY score DESC, record_id) AS INTEGER) AS rank,
+                  score, record_id FROM scored)
+SELECT r.rank, r.score, r.record_id, {records_sql._WORK_COLS.replace('title', 'w.title')}
+FROM ranked r JOIN works w ON w.record_id = r.record_id WHERE r.rank <= 10"""
+
+NEWEST_HITS_SQL = f"""WITH hits AS ({SEARCH_WORKS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY published DESC NULLS LAST, rank) AS INTEGER)
+       AS date_rank, rank, record_id, published, title FROM hits"""
+
+SQL_SEARCH_SQL = f"""WITH hits AS ({SEARCH_WORKS_SQL})
+SELECT {records_sql._WORK_COLS} FROM hits"""
+
+# Every valid request scored over its own provider's corpus, capped at its count.
+SEARCH_BATCH_SQL = f"""WITH {records_sql.CLEAN_WORKS_CTE}, {requests_sql.VALIDATED_CTE},
+{_DOCS_CTE},
+rq AS (SELECT request_id, provider, count,
+              list_distinct(regexp_extract_all(lower(query), '{_TOKEN_RE}')) AS qt
+       FROM validated WHERE error IS NULL),
+rterms AS (SELECT request_id, provider AS source, count, unnest(qt) AS token FROM rq),
+wanted AS (SELECT DISTINCT source, token FROM rterms),
+tf AS (SELECT o.record_id, o.source, o.token, any_value(o.dl) AS dl, count(*) AS tf
+       FROM occurrences o JOIN wanted w ON w.source = o.source AND w.token = o.token
+       GROUP BY o.record_id, o.source, o.token),
+dfs AS (SELECT source, token, count(*) AS df FROM tf GROUP BY source, token),
+term_scores AS (SELECT t.record_id, t.source, t.token, {_SCORE_SQL} AS ts
+                FROM tf t JOIN dfs d ON d.source = t.source AND d.token = t.token
+                JOIN stats s ON s.source = t.source),
+scored AS (SELECT q.request_id, any_value(q.count) AS count, x.record_id, sum(x.ts) AS score
+           FROM rterms q JOIN term_scores x ON x.source = q.source AND x.token = q.token
+           GROUP BY q.request_id, x.record_id),
+ranked AS (SELECT request_id, count, record_id, score,
+                  CAST(row_number() OVER (PARTITION BY request_id
+                                          ORDER BY score DESC, record_id) AS INTEGER) AS rank
+           FROM scored)
+SELECT request_id, rank, score, record_id FROM ranked WHERE rank <= count"""
+
+COUNT_HITS_SQL = f"""WITH {records_sql.CLEAN_WORKS_CTE}, hits AS ({SEARCH_BATCH_SQL})
+SELECT h.request_id, count(*) AS hits, count(DISTINCT w.title) AS distinct_titles
+FROM hits h JOIN works w ON w.record_id = h.record_id GROUP BY h.request_id"""
+
+TOP_TERMS_PER_PROVIDER_SQL = f"""WITH {records_sql.CLEAN_WORKS_CTE}, {_DOCS_CTE},
+tf AS (SELECT record_id, source, token, count(*) AS tf FROM occurrences
+       GROUP BY record_id, source, token),
+agg AS (SELECT source, token, count(*) AS df, CAST(sum(tf) AS BIGINT) AS tf_total
+        FROM tf GROUP BY source, token),
+ranked AS (SELECT source, CAST(row_number() OVER (PARTITION BY source
+                                                  ORDER BY df DESC, token) AS INTEGER) AS rank,
+                  token, df, tf_total FROM agg)
+SELECT * FROM ranked WHERE rank <= 100"""
