@@ -47,7 +47,7 @@ def parse_pages(pages: DataFrame, options: dict | None = None,
     specs = specs or providers()
     options = options or {}
     body = F.col("payload")
-    fetch_ok = (F.col("status") == 200) & body.isNotNull()
+    fetch_ok = F.coalesce(F.col("status") == 200, F.lit(False)) & body.isNotNull()
     df = pages
     for spec in specs:
         df = df.withColumn(_parsed_col(spec),
