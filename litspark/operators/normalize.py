@@ -35,14 +35,15 @@ def _case(specs: list[ProviderSpec], per_spec, default: Column | None = None) ->
 
 
 def parse_pages(pages: DataFrame, options: dict | None = None,
-                specs: list[ProviderSpec] | None = None) -> DataFrame:
+                specs: list[ProviderSpec] | None = None, with_works: bool = True) -> DataFrame:
     """Page facts plus the page's mapped works, from one parse of each payload.
 
     Output columns: the page columns, ``parse_ok`` (the payload is a well-formed document of
     the provider's format), ``fetch_ok`` (status 200 with a payload), ``good`` (both),
     ``n_records`` (records on a good page, 0 when the list is absent),
-    ``payload_next_cursor`` (the cursor the payload itself announces), and ``works``: an array of
-    ``struct<pos, title, ..., extra>`` in document order.
+    ``payload_next_cursor`` (the cursor the payload itself announces), and, with
+    ``with_works``, ``works``: an array of ``struct<pos, w: struct<title, ..., extra>>`` in
+    document order. Page-level jobs leave ``works`` out, which keeps their plans small.
     """
     specs = specs or providers()
     options = options or {}
@@ -56,9 +57,7 @@ def parse_pages(pages: DataFrame, options: dict | None = None,
     parse_ok = _case(specs, lambda s, p: p.isNotNull() & p[CORRUPT].isNull(), F.lit(False))
     n_records = _case(specs, lambda s, p: F.coalesce(F.array_size(s.records(p)), F.lit(0)))
     works = _case(specs, lambda s, p: F.transform(
-        s.records(p),
-        lambda r, i: F.struct(i.alias("pos"),
-                              *[s.map_record(r, options)[c].alias(c) for c in WORK_COLUMNS])))
+        s.records(p), lambda r, i: F.struct(i.alias("pos"), s.map_record(r, options).alias("w"))))
     next_position = _case(specs, lambda s, p: s.next_cursor(p))
     good = fetch_ok & parse_ok
     cols = [c for c in PAGE_COLUMNS if c in pages.columns]
@@ -69,7 +68,7 @@ def parse_pages(pages: DataFrame, options: dict | None = None,
         good.alias("good"),
         F.when(good, n_records).otherwise(F.lit(0)).alias("n_records"),
         F.when(good, next_position).alias("payload_next_cursor"),
-        F.when(good, works).alias("works"),
+        *([F.when(good, works).alias("works")] if with_works else []),
     )
 
 
@@ -78,7 +77,7 @@ def explode_works(parsed: DataFrame, lineage: tuple[str, ...] = ("fetch_id", "re
     """One row per record of the good pages: lineage columns, ``pos``, then the works columns."""
     return (parsed.where(F.col("good"))
             .select(*lineage, F.inline("works"))
-            .select(*lineage, "pos", *WORK_COLUMNS))
+            .select(*lineage, "pos", *[F.col(f"w.{c}").alias(c) for c in WORK_COLUMNS]))
 
 
 def distinct_fetches(pages: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ UNPARSEABLE = "unparseable"
 
 def page_facts(pages: DataFrame, options: dict | None = None) -> DataFrame:
     """One row per distinct fetch: page columns, fetch_ok, parse_ok, good, n_records,
-    payload_next_cursor (and the mapped ``works`` array, pruned when unused)."""
-    return parse_pages(distinct_fetches(pages), options)
+    payload_next_cursor."""
+    return parse_pages(distinct_fetches(pages), options, with_works=False)
 
 
 def reject_reason() -> Column:

@@ -26,7 +26,7 @@ def _pages(spark: SparkSession, data_dir: str, source: str | None,
 
 def start_rejects(spark: SparkSession, data_dir: str, root: str, source: str | None = None,
                   max_files_per_trigger: int | None = None) -> None:
-    facts = parse_pages(_pages(spark, data_dir, source, max_files_per_trigger))
+    facts = parse_pages(_pages(spark, data_dir, source, max_files_per_trigger), with_works=False)
     writer = (reject_bad_pages(facts).writeStream.format("parquet")
               .option("checkpointLocation", f"{root}/_checkpoints/quarantine"))
     run_available(writer, f"{root}/quarantine")

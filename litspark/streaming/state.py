@@ -68,7 +68,7 @@ def stream_resume_state(spark: SparkSession, data_dir: str, source: str | None =
 
     pages = read_stream(spark, source or table_glob(data_dir, "harvest_pages"),
                         "harvest_pages", max_files_per_trigger)
-    facts = parse_pages(pages, {"abs_marker": reg.abs_marker("arxiv")})
+    facts = parse_pages(pages, {"abs_marker": reg.abs_marker("arxiv")}, with_works=False)
     order = F.struct("good", "fetched_at", "fetch_id")
     chosen = F.struct("fetch_id", "good", "provider", "cursor", "next_cursor", "page_size",
                       "n_records", "status")
