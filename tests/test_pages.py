@@ -186,7 +186,6 @@ def test_unify_providers_keeps_every_record_of_good_fetches(spark, data_dir):
 
 
 def test_normalize_openalex_titles_and_dois(spark, data_dir):
-    from litspark.functions import clean_doi  # noqa: F401  (same rule, checked in SQL tests)
     want = set()
     for f in stored(data_dir).values():
         if f["provider"] != "openalex" or not summary(f)[0]:
