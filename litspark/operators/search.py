@@ -11,8 +11,8 @@ Scoring (Robertson and Zaragoza, 2009), per provider corpus:
 
 Plan, chosen for large corpora:
 
-1. Term frequencies are computed inside each document's row (sort its tokens, measure runs),
-   so building postings needs no shuffle.
+1. Token occurrences are filtered to the query tokens right after tokenization, then counted
+   per (document, token) with a map-side-combined aggregate: only matching postings move.
 2. Requests sharing a query text (and provider) are scored once: queries are reduced to
    distinct ``(provider, sorted distinct tokens)`` keys before anything touches the corpus.
 3. The distinct query terms are broadcast only when a bounded count shows they are small;
@@ -26,6 +26,8 @@ Plan, chosen for large corpora:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -39,6 +41,8 @@ SCORE_SCALE = 1_000_000
 MAX_HITS = 1000
 # Distinct query terms broadcast to every task at most; above it the terms join by shuffle.
 BROADCAST_TERMS_MAX = 2_000_000
+# A single query's tokens are turned into a scan filter when there are at most this many.
+MAX_QUERY_TOKENS = 1000
 
 
 def search_text(title: Column | str = "title", abstract: Column | str = "abstract") -> Column:
@@ -46,36 +50,10 @@ def search_text(title: Column | str = "title", abstract: Column | str = "abstrac
     return F.concat_ws(" ", title, abstract)
 
 
-def _let(value: Column, body) -> Column:
-    """``body(v)`` with ``value`` bound to the lambda variable ``v``, so it is evaluated once
-    however often ``body`` refers to it."""
-    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
-
-
-def term_counts(toks: Column) -> Column:
-    """``array<struct<token, tf>>`` of the distinct tokens of an array and their counts.
-
-    Sorts the array once and measures each run of equal tokens: O(n log n) per row, no
-    shuffle.
-    """
-    empty = F.array().cast("array<struct<token:string,tf:int>>")
-
-    def runs(s: Column) -> Column:
-        n = F.size(s)
-        starts = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: (i == 1) | (
-            F.try_element_at(s, i) != F.try_element_at(s, i - 1)))
-        return F.when(n > 0, _let(starts, lambda st: F.transform(st, lambda b, j: F.struct(
-            F.try_element_at(s, b).alias("token"),
-            (F.coalesce(F.try_element_at(st, j + 2), n + 1) - b).alias("tf"))))).otherwise(empty)
-
-    return _let(F.array_sort(toks), runs)
-
-
 def documents(corpus: DataFrame, keys: list[str]) -> DataFrame:
-    """Per document: keys, source, dl (token count) and its (token, tf) list."""
+    """Per document: keys, source, dl (token count) and its tokens in order."""
     toks = tokens(search_text())
-    return corpus.select(*keys, "source", toks.alias("_toks")).select(
-        *keys, "source", F.size("_toks").alias("dl"), term_counts(F.col("_toks")).alias("terms"))
+    return corpus.select(*keys, "source", toks.alias("toks")).withColumn("dl", F.size("toks"))
 
 
 def corpus_stats(docs: DataFrame) -> DataFrame:
@@ -84,9 +62,23 @@ def corpus_stats(docs: DataFrame) -> DataFrame:
                                       F.avg("dl").alias("avgdl"))
 
 
+def occurrences(docs: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per token occurrence: keys, source, dl, token."""
+    return docs.select(*keys, "source", "dl", F.explode("toks").alias("token"))
+
+
+def term_frequencies(occ: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per (document, distinct token) with its count ``tf``.
+
+    A document's occurrences sit in one partition, so the partial (map-side) aggregate already
+    yields the final counts and the exchange moves one row per (document, token).
+    """
+    return occ.groupBy(*keys, "source", "dl", "token").agg(F.count("*").cast("int").alias("tf"))
+
+
 def postings(docs: DataFrame, keys: list[str]) -> DataFrame:
     """One row per (document, distinct token): keys, source, dl, token, tf."""
-    return docs.select(*keys, "source", "dl", F.inline("terms"))
+    return term_frequencies(occurrences(docs, keys), keys)
 
 
 def query_key(provider: Column, query: Column) -> Column:
@@ -98,14 +90,40 @@ def query_key(provider: Column, query: Column) -> Column:
                     F.array_sort(F.array_distinct(tokens(query))).alias("terms"))
 
 
-def score_queries(corpus: DataFrame, keys: list[str], queries: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Index:
+    """A searchable corpus: postings (keys, source, dl, token, tf), document frequencies
+    (source, token, df) and corpus statistics (source, n_docs, avgdl)."""
+
+    postings: DataFrame
+    dfs: DataFrame
+    stats: DataFrame
+
+
+def build_index(corpus: DataFrame, keys: list[str]) -> Index:
+    """The index of a corpus as (unstored) DataFrames."""
+    docs = documents(corpus, keys)
+    post = postings(docs, keys)
+    return Index(post, post.groupBy("source", "token").agg(F.count("*").alias("df")),
+                 corpus_stats(docs))
+
+
+def score_queries(index: Index, keys: list[str], queries: DataFrame,
+                  tokens_hint: list[str] | None = None) -> DataFrame:
     """Top hits per distinct query.
 
     ``queries`` has ``qkey`` (see :func:`query_key`) and ``limit`` (largest count asked for
-    that key). Returns qkey, rank (1..limit), score and the key columns.
+    that key). Returns qkey, rank (1..limit), score and the key columns. ``tokens_hint`` (the
+    query tokens, when known to be few) becomes a filter the Parquet scan of a stored index
+    can use to skip row groups.
     """
-    qk = queries.groupBy("qkey").agg(F.max("limit").alias("limit"))
-    qterms = (qk.select("qkey", F.col("qkey.provider").alias("source"),
+    # The heavy aggregate below is keyed on a compact 128-bit id of the query, not on the
+    # query's token array.
+    qid = F.struct(F.xxhash64("qkey.provider", "qkey.terms").alias("h1"),
+                   F.xxhash64("qkey.terms", "qkey.provider").alias("h2"))
+    qk = (queries.groupBy("qkey").agg(F.max("limit").alias("limit"))
+          .withColumn("qid", qid))
+    qterms = (qk.select("qid", F.col("qkey.provider").alias("source"),
                         F.explode("qkey.terms").alias("token")))
     # Every term table below has at most as many rows as qterms: one bounded count decides.
     small = qterms.limit(BROADCAST_TERMS_MAX + 1).count() <= BROADCAST_TERMS_MAX
@@ -114,10 +132,13 @@ def score_queries(corpus: DataFrame, keys: list[str], queries: DataFrame) -> Dat
         return F.broadcast(df) if small else df
 
     wanted = maybe_broadcast(qterms.select("source", "token").distinct())
-    docs = documents(corpus, keys)
-    stats = F.broadcast(corpus_stats(docs))           # one row per provider
-    matched = postings(docs, keys).join(wanted, ["source", "token"], "left_semi")
-    dfs = maybe_broadcast(matched.groupBy("source", "token").agg(F.count("*").alias("df")))
+    post, dfs = index.postings, index.dfs
+    if tokens_hint is not None:
+        post = post.where(F.col("token").isin(tokens_hint))
+        dfs = dfs.where(F.col("token").isin(tokens_hint))
+    matched = post.join(wanted, ["source", "token"], "left_semi")
+    dfs = maybe_broadcast(dfs.join(wanted, ["source", "token"], "left_semi"))
+    stats = F.broadcast(index.stats)                  # one row per provider
 
     n, df_, tf = F.col("n_docs"), F.col("df"), F.col("tf")
     idf = F.ln(F.lit(1.0) + (n - df_ + F.lit(0.5)) / (df_ + F.lit(0.5)))
@@ -128,15 +149,15 @@ def score_queries(corpus: DataFrame, keys: list[str], queries: DataFrame) -> Dat
               .select(*keys, "source", "token", term_score.alias("ts")))
 
     per_query = (scored.join(maybe_broadcast(qterms), ["source", "token"])
-                 .groupBy("qkey", *keys).agg(F.sum("ts").alias("score")))
-    w = Window.partitionBy("qkey").orderBy(F.desc("score"), *[F.asc(k) for k in keys])
-    ranked = (per_query.join(qk, "qkey")
+                 .groupBy("qid", *keys).agg(F.sum("ts").alias("score")))
+    w = Window.partitionBy("qid").orderBy(F.desc("score"), *[F.asc(k) for k in keys])
+    ranked = (per_query.join(maybe_broadcast(qk), "qid")
               .withColumn("rank", F.row_number().over(w))
               .where((F.col("rank") <= F.lit(MAX_HITS)) & (F.col("rank") <= F.col("limit"))))
     return ranked.select("qkey", F.col("rank").cast("int").alias("rank"), "score", *keys)
 
 
-def search_batch(corpus: DataFrame, keys: list[str], requests: DataFrame) -> DataFrame:
+def search_batch(index: Index, keys: list[str], requests: DataFrame) -> DataFrame:
     """Ranked hits for every request: request_id, rank, score, keys.
 
     ``requests`` holds request_id, query, provider and count (already validated). Requests
@@ -145,28 +166,33 @@ def search_batch(corpus: DataFrame, keys: list[str], requests: DataFrame) -> Dat
     q = (requests.select("request_id", "count",
                          query_key(F.col("provider"), F.col("query")).alias("qkey"))
          .where(F.size("qkey.terms") > 0))
-    hits = score_queries(corpus, keys, q.select("qkey", F.col("count").alias("limit")))
+    hits = score_queries(index, keys, q.select("qkey", F.col("count").alias("limit")))
     return (q.join(hits, "qkey")
             .where(F.col("rank") <= F.col("count"))
             .select("request_id", "rank", "score", *keys))
 
 
-def search_one(corpus: DataFrame, keys: list[str], query: str, provider: str,
+def search_one(index: Index, keys: list[str], query: str, provider: str,
                count: int) -> DataFrame:
     """Ranked hits of one query over one provider's corpus: rank, score, keys."""
-    spark = corpus.sparkSession
+    spark = index.postings.sparkSession
     q = spark.createDataFrame([(query, provider, int(count))],
                               "query string, provider string, limit int")
     q = q.select(query_key(F.col("provider"), F.col("query")).alias("qkey"), "limit").where(
         F.size("qkey.terms") > 0)
-    return score_queries(corpus.where(F.col("source") == provider), keys, q).drop("qkey")
+    hint = q.select(F.explode("qkey.terms")).limit(MAX_QUERY_TOKENS + 1).collect()
+    hint = [r[0] for r in hint] if len(hint) <= MAX_QUERY_TOKENS else None
+    idx = Index(index.postings.where(F.col("source") == provider),
+                index.dfs.where(F.col("source") == provider),
+                index.stats.where(F.col("source") == provider))
+    return score_queries(idx, keys, q, hint).drop("qkey")
 
 
 def top_terms(corpus: DataFrame, keys: list[str], per_source: int = 100) -> DataFrame:
     """Per source, the ``per_source`` tokens held by most documents (ties by token).
 
-    Output: source, rank, token, df, tf_total. The token aggregate combines map-side; the
-    literal rank bound lets the top-k run partially before the exchange.
+    Output: source, rank, token, df, tf_total. Both aggregates combine map-side; the literal
+    rank bound lets the top-k run partially before the exchange.
     """
     p = postings(documents(corpus, keys), keys)
     agg = p.groupBy("source", "token").agg(F.count("*").alias("df"),

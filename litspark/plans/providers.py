@@ -26,7 +26,9 @@ def onboard_provider(spark: SparkSession, registry_table: DataFrame, pages: Data
     out = {"listing": list_providers(spark, reg, view=None),
            "works": normalize(pages, spec.name, spec.options)}
     if query is not None:
-        out["hits"] = S.search_one(out["works"], ["fetch_id", "pos"], query, spec.name, count)
+        keys = ["fetch_id", "pos"]
+        out["hits"] = S.search_one(S.build_index(out["works"], keys), keys, query, spec.name,
+                                   count)
     return out
 
 

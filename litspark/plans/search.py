@@ -19,7 +19,8 @@ from litspark.plans import requests as requests_sql
 from litspark.plans.pages import ingested_works
 from litspark.schema import WORK_COLUMNS
 from litspark.session import output_root
-from litspark.sources.store import write_and_read
+from litspark.sources.store import input_signature, read_or_build
+from litspark.sources.tables import table_path
 
 DEFAULT_COUNT = 10
 
@@ -52,6 +53,33 @@ def _args(spark, data_dir, query, provider, count):
     return reg, query, p, int(count)
 
 
+def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame]:
+    """The stored search index of the cleaned works, and the stored works themselves.
+
+    Built once per version of the input tables (their size and modification time name the
+    folder) and reused by every search after that: the works table partitioned by source;
+    postings range-partitioned on (source, token) and sorted within files, so every file holds
+    a token range and a query's token filter skips most files and row groups; document
+    frequencies and corpus statistics per source.
+    """
+    signature = input_signature(spark, [table_path(data_dir, "work_records"),
+                                        table_path(data_dir, "provider_registry")])
+    root = output_root(spark, "search_index", data_dir, signature)
+    works = read_or_build(spark, f"{root}/works", lambda: cleaned_works(spark, data_dir),
+                          ("source",))
+    docs = S.documents(works, ["record_id"])
+    post = read_or_build(
+        spark, f"{root}/postings",
+        lambda: S.postings(docs, ["record_id"]).repartitionByRange("source", "token")
+        .sortWithinPartitions("source", "token"), ("source",))
+    dfs = read_or_build(spark, f"{root}/dfs", lambda: post.groupBy("source", "token").agg(
+        F.count("*").alias("df"), F.sum("tf").cast("bigint").alias("tf_total")))
+    stats = read_or_build(spark, f"{root}/stats", lambda: S.corpus_stats(docs))
+    return S.Index(post.select("record_id", "source", "dl", "token", "tf"),
+                   dfs.select("source", "token", "df"), stats), works.select(
+        "record_id", *WORK_COLUMNS)
+
+
 def search_works(spark: SparkSession, data_dir: str, query: str | None = None,
                  provider: str | None = None, count: int = DEFAULT_COUNT) -> DataFrame:
     """The ``count`` best works of one provider for a free-text query (BM25).
@@ -60,8 +88,8 @@ def search_works(spark: SparkSession, data_dir: str, query: str | None = None,
     asked query of the request table is searched.
     """
     reg, query, p, count = _args(spark, data_dir, query, provider, count)
-    works = cleaned_works(spark, data_dir)
-    hits = S.search_one(works, ["record_id"], query, p, count)
+    index, works = search_index(spark, data_dir)
+    hits = S.search_one(index, ["record_id"], query, p, count)
     # At most ``count`` (<= 1,000) hit rows: a proven bound for the broadcast.
     return (works.join(F.broadcast(hits), "record_id")
             .select("rank", "score", "record_id", *WORK_COLUMNS))
@@ -80,7 +108,8 @@ def newest_hits(spark: SparkSession, data_dir: str, query: str | None = None,
 def batch_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = registry(spark, data_dir)
     valid = valid_requests(validated(spark, data_dir, reg))
-    return S.search_batch(cleaned_works(spark, data_dir), ["record_id"], valid)
+    index, _ = search_index(spark, data_dir)
+    return S.search_batch(index, ["record_id"], valid)
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +121,7 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request of the batch search: hits and exact distinct titles among them."""
     hits = batch_hits(spark, data_dir)
-    titles = cleaned_works(spark, data_dir).select("record_id", "title")
+    titles = search_index(spark, data_dir)[1].select("record_id", "title")
     return (hits.join(titles, "record_id")
             .groupBy("request_id")
             .agg(F.count("*").alias("hits"), F.count_distinct("title").alias("distinct_titles")))
@@ -105,7 +134,8 @@ def search_harvested_works(spark: SparkSession, data_dir: str, query: str | None
     row, identified by (request_id, rank)."""
     reg, query, p, count = _args(spark, data_dir, query, provider, count)
     corpus = ingested_works(spark, data_dir).withColumnRenamed("rank", "doc_rank")
-    hits = S.search_one(corpus, ["request_id", "doc_rank"], query, p, count)
+    hits = S.search_one(S.build_index(corpus, ["request_id", "doc_rank"]),
+                        ["request_id", "doc_rank"], query, p, count)
     return (corpus.join(F.broadcast(hits), ["request_id", "doc_rank"])
             .select(F.col("rank").alias("hit_rank"), "score", "request_id",
                     F.col("doc_rank").alias("rank"), "title", "doi", "source"))
@@ -140,15 +170,9 @@ def register_catalog(spark: SparkSession, data_dir: str, prefix: str = "") -> Da
     Parquet instead of recomputing the cleaning. Returns one row per registered object.
     """
     reg = registry(spark, data_dir)
-    root = output_root(spark, "register_catalog", data_dir)
-    works = write_and_read(cleaned_works(spark, data_dir), f"{root}/works", ("source",))
-    docs = S.documents(works, ["record_id"])
-    postings = write_and_read(S.postings(docs, ["record_id"]), f"{root}/postings", ("source",))
-    dfs = write_and_read(postings.groupBy("source", "token").agg(F.count("*").alias("df")),
-                         f"{root}/dfs")
-    stats = S.corpus_stats(docs)
-    views = {"works": works, "works_postings": postings, "works_dfs": dfs,
-             "works_stats": stats}
+    index, works = search_index(spark, data_dir)
+    views = {"works": works, "works_postings": index.postings, "works_dfs": index.dfs,
+             "works_stats": index.stats}
     for name, df in views.items():
         df.createOrReplaceTempView(prefix + name)
     list_providers(spark, reg, view=prefix + "list_providers")

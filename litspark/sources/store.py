@@ -93,3 +93,30 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
         merged = kept.unionByName(updates)
     return write_and_read(merged, root, partition_by)
 
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when any of the input paths changes (size or modification time).
+
+    Derived tables stored under a name that includes it are rebuilt after their inputs change
+    and reused otherwise. Only file system metadata is read.
+    """
+    parts = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        status = fs.getFileStatus(hpath)
+        size = fs.getContentSummary(hpath).getLength()
+        parts.append(f"{path}:{size}:{status.getModificationTime()}")
+    return "|".join(parts)
+
+
+def read_or_build(spark: SparkSession, root: str, build, partition_by: tuple[str, ...] = ()
+                  ) -> DataFrame:
+    """The newest committed version at ``root``, or ``build()`` written there and read back."""
+    found = read_latest(spark, root)
+    if found is not None:
+        return found
+    return write_and_read(build(), root, partition_by)

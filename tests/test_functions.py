@@ -9,8 +9,7 @@ from litspark.functions import (
     clean_doi, collapse_whitespace, date_from_parts, parse_date, parse_year, rebuild_abstract,
     strip_markup,
 )
-from litspark.operators.search import term_counts
-from litspark.functions import tokens
+from litspark.operators.search import documents, postings
 
 UTC = dt.timezone.utc  # collected timestamps are naive, in the UTC session zone
 
@@ -94,9 +93,11 @@ def test_rebuild_inverts_an_inverted_index(spark, words):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.sampled_from(["a", "b", "c", "dé", "Zz"]), max_size=40))
-def test_term_counts_match_a_counter(spark, words):
+@given(st.lists(st.sampled_from(["a", "b", "c", "dé", "Zz", "x-y"]), max_size=40))
+def test_postings_count_like_a_counter(spark, words):
     from collections import Counter
-    df = spark.createDataFrame([(" ".join(words),)], "v string")
-    got = df.select(term_counts(tokens(F.col("v")))).first()[0]
-    assert {r["token"]: r["tf"] for r in got} == Counter(w.lower() for w in words)
+    import re
+    text = " ".join(words)
+    df = spark.createDataFrame([(1, "p", text, None)], "k int, source string, title string, abstract string")
+    got = {r["token"]: r["tf"] for r in postings(documents(df, ["k"]), ["k"]).collect()}
+    assert got == Counter(re.findall(r"[^\W_]+", text.lower()))

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from litspark.operators import search as S
 from litspark.plans import requests as PR
 from litspark.plans import search as PS
-from litspark.plans.common import cleaned_works
 
 
 def test_batch_equals_single_searches(spark, sf001):
     batch = PS.batch_hits(spark, sf001)
-    works = cleaned_works(spark, sf001)
+    index, _ = PS.search_index(spark, sf001)
     some = (spark.read.parquet(f"{sf001}/search_requests.parquet")
             .where(F.col("query").isNotNull()).orderBy("request_id").limit(200).collect())
     valid = {r["request_id"]: r for r in PR.validate_requests(spark, sf001).collect()
@@ -21,7 +20,7 @@ def test_batch_equals_single_searches(spark, sf001):
         v = valid.get(r["request_id"])
         if v is None or checked >= 4:
             continue
-        single = S.search_one(works, ["record_id"], v["query"], v["provider"], v["count"])
+        single = S.search_one(index, ["record_id"], v["query"], v["provider"], v["count"])
         want = [(x["rank"], x["score"], x["record_id"]) for x in single.orderBy("rank").collect()]
         got = [(x["rank"], x["score"], x["record_id"]) for x in
                batch.where(F.col("request_id") == r["request_id"]).orderBy("rank").collect()]
