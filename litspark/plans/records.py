@@ -164,7 +164,7 @@ def _run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-# -- Reference SQL (DuckDB) -------------------------------------------------------------------
+# -- Result SQL (DuckDB) ----------------------------------------------------------------------
 # Each constant states in SQL what the job of the same name returns, over the input tables
 # registered as views; the tests compare the jobs with them.
 

@@ -19,7 +19,7 @@ def request_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.request_fetch_report(attempts, RT.retry_outcomes(attempts))
 
 
-# -- Reference SQL (DuckDB) -------------------------------------------------------------------
+# -- Result SQL (DuckDB) ----------------------------------------------------------------------
 
 _WS = (r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
        r"\x{202F}\x{205F}\x{3000}]")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The unified works columns, in contract order.
+# The unified works columns, in their fixed order.
 WORK_COLUMNS = (
     "title", "authors", "abstract", "doi", "year", "published", "venue",
     "citations_count", "url", "source", "extra",

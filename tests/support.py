@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Comparison of Spark results with DuckDB result SQL over the same Parquet tables."""
 from __future__ import annotations
 
 import math
@@ -52,5 +52,5 @@ def assert_same(got: pd.DataFrame, want: pd.DataFrame) -> None:
     if a != b:
         sa, sb = set(a), set(b)
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only in result "
-                             f"{sorted(sa - sb, key=repr)[:3]}; only in reference "
+                             f"{sorted(sa - sb, key=repr)[:3]}; only in the SQL result "
                              f"{sorted(sb - sa, key=repr)[:3]}")

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL states, on the regular tables
+"""Every job that has a result SQL statement returns exactly what the SQL states, on the regular tables
 and on the small tables with nulls, repeated rows and repeated keys."""
 import pytest
 
@@ -40,7 +40,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_result_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf001).toPandas(), duck(sql, sf001))
 
@@ -50,6 +50,6 @@ ODD = ["clean_work_records", "validate_requests", "retry_outcomes", "request_fet
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_result_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd).toPandas(), duck(sql, odd))
