@@ -12,7 +12,8 @@ from litspark.operators.requests import Registry, valid_requests
 from litspark.plans.common import registry, table, validated, write_output
 from litspark.schema import LINEAGE_COLUMNS, WORK_COLUMNS
 from litspark.session import output_root
-from litspark.sources.store import upsert
+from litspark.sources.store import input_signature, read_or_build, upsert
+from litspark.sources.tables import table_path
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +119,18 @@ def ingest_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "rank", "page_no", "pos", *WORK_COLUMNS)
 
 
+def ingested_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`ingested_works`, stored once per version of the input tables and reused."""
+    signature = input_signature(spark, [table_path(data_dir, t) for t in (
+        "search_requests", "provider_registry", "harvest_pages")])
+    root = output_root(spark, "ingested_corpus", data_dir, signature)
+    return read_or_build(spark, root, lambda: ingested_works(spark, data_dir), ("source",)
+                         ).select("request_id", "rank", "page_no", "pos", *WORK_COLUMNS)
+
+
 def distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers present among the ingested works, with their row counts."""
-    return ingested_works(spark, data_dir).groupBy("source").agg(F.count("*").alias("rows"))
+    return ingested_corpus(spark, data_dir).groupBy("source").agg(F.count("*").alias("rows"))
 
 
 def resume_harvest(spark: SparkSession, data_dir: str) -> DataFrame:

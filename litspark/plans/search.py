@@ -16,7 +16,7 @@ from litspark.functions import tokens
 from litspark.plans.common import cleaned_works, registry, table, validated, write_output
 from litspark.plans import records as records_sql
 from litspark.plans import requests as requests_sql
-from litspark.plans.pages import ingested_works
+from litspark.plans.pages import ingested_corpus
 from litspark.schema import WORK_COLUMNS
 from litspark.session import output_root
 from litspark.sources.store import input_signature, read_or_build
@@ -133,7 +133,7 @@ def search_harvested_works(spark: SparkSession, data_dir: str, query: str | None
     """Ranked search over the works ingested from stored pages; a document is one ingested
     row, identified by (request_id, rank)."""
     reg, query, p, count = _args(spark, data_dir, query, provider, count)
-    corpus = ingested_works(spark, data_dir).withColumnRenamed("rank", "doc_rank")
+    corpus = ingested_corpus(spark, data_dir).withColumnRenamed("rank", "doc_rank")
     hits = S.search_one(S.build_index(corpus, ["request_id", "doc_rank"]),
                         ["request_id", "doc_rank"], query, p, count)
     return (corpus.join(F.broadcast(hits), ["request_id", "doc_rank"])
