@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litspark.schema import WORK_COLUMNS
+from litspark.schema import WORK_COLUMNS, WORKS_SCHEMA
 from litspark.sources.payloads import CORRUPT
 from litspark.sources.providers import ProviderSpec, providers
 
@@ -99,3 +99,22 @@ def normalize(pages: DataFrame, provider: str | None = None, options: dict | Non
         pages = distinct_fetches(pages)
     specs = [s for s in providers() if provider is None or s.name == provider]
     return explode_works(parse_pages(pages, options, specs))
+
+
+def project_works(df: DataFrame, columns: list[str] | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` conformed to the requested works columns: in the schema's order, with the
+    schema's types, and NULL for a requested column that ``df`` lacks. ``keep`` columns (such
+    as lineage) stay in front. An unknown column name is an error.
+    """
+    wanted = list(columns) if columns else list(WORK_COLUMNS)
+    unknown = [c for c in wanted if c not in WORK_COLUMNS]
+    if unknown:
+        raise ValueError(f"not works columns: {unknown}; the columns are {list(WORK_COLUMNS)}")
+    fields = {f.name: f for f in WORKS_SCHEMA.fields}
+    out = []
+    for name in WORK_COLUMNS:
+        if name in wanted:
+            value = F.col(name) if name in df.columns else F.lit(None)
+            out.append(value.cast(fields[name].dataType).alias(name, metadata=fields[name].metadata))
+    return df.select(*keep, *out)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from litspark.operators import pages as P
 from litspark.operators.normalize import normalize
+from litspark.operators.normalize import project_works as project
 from litspark.operators.requests import Registry, valid_requests
 from litspark.plans.common import registry, table, validated, write_output
 from litspark.schema import LINEAGE_COLUMNS, WORK_COLUMNS
@@ -56,6 +57,18 @@ def unify_providers(spark: SparkSession, data_dir: str) -> DataFrame:
                         partition_by=("source",)).select(*LINEAGE_COLUMNS, *WORK_COLUMNS)
 
 
+# The columns of a compact result listing: what a reader scans first.
+LISTING_COLUMNS = ("title", "authors", "year", "doi", "citations_count")
+
+
+def project_works(spark: SparkSession, data_dir: str,
+                  columns: tuple[str, ...] = LISTING_COLUMNS) -> DataFrame:
+    """The works of the stored pages projected onto the requested unified columns (typed,
+    in schema order), keeping their lineage."""
+    works = _normalize(spark, data_dir, None)
+    return project(works, list(columns), keep=LINEAGE_COLUMNS)
+
+
 def reject_bad_pages(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
     """Failed and unparseable fetches, written to a quarantine table; with ``fail_fast`` the
     job raises an error naming the provider instead."""

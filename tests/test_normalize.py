@@ -121,3 +121,13 @@ def test_normalize_arxiv(spark, data_dir):
 def test_normalize_crossref(spark, data_dir):
     got = spark_rows(PP.normalize_crossref(spark, data_dir), with_citations=True)
     assert got == freeze(crossref_rows(data_dir), with_citations=True)
+
+
+def test_project_works_orders_types_and_fills(spark):
+    from litspark.operators.normalize import project_works
+    df = spark.createDataFrame([(1, "2020", "T")], "fetch_id long, year string, title string")
+    out = project_works(df, ["year", "abstract", "title"], keep=("fetch_id",))
+    assert out.columns == ["fetch_id", "title", "abstract", "year"]
+    assert out.first()["year"] == 2020 and out.first()["abstract"] is None
+    with pytest.raises(ValueError):
+        project_works(df, ["nope"])
