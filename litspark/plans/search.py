@@ -90,8 +90,9 @@ def search_works(spark: SparkSession, data_dir: str, query: str | None = None,
     reg, query, p, count = _args(spark, data_dir, query, provider, count)
     index, works = search_index(spark, data_dir)
     hits = S.search_one(index, ["record_id"], query, p, count)
-    # At most ``count`` (<= 1,000) hit rows: a proven bound for the broadcast.
-    return (works.join(F.broadcast(hits), "record_id")
+    # At most ``count`` (<= 1,000) hit rows: a proven bound for the broadcast. The provider
+    # filter prunes the works table to that provider's partition.
+    return (works.where(F.col("source") == p).join(F.broadcast(hits), "record_id")
             .select("rank", "score", "record_id", *WORK_COLUMNS))
 
 
