@@ -1,9 +1,10 @@
 """Keyed streaming state: per-fetch retry outcomes and per-request resume positions.
 
-Both are streaming aggregations in update mode. Each micro-batch's changed keys go to a change
-log (:func:`~litspark.streaming.common.append_changes`); the kept table is the newest row per
-key. Appending only the changed rows keeps a micro-batch's cost proportional to its input,
-not to the table.
+Both are streaming aggregations in update mode whose state per key is bounded (a fetch's
+attempts; a request's fetch facts). Each micro-batch's changed keys go to a change log
+(:func:`~litspark.streaming.common.append_changes`); the kept table is the newest row per key.
+Appending only the changed rows keeps a micro-batch's cost proportional to its input, not to
+the table.
 """
 
 from __future__ import annotations
@@ -54,14 +55,15 @@ def stream_resume_state(spark: SparkSession, data_dir: str, source: str | None =
                         ) -> DataFrame:
     """Each valid request's resume position, kept current as pages arrive.
 
-    The chosen fetch per (request_id, page_no) is streaming state; every micro-batch recomputes
-    the resume row of the requests it touched from their chosen pages and appends it to the
-    kept table's change log. Valid requests start as 'not_started'.
+    The streaming state per request is the list of its fetches' facts (no payloads), which the
+    request's row budget bounds. Every micro-batch recomputes the resume row of just the
+    requests it touched, from their state alone, and appends it to the kept table's change
+    log. Valid requests start as 'not_started'.
     """
     reg = registry(spark, data_dir)
     root = root or output_root(spark, "stream_resume_state", data_dir, source or "")
     valid = valid_requests(validated(spark, data_dir, reg))
-    if not latest_per_key(spark, f"{root}/resume", ["request_id"]):
+    if latest_per_key(spark, f"{root}/resume", ["request_id"]) is None:
         start = P.resume_harvest(valid, _empty_latest(spark), reg)
         write_version(start.withColumn("_batch", F.lit(-1).cast("bigint")),
                       f"{root}/resume/b-00000000001")
@@ -69,21 +71,18 @@ def stream_resume_state(spark: SparkSession, data_dir: str, source: str | None =
     pages = read_stream(spark, source or table_glob(data_dir, "harvest_pages"),
                         "harvest_pages", max_files_per_trigger)
     facts = parse_pages(pages, {"abs_marker": reg.abs_marker("arxiv")}, with_works=False)
-    order = F.struct("good", "fetched_at", "fetch_id")
-    chosen = F.struct("fetch_id", "good", "provider", "cursor", "next_cursor", "page_size",
-                      "n_records", "status")
-    latest = (facts.groupBy("request_id", "page_no")
-              .agg(F.max_by(chosen, order).alias("c")).select("request_id", "page_no", "c.*"))
+    per_request = facts.groupBy("request_id").agg(F.collect_list(F.struct(
+        "fetch_id", "page_no", "good", "fetched_at", "provider", "cursor", "next_cursor",
+        "page_size", "n_records", "status")).alias("fetches"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, f"{root}/pages", batch_id)
-        touched = batch.select("request_id").distinct()
-        chosen_pages = latest_per_key(spark, f"{root}/pages", ["request_id", "page_no"])
-        chosen_pages = chosen_pages.join(touched, "request_id", "left_semi")
-        rows = P.resume_harvest(valid.join(touched, "request_id", "left_semi"), chosen_pages, reg)
+        fetches = batch.select("request_id", F.inline("fetches")).dropDuplicates(["fetch_id"])
+        latest = P.latest_pages(fetches)
+        touched = batch.select("request_id")
+        rows = P.resume_harvest(valid.join(touched, "request_id", "left_semi"), latest, reg)
         append_changes(rows, f"{root}/resume", batch_id)
 
-    writer = (latest.writeStream.outputMode("update")
+    writer = (per_request.writeStream.outputMode("update")
               .option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(update))
     run_available(writer)
     return latest_per_key(spark, f"{root}/resume", ["request_id"]).select(*RESUME_COLUMNS)
