@@ -97,14 +97,18 @@ def cap_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.cap_per_request(offsets)
 
 
-def ingested_works(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingested_works(spark: SparkSession, data_dir: str,
+                   offsets: DataFrame | None = None) -> DataFrame:
     """Capped works rows of the chosen fetches: request_id, rank, page_no, pos, works columns.
 
     The chosen fetch ids are joined to the stored pages on ``fetch_id`` (the key the pages are
     already de-duplicated on, so the join adds no exchange on that side); only those pages
-    are mapped to works.
+    are mapped to works. ``offsets`` (see :func:`litspark.operators.pages.page_offsets`) may be
+    passed in when the caller already has them.
     """
-    reg, offsets = _offsets(spark, data_dir)
+    reg = registry(spark, data_dir)
+    if offsets is None:
+        reg, offsets = _offsets(spark, data_dir)
     kept = P.cap_per_request(offsets)
     chosen = offsets.select("fetch_id")
     pages = _pages(spark, data_dir).join(chosen, "fetch_id", "left_semi")
@@ -117,16 +121,20 @@ def ingest_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole offline ingest: validated requests and their stored pages become a capped,
     normalized works table with lineage, upserted on (request_id, page_no, pos).
 
-    Invalid requests and bad pages go to quarantine tables. Re-running over the same input
-    replaces rows and never repeats them; a stopped run leaves no partial version.
+    The validated requests and the page facts (one narrow row per fetch, no payload) are
+    written first and everything else is derived from them, so each payload is parsed for
+    facts once. Invalid requests and bad pages go to quarantine tables. Re-running over the
+    same input replaces rows and never repeats them; a stopped run leaves no partial version.
     """
     reg = registry(spark, data_dir)
-    v = validated(spark, data_dir, reg)
+    v = write_output(validated(spark, data_dir, reg), "ingest_saved_pages", data_dir, "requests")
     write_output(v.where(~F.col("valid")), "ingest_saved_pages", data_dir, "invalid_requests")
-    write_output(P.reject_bad_pages(facts(spark, data_dir, reg)), "ingest_saved_pages", data_dir,
-                 "quarantine")
+    page_facts = write_output(facts(spark, data_dir, reg), "ingest_saved_pages", data_dir,
+                              "page_facts")
+    write_output(P.reject_bad_pages(page_facts), "ingest_saved_pages", data_dir, "quarantine")
+    offsets = P.page_offsets(valid_requests(v), P.latest_pages(page_facts))
     root = output_root(spark, "ingest_saved_pages", data_dir) + "/works"
-    works = ingested_works(spark, data_dir)
+    works = ingested_works(spark, data_dir, offsets)
     return upsert(spark, root, works, ["request_id", "page_no", "pos"],
                   partition_by=("source",)).select(
         "request_id", "rank", "page_no", "pos", *WORK_COLUMNS)
