@@ -7,12 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from litspark.operators.records import clean_records
 from litspark.operators.requests import Registry, load_registry, validate_requests
 from litspark.session import output_root
-from litspark.sources.store import write_and_read
-from litspark.sources.tables import read_table
+from litspark.sources.providers import providers
+from litspark.sources.store import input_signature, write_and_read
+from litspark.sources.tables import read_table, table_path
+
+
+_REGISTRIES: dict[tuple, Registry] = {}
 
 
 def registry(spark: SparkSession, data_dir: str) -> Registry:
-    return load_registry(read_table(spark, data_dir, "provider_registry"))
+    """The provider registry of a data folder, read once per version of the table (and of the
+    set of registered providers) in this process."""
+    key = (input_signature(spark, [table_path(data_dir, "provider_registry")]),
+           tuple(p.name for p in providers()))
+    if key not in _REGISTRIES:
+        _REGISTRIES[key] = load_registry(read_table(spark, data_dir, "provider_registry"))
+    return _REGISTRIES[key]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
