@@ -71,3 +71,16 @@ def test_unknown_provider_error_lists_the_registry(spark, sf001):
     rows = PQ.validate_requests(spark, sf001).where("error LIKE '%unknown provider%'").collect()
     assert rows
     assert all("available providers: arxiv, crossref, openalex" in r["error"] for r in rows)
+
+
+def test_approx_distinct_titles_within_five_percent(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from litspark.plans.common import cleaned_works
+    approx = {r["source"]: r for r in PR.approx_distinct_titles(spark, sf001).collect()}
+    exact = cleaned_works(spark, sf001).groupBy("source").agg(
+        F.count("*").alias("rows"), F.count_distinct("title").alias("n")).collect()
+    assert len(approx) == len(exact)
+    for r in exact:
+        assert approx[r["source"]]["rows"] == r["rows"]
+        assert abs(approx[r["source"]]["distinct_titles"] - r["n"]) <= 0.05 * r["n"]
