@@ -145,3 +145,17 @@ def test_registry_rules(spark, sf001):
     reg = registry(spark, sf001)
     assert PH.paging_rule(reg, "crossref").max_page_size == 100
     assert PH.paging_rule(reg, "arxiv").paging == "offset"
+
+
+def test_continued_harvest_starts_where_the_stored_one_stopped(spark, sf001):
+    from litspark.plans import pages as PP
+    state = {r["request_id"]: r for r in PP.resume_harvest(spark, sf001).collect()}
+    pages = PH.continue_harvest(spark, sf001).collect()
+    first = {}
+    for p in sorted(pages, key=lambda p: (p["request_id"], p["page_no"])):
+        first.setdefault(p["request_id"], p)
+    assert first
+    for rid, p in first.items():
+        s = state[rid]
+        assert s["state"] != "done"
+        assert p["page_no"] == s["next_page_no"] and p["cursor"] == s["next_position"]
