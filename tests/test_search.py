@@ -73,3 +73,12 @@ def test_top_terms_are_ranked_by_document_frequency(spark, sf001):
         "rank").collect()
     dfs = [(-r["df"], r["token"]) for r in rows]
     assert dfs == sorted(dfs) and len(rows) == 100
+
+
+def test_register_catalog_exposes_views_and_function(spark, sf001):
+    out = {r["name"]: r for r in PS.register_catalog(spark, sf001, prefix="c_").collect()}
+    assert set(out) == {"works", "list_providers", "search_works"}
+    assert out["works"]["rows"] == spark.table("c_works").count() > 0
+    assert [r[0] for r in spark.sql(
+        "SELECT provider FROM c_list_providers WHERE `default`").collect()] == ["openalex"]
+    assert spark.sql("SELECT * FROM c_search_works('calvumal', count => 2)").count() == 2
