@@ -30,5 +30,5 @@ def sf001(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return f"{os.path.dirname(data_root.rstrip('/'))}/odd" if not os.path.isdir(
-        f"{data_root}/odd") else f"{data_root}/odd"
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return f"{data_root}/odd"
