@@ -84,3 +84,9 @@ def test_approx_distinct_titles_within_five_percent(spark, sf001):
     for r in exact:
         assert approx[r["source"]]["rows"] == r["rows"]
         assert abs(approx[r["source"]]["distinct_titles"] - r["n"]) <= 0.05 * r["n"]
+
+
+def test_batch_search_limits_before_the_exchange(spark, sf001):
+    text = PS.batch_hits(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # AQE shows the initial plan here: a partial and a final group limit around the exchange
+    assert text.count("WindowGroupLimit") >= 2
