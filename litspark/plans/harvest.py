@@ -9,6 +9,7 @@ offline jobs replay the stored pages and attempt log through the same loop, grou
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 
 import pandas as pd
@@ -40,25 +41,29 @@ def _request_dict(row) -> dict:
 
 
 def harvest_live(spark: SparkSession, requests: DataFrame, reg: Registry,
-                 contact: str | None = None, partitions: int | None = None) -> DataFrame:
+                 contact: str | None = None, partitions: int | None = None,
+                 transport_factory=None) -> DataFrame:
     """Harvest over HTTP: one stored-page row per fetched page, with its attempts.
 
     ``requests`` holds validated rows (request_id, query, provider, count, page_size) and may
     carry resume columns (start_position, start_page_no, emitted). The contact address and
     partition count are job options (``litspark.harvest.contact`` and
     ``litspark.harvest.partitions``), since executors do not see the driver's environment.
+    ``transport_factory`` builds the transport inside each task (HTTP by default).
     """
     contact = contact or spark.conf.get(CONTACT_CONF, None)
     partitions = int(partitions or spark.conf.get(PARTITIONS_CONF, "8"))
     rules = {n: paging_rule(reg, n) for n in reg.names}
+    # A scripted transport answers at once; only a real service is waited for.
+    sleep = (lambda seconds: None) if transport_factory else time.sleep
 
     def run(frames):
-        transport = HttpTransport(contact)
+        transport = transport_factory() if transport_factory else HttpTransport(contact)
         for frame in frames:
             rows = []
             for _, r in frame.iterrows():
                 req = _request_dict(r)
-                rows.extend(page_request(rules[req["provider"]], req, transport, contact))
+                rows.extend(page_request(rules[req["provider"]], req, transport, contact, sleep))
             yield rows_to_frame(rows)
 
     return requests.repartition(partitions, "request_id").mapInPandas(run, HARVEST_SCHEMA)

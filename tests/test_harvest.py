@@ -159,3 +159,28 @@ def test_continued_harvest_starts_where_the_stored_one_stopped(spark, sf001):
         s = state[rid]
         assert s["state"] != "done"
         assert p["page_no"] == s["next_page_no"] and p["cursor"] == s["next_position"]
+
+
+class FakeService:
+    """A made-up OpenAlex-like service: 60 invented records per query, in cursor pages."""
+
+    def get(self, url, params, headers):
+        return openalex_service(60)(params)
+
+
+def test_live_harvest_runs_the_loop_in_tasks(spark, sf001):
+    from litspark.operators.requests import valid_requests
+    from litspark.plans.common import validated
+    reg = registry(spark, sf001)
+    todo = valid_requests(validated(spark, sf001, reg)).where("provider = 'openalex'")
+    pages = PH.harvest_live(spark, todo, reg, contact="ops@example.org", partitions=3,
+                            transport_factory=FakeService)
+    got = {}
+    for r in pages.orderBy("request_id", "page_no").collect():
+        got.setdefault(r["request_id"], []).append(r["n_records"])
+    counts = {r["request_id"]: r["count"] for r in todo.collect()}
+    assert set(got) == set(counts)
+    for rid, sizes in got.items():
+        budget = min(counts[rid], 60)
+        # enough records fetched, and the loop stopped at the first page that met the budget
+        assert sum(sizes) >= budget and sum(sizes[:-1]) < budget
