@@ -3,10 +3,11 @@
 Documents are compared as sets of word shingles. Equal sets become one node first, so exact
 copies cost no comparisons. Nodes that agree in a band of their MinHash signatures share a
 bucket. Each node is compared with its buckets' first nodes; where a bucket then still spans
-several components, its nodes are compared in blocks of bounded size, without emitting the
-pairs. A comparison reads the signatures batch by batch and ends as soon as the posterior
-probability of a sufficient similarity falls under the chosen miss probability. Survivors are
-confirmed on the full shingle sets.
+several components, its nodes are compared in blocks of bounded size, and only pairs that
+pass all tests leave a block. A comparison reads the signatures batch by batch and ends as soon as the posterior
+probability of a sufficient similarity falls under the chosen miss probability. Within blocks,
+16-bit codes of all shingles then bound the similarity from above. Survivors are confirmed on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -78,7 +79,8 @@ def _shingles(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, shingle: int, bands: int) -> DataFrame:
-    """For each row: doc_id, n_shingles, set_key (two hashes of the set), signature, bands."""
+    """For each row: doc_id, n_shingles, set_key (two hashes of the set), signature, bands and
+    codes (the distinct 16-bit codes of the shingles)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -100,15 +102,18 @@ def signatures(docs: DataFrame, shingle: int, bands: int) -> DataFrame:
                     for i in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
                         key = mix(key * np.uint64(31) + least[:, i])
                     found[:, band] = key
+                short = (sets >> np.uint64(48)).astype(np.uint16)
+                codes = [np.unique(short[a:b]).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "n_shingles": pa.array(size, pa.int64()),
                     "set_key": lists(pa.array(keys.ravel().view(np.int64)), np.arange(part.num_rows + 1) * 2),
                     "signature": pa.array([x.tobytes() for x in (least >> 24).astype(np.uint8)], pa.binary()),
-                    "bands": lists(pa.array(found.ravel().view(np.int64)), np.arange(part.num_rows + 1) * bands)})
+                    "bands": lists(pa.array(found.ravel().view(np.int64)), np.arange(part.num_rows + 1) * bands),
+                    "codes": pa.array(codes, pa.binary())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, n_shingles long, set_key array<long>, signature binary, bands array<long>")
+        sign, f"doc_id {kind}, n_shingles long, set_key array<long>, signature binary, bands array<long>, codes binary")
 
 
 def _likely(left: np.ndarray, right: np.ndarray, least: list[int]) -> np.ndarray:
@@ -162,9 +167,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     firsts = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("node")))
     nodes = stored(usable.join(firsts, (firsts.set_key == usable.set_key) & (F.col("node") == F.col("doc_id")), "left_semi")
-                   .dropDuplicates(["doc_id", "set_key"]).select("doc_id", "signature", "bands"))
+                   .dropDuplicates(["doc_id", "set_key"]).drop("set_key"))
 
-    members = nodes.select(F.explode("bands").alias("bucket"), "doc_id")
+    members = nodes.select(F.posexplode("bands").alias("band", "bucket"), "doc_id")
     buckets = stored(members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size")).where("size > 1"))
     members = stored(members.join(buckets, "bucket"))
     signature = nodes.select("doc_id", "signature")
@@ -183,13 +188,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     # Buckets of three or more nodes that still span components: compare those across.
     placed = members.where("size > 2").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    blocks = (placed.join(stored(open_buckets), "bucket").join(signature, "doc_id")
+    blocks = (placed.join(stored(open_buckets), "bucket").join(nodes, "doc_id")
               .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "doc_id", "component", "signature"))
+              .select("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "band", "doc_id", "component",
+                      "n_shingles", "signature", "bands", "codes"))
     across = (blocks.repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
-              .mapInArrow(lambda batches: _across(batches, least), f"a {kind}, b {kind}"))
+              .mapInArrow(lambda batches: _across(batches, least, percent), f"a {kind}, b {kind}"))
     pairs = stored(across.distinct().join(pairs, ["a", "b"], "left_anti"))
     labels = components(links.union(_confirmed(pairs, nodes, docs, shingle, percent)))
 
@@ -199,38 +205,51 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _across(batches: Iterator[pa.RecordBatch], least: list[int]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs of different components within each run of equal (bucket, one, two)."""
-    rest = None
+def _across(batches: Iterator[pa.RecordBatch], least: list[int], percent: int) -> Iterator[pa.RecordBatch]:
+    """Possible links between components within each run of equal (bucket, one, two)."""
+    rest: list[pa.RecordBatch] = []
     for batch in batches:
-        table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch]).combine_chunks()
+        table = pa.Table.from_batches([*rest, batch])
         keys = np.stack([table[c].to_numpy() for c in ("bucket", "one", "two")])
-        edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1)]
-        yield from _groups(table.slice(0, edges[-1]), edges, least)
-        rest = table.slice(edges[-1])
-    if rest is not None:
-        yield from _groups(rest, [0, rest.num_rows], least)
+        edges = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0)))
+        yield from _links(table.slice(0, edges[-1]), edges, least, percent)
+        rest = table.slice(edges[-1]).to_batches()
+    if rest:
+        table = pa.Table.from_batches(rest)
+        yield from _links(table, np.array([0, table.num_rows]), least, percent)
 
 
-def _groups(table: pa.Table, edges: list[int], least: list[int]) -> Iterator[pa.RecordBatch]:
+def _links(table: pa.Table, edges: np.ndarray, least: list[int], percent: int) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
         return
     table = table.combine_chunks()
-    signature = _matrix(table["signature"].chunk(0))
-    ids, component = table["doc_id"], pd.factorize(table["component"].to_pandas())[0]
-    block, one, two = (table[c].to_numpy() for c in ("block", "one", "two"))
+    signature, component = _matrix(table["signature"].chunk(0)), pd.factorize(table["component"].to_pandas())[0]
+    band, block, one, two, size = (table[c].to_numpy() for c in ("band", "block", "one", "two", "n_shingles"))
     left, right = [], []
     for a, b in zip(edges[:-1], edges[1:]):
+        if (component[a:b] == component[a]).all():
+            continue
+        part = table.slice(a, b - a)
+        bands = np.stack(part["bands"].to_numpy())[:, :band[a]]
+        present = np.zeros((b - a, 1 << 16), bool)
+        for i, codes in enumerate(part["codes"].to_pylist()):
+            present[i, np.frombuffer(codes, np.uint16)] = True
+        extra = size[a:b] - present.sum(1)  # shingles beyond the first of their code
+        present = np.packbits(present, axis=1).view(np.uint64)
+        rows = np.arange(b - a)
         same = one[a] == two[a]
-        rows = np.arange(a, b)
-        first, second = (rows, rows) if same else (rows[block[a:b] == one[a]], rows[block[a:b] == two[a]])
-        for i, x in enumerate(first):
-            y = second[i + 1:] if same else second
-            y = y[component[y] != component[x]]
-            if len(y):
-                alive = y[_likely(np.broadcast_to(signature[x], (len(y), HASHES)), signature[y], least)]
-                left.append(np.full(len(alive), x))
-                right.append(alive)
+        second = rows if same else rows[block[a:b] == two[a]]
+        for x in rows if same else rows[block[a:b] == one[a]]:
+            y = second[x + 1:] if same else second
+            y = y[component[a + y] != component[a + x]]
+            y = y[_likely(np.broadcast_to(signature[a + x], (len(y), HASHES)), signature[a + y], least)]
+            y = y[~(bands[y] == bands[x]).any(1)]  # an earlier band has compared these
+            common = np.bitwise_count(present[y] & present[x]).sum(1, dtype=np.int64) + np.minimum(extra[y], extra[x])
+            y = y[100 * common >= percent * (size[a + y] + size[a + x] - common)]
+            left.append(np.full(len(y), a + x))
+            right.append(a + y)
     if left:
-        pairs = pd.DataFrame({"a": ids.take(pa.array(np.concatenate(left))).to_pandas(), "b": ids.take(pa.array(np.concatenate(right))).to_pandas()})
-        yield pa.record_batch({"a": pa.array(pairs.min(axis=1), ids.type), "b": pa.array(pairs.max(axis=1), ids.type)})
+        ids = table["doc_id"].to_pandas()
+        x, y = (ids.take(np.concatenate(side)).to_numpy() for side in (left, right))
+        kind = table["doc_id"].type
+        yield pa.record_batch({"a": pa.array(np.minimum(x, y), kind), "b": pa.array(np.maximum(x, y), kind)})
