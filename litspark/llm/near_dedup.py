@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from litspark.llm.columns import Rolling, flat, lists, mix, slices, word_hashes, words
 from litspark.llm.components import components
+from litspark.llm.passages import bitmap, is_set
 from litspark.llm.scratch import stored
 
 HASHES = 128
@@ -31,6 +32,8 @@ BAND_ROWS = 4
 BATCH = 16
 #: Nodes of a bucket that one comparison task holds on each side.
 BLOCK = 1000
+#: Bits of the bitmap that picks the documents to compare, 8 MB.
+ID_BITS = 1 << 26
 _RANDOM = np.random.default_rng(11)
 _XOR = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32)
 _TIMES = _RANDOM.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -79,8 +82,7 @@ def _shingles(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, shingle: int, bands: int) -> DataFrame:
-    """For each row: doc_id, n_shingles, set_key (two hashes of the set), signature, bands and
-    codes (the distinct 16-bit codes of the shingles)."""
+    """For each row: doc_id, n_shingles, set_key (two hashes of the set), signature, bands."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -102,18 +104,15 @@ def signatures(docs: DataFrame, shingle: int, bands: int) -> DataFrame:
                     for i in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
                         key = mix(key * np.uint64(31) + least[:, i])
                     found[:, band] = key
-                short = (sets >> np.uint64(48)).astype(np.uint16)
-                codes = [np.unique(short[a:b]).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "n_shingles": pa.array(size, pa.int64()),
                     "set_key": lists(pa.array(keys.ravel().view(np.int64)), np.arange(part.num_rows + 1) * 2),
                     "signature": pa.array([x.tobytes() for x in (least >> 24).astype(np.uint8)], pa.binary()),
-                    "bands": lists(pa.array(found.ravel().view(np.int64)), np.arange(part.num_rows + 1) * bands),
-                    "codes": pa.array(codes, pa.binary())})
+                    "bands": lists(pa.array(found.ravel().view(np.int64)), np.arange(part.num_rows + 1) * bands)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, n_shingles long, set_key array<long>, signature binary, bands array<long>, codes binary")
+        sign, f"doc_id {kind}, n_shingles long, set_key array<long>, signature binary, bands array<long>")
 
 
 def _likely(left: np.ndarray, right: np.ndarray, least: list[int]) -> np.ndarray:
@@ -130,11 +129,31 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat(column)[0].reshape(len(column), HASHES)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose full sets are similar enough."""
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text"))
+def _texts(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
+    """doc_id, text and codes (the distinct 16-bit shingle codes) of at least the given ids.
+
+    A bitmap of fixed size picks the documents, so that no other text is shuffled. A corpus
+    that fills it lets more documents through.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)).cast("int").alias("cell")
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(ids.select(cell), ID_BITS))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(is_set(wanted.value, batch.column("cell").to_numpy())))
+            for part in slices(batch, "text"):
+                sets, offsets = _shingles(part.column("text"), shingle)
+                short = (sets >> np.uint64(48)).astype(np.uint16)
+                codes = [np.unique(short[a:b]).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "text": part.column("text"), "codes": pa.array(codes, pa.binary())})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return stored(docs.where("doc_id is not null and text is not null").select("doc_id", "text", cell)
+                  .mapInArrow(pick, f"doc_id {kind}, text string, codes binary").dropDuplicates(["doc_id"]))
+
 
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text_a", 1 << 20):
@@ -146,7 +165,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int
                     keep.append(100 * (len(one) + len(two) - union) >= percent * union)
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    texts = texts.select("doc_id", "text")
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .mapInArrow(confirm, f"a {kind}, b {kind}"))
 
@@ -182,13 +202,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
 
     pairs = members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     pairs = stored(pairs.join(signature.toDF("a", "left"), "a").join(signature.toDF("b", "right"), "b").mapInArrow(test, f"a {kind}, b {kind}").distinct())
-    links = stored(_confirmed(pairs, nodes, docs, shingle, percent))
+    texts = _texts(docs, members.select("doc_id"), shingle)
+    links = stored(_confirmed(pairs, texts, shingle, percent))
     labels = components(links)
 
     # Buckets of three or more nodes that still span components: compare those across.
     placed = members.where("size > 2").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    blocks = (placed.join(stored(open_buckets), "bucket").join(nodes, "doc_id")
+    blocks = (placed.join(stored(open_buckets), "bucket").join(nodes, "doc_id").join(texts.select("doc_id", "codes"), "doc_id")
               .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -197,7 +218,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     across = (blocks.repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
               .mapInArrow(lambda batches: _across(batches, least, percent), f"a {kind}, b {kind}"))
     pairs = stored(across.distinct().join(pairs, ["a", "b"], "left_anti"))
-    labels = components(links.union(_confirmed(pairs, nodes, docs, shingle, percent)))
+    labels = components(links.union(_confirmed(pairs, texts, shingle, percent)))
 
     joined = (signed.select("doc_id", "n_shingles", "set_key").join(firsts, "set_key", "left").join(labels, "node", "left"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))

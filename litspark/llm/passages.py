@@ -69,6 +69,22 @@ def _cells(anchor: np.ndarray) -> list[np.ndarray]:
     return [(mix(anchor ^ salt) >> np.uint64(64 - CELL_BITS)).astype(np.int64) for salt in _SALTS]
 
 
+def bitmap(cells: DataFrame, size: int) -> np.ndarray:
+    """``size`` bits as 64-bit numbers; those in the column ``cell`` are set.
+
+    At most size / 64 rows reach the driver, however large the table is.
+    """
+    packed = (cells.groupBy(F.expr("cell div 64").cast("int").alias("at"))
+              .agg(F.expr("bit_or(shiftleft(1L, cast(cell % 64 as int)))").alias("bits")).toArrow())
+    bits = np.zeros(size // 64, np.int64)
+    bits[packed["at"].to_numpy()] = packed["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def is_set(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return (bits[cells >> 6] >> (cells & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
 def sketch(docs: DataFrame, regions: Callable[[pa.RecordBatch], Iterator[Regions]]) -> list[np.ndarray]:
     """For each row of the count-min sketch, a bit for each cell that was hit at least twice."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,16 +96,11 @@ def sketch(docs: DataFrame, regions: Callable[[pa.RecordBatch], Iterator[Regions
                 yield pa.record_batch({"cell": pa.array(cells, pa.int32()), "hits": pa.array(hits, pa.int64())})
 
     repeated = docs.mapInArrow(count, "cell int, hits long").groupBy("cell").agg(F.sum("hits").alias("hits")).where("hits > 1")
-    # At most one row for each 64 cells: 2**21 rows, however large the corpus is.
-    packed = (repeated.groupBy(F.expr("cell div 64").cast("int").alias("at"))
-              .agg(F.expr("bit_or(shiftleft(1L, cast(cell % 64 as int)))").alias("bits")).toArrow())
-    bits = np.zeros(len(_SALTS) << (CELL_BITS - 6), np.int64)
-    bits[packed["at"].to_numpy()] = packed["bits"].to_numpy()
-    return np.split(bits.view(np.uint64), len(_SALTS))
+    return np.split(bitmap(repeated, len(_SALTS) << CELL_BITS), len(_SALTS))
 
 
 def maybe_repeated(anchor: np.ndarray, hot: list[np.ndarray]) -> np.ndarray:
     out = np.ones(len(anchor), bool)
     for cells, bits in zip(_cells(anchor), hot):
-        out &= (bits[cells >> 6] >> (cells & 63).astype(np.uint64)) & np.uint64(1) == 1
+        out &= is_set(bits, cells)
     return out

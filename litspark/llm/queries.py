@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import near_dedup, substring_dedup
+from litspark.llm import line_quality, near_dedup, substring_dedup
 from litspark.sources.tables import read_table
 
 
@@ -18,3 +18,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, by three-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, percent=85)
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the rows that no model may learn labels from."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document, learned from three quarters of the labels."""
+    held_out = _held_out(4, 2)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return _judged(line_quality.score_quality(read_table(spark, data_dir, "documents"), labels), held_out)
