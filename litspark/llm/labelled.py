@@ -10,11 +10,11 @@ SAMPLE = 4000
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int = SAMPLE) -> DataFrame:
-    """text and label (0 or 1) of up to ``limit`` labelled documents, chosen by a hash of the id.
+    """doc_id, text and label (0 or 1) of up to ``limit`` labelled documents, chosen by a hash of the id.
 
     Rows without an id or a label are left out. Only the chosen ids are broadcast.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import line_quality, near_dedup, substring_dedup
+from litspark.llm import (decontamination, line_quality, near_dedup, pieces, rule_anomalies, substring_dedup, token_counts,
+                            toxic_neighbours, url_rules)
 from litspark.sources.tables import read_table
 
 
@@ -34,3 +35,41 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _held_out(4, 2)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     return _judged(line_quality.score_quality(read_table(spark, data_dir, "documents"), labels), held_out)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    return pieces.encode(read_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of SentencePiece tokens of each document."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document contains, also re-parameterised."""
+    return decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+#: Verdict, host and path: allow or block a site or a part of it.
+URL_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_rules.judge(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule statistics of each document, and whether the rules and the forest keep it."""
+    judged = rule_anomalies.judge_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from two thirds of the labels."""
+    held_out = _held_out(3, 1)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return _judged(toxic_neighbours.score_toxicity(read_table(spark, data_dir, "documents"), labels), held_out)
