@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import (decontamination, line_quality, near_dedup, pieces, rule_anomalies, substring_dedup, token_counts,
+from litspark.llm import (byte_dedup, decontamination, line_quality, near_dedup, pieces, rule_anomalies, substring_dedup, token_counts,
                             toxic_neighbours, url_rules)
 from litspark.sources.tables import read_table
 
@@ -73,3 +73,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _held_out(3, 1)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     return _judged(toxic_neighbours.score_toxicity(read_table(spark, data_dir, "documents"), labels), held_out)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document's bytes without strings that occur more than once."""
+    cut = byte_dedup.drop_repeated_strings(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

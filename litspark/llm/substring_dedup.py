@@ -79,7 +79,6 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) ->
     return later.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
 
-@F.pandas_udf("n_words long, n_removed long, kept_text string")
 def _cut(texts: pd.Series, starts: pd.Series, counts: pd.Series, window: pd.Series) -> pd.DataFrame:
     rows = []
     for text, start, count, length in zip(texts, starts, counts, window):
@@ -104,5 +103,5 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
     docs = docs.drop("n_words", "n_removed", "kept_text")
     both = docs.join(spans, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left")
-    cut = _cut("text", F.col("_spans.start"), F.col("_spans.count"), F.lit(window))
+    cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept_text string")("text", F.col("_spans.start"), F.col("_spans.count"), F.lit(window))
     return both.withColumn("_cut", cut).select(*docs.columns, "_cut.*")
