@@ -109,7 +109,7 @@ def rebuild_abstract(entries: Column | str) -> Column:
     emitted = F.flatten(F.transform(
         e,
         lambda entry, i: F.transform(
-            F.filter(entry.getField(_SECOND), lambda p: p.isNotNull()),
+            F.filter(F.coalesce(entry.getField(_SECOND), F.array()), lambda p: p.isNotNull()),
             lambda p: F.struct(p.alias("pos"), i.alias("entry"), entry.getField(_FIRST).alias("tok")),
         ),
     ))

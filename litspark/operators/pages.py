@@ -26,19 +26,7 @@ def page_facts(pages: DataFrame, options: dict | None = None) -> DataFrame:
     Every stored row is parsed where it lies and only the narrow facts are de-duplicated, so
     the payloads never enter a shuffle (copies of a fetch are identical, so are their facts).
     """
-    return distinct_fetches(parse_pages(spread(pages), options, with_works=False))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's task slots when its input has fewer splits than that.
-
-    A small stored table (one file, one row group) would otherwise be parsed by one task; a
-    large one already has many more splits than slots and is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    return distinct_fetches(parse_pages(pages, options, with_works=False))
 
 
 def reject_reason() -> Column:

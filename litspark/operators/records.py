@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from litspark.functions import (
     blank_to_null, clean_doi, clean_names, collapse_whitespace, date_from_parts, first_nonempty,
     nonempty_array, pack_json, parse_date, parse_year, rebuild_abstract, strip_markup,
-    trim_whitespace, written_year,
+    trim_whitespace, written_year, year_from_parts,
 )
 from litspark.functions.clean import preprint_id
 from litspark.schema import WORK_COLUMNS
@@ -87,11 +87,9 @@ def year_expr(published: Column) -> Column:
     """openalex: the year text; arxiv: the year as written when the date parses;
     crossref: the year of the parts' date, else the year text."""
     parts = F.try_element_at(F.col("date_parts"), F.lit(1))
-    crossref_year = F.when(published.isNotNull(), F.try_element_at(
-        F.slice(parts, 1, 1), F.lit(1)))
     return _by_source(parse_year("year_text"),
                       F.when(published.isNotNull(), written_year("date_text")),
-                      F.coalesce(parse_year(crossref_year), parse_year("year_text")))
+                      F.coalesce(F.when(published.isNotNull(), year_from_parts(parts)), parse_year("year_text")))
 
 
 def categories_expr() -> Column:

@@ -17,6 +17,8 @@ from litspark.functions import trim_whitespace
 from litspark.sources.providers import ProviderSpec, abs_marker_for, get_provider, providers
 
 DEFAULT_COUNT = 10
+# Who a provider can write to about the harvester's requests, unless a job names someone.
+DEFAULT_CONTACT = "harvest@literature.example"
 MAX_COUNT = 1000
 DEFAULT_PAGE_SIZE = 0
 MAX_PAGE_SIZE = 200
@@ -208,3 +210,25 @@ def first_page_requests(valid: DataFrame, registry: Registry) -> DataFrame:
         registry.spec_lookup(p, "sends_contact", "boolean").alias("sends_contact"),
         registry.spec_lookup(p, "accept").alias("accept"),
     )
+
+
+def next_page_requests(valid: DataFrame, state: DataFrame, registry: Registry,
+                       contact: str = DEFAULT_CONTACT) -> DataFrame:
+    """The next provider request of every harvest that is not done.
+
+    ``state`` is the result of the resume job: state, next_page_no, next_position and
+    rows_emitted per request. The automatic page size covers the rows still missing; providers
+    that take a contact address get ``contact``.
+    """
+    todo = valid.join(state.where("state <> 'done'").select(
+        "request_id", "state", F.col("next_page_no").alias("page_no"), "next_position",
+        "rows_emitted"), "request_id")
+    remaining = (F.col("count") - F.col("rows_emitted")).cast("int")
+    parts = first_page_requests(todo.withColumn("count", remaining), registry)
+    moved = todo.select("request_id", "state", "page_no", remaining.alias("remaining"),
+                        "next_position")
+    return (parts.drop("position").join(moved, "request_id")
+            .withColumn("mailto", F.when(F.col("sends_contact"), F.lit(contact)))
+            .select("request_id", "provider", "state", "page_no", "remaining", "base_url",
+                    "search_param", "search_value", "size_param", "size", "position_param",
+                    F.col("next_position").alias("position"), "mailto", "accept"))

@@ -39,10 +39,6 @@ B = 0.75
 SCORE_SCALE = 1_000_000
 # The cap of a search; also the literal bound that enables the partial top-k.
 MAX_HITS = 1000
-# Distinct query terms broadcast to every task at most; above it the terms join by shuffle.
-BROADCAST_TERMS_MAX = 2_000_000
-# A single query's tokens are turned into a scan filter when there are at most this many.
-MAX_QUERY_TOKENS = 1000
 
 
 def search_text(title: Column | str = "title", abstract: Column | str = "abstract") -> Column:
@@ -114,7 +110,7 @@ def score_queries(index: Index, keys: list[str], queries: DataFrame,
 
     ``queries`` has ``qkey`` (see :func:`query_key`) and ``limit`` (largest count asked for
     that key). Returns qkey, rank (1..limit), score and the key columns. ``tokens_hint`` (the
-    query tokens, when known to be few) becomes a filter the Parquet scan of a stored index
+    tokens of a single query) becomes a filter the Parquet scan of a stored index
     can use to skip row groups.
     """
     # The heavy aggregate below is keyed on a compact 128-bit id of the query, not on the
@@ -125,19 +121,13 @@ def score_queries(index: Index, keys: list[str], queries: DataFrame,
           .withColumn("qid", qid))
     qterms = (qk.select("qid", F.col("qkey.provider").alias("source"),
                         F.explode("qkey.terms").alias("token")))
-    # Every term table below has at most as many rows as qterms: one bounded count decides.
-    small = qterms.limit(BROADCAST_TERMS_MAX + 1).count() <= BROADCAST_TERMS_MAX
-
-    def maybe_broadcast(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    wanted = maybe_broadcast(qterms.select("source", "token").distinct())
+    wanted = qterms.select("source", "token").distinct()
     post, dfs = index.postings, index.dfs
     if tokens_hint is not None:
         post = post.where(F.col("token").isin(tokens_hint))
         dfs = dfs.where(F.col("token").isin(tokens_hint))
     matched = post.join(wanted, ["source", "token"], "left_semi")
-    dfs = maybe_broadcast(dfs.join(wanted, ["source", "token"], "left_semi"))
+    dfs = dfs.join(wanted, ["source", "token"], "left_semi")
     stats = F.broadcast(index.stats)                  # one row per provider
 
     n, df_, tf = F.col("n_docs"), F.col("df"), F.col("tf")
@@ -148,10 +138,10 @@ def score_queries(index: Index, keys: list[str], queries: DataFrame,
     scored = (matched.join(dfs, ["source", "token"]).join(stats, "source")
               .select(*keys, "source", "token", term_score.alias("ts")))
 
-    per_query = (scored.join(maybe_broadcast(qterms), ["source", "token"])
+    per_query = (scored.join(qterms, ["source", "token"])
                  .groupBy("qid", *keys).agg(F.sum("ts").alias("score")))
     w = Window.partitionBy("qid").orderBy(F.desc("score"), *[F.asc(k) for k in keys])
-    ranked = (per_query.join(maybe_broadcast(qk), "qid")
+    ranked = (per_query.join(qk, "qid")
               .withColumn("rank", F.row_number().over(w))
               .where((F.col("rank") <= F.lit(MAX_HITS)) & (F.col("rank") <= F.col("limit"))))
     return ranked.select("qkey", F.col("rank").cast("int").alias("rank"), "score", *keys)
@@ -180,8 +170,7 @@ def search_one(index: Index, keys: list[str], query: str, provider: str,
                               "query string, provider string, limit int")
     q = q.select(query_key(F.col("provider"), F.col("query")).alias("qkey"), "limit").where(
         F.size("qkey.terms") > 0)
-    hint = q.select(F.explode("qkey.terms")).limit(MAX_QUERY_TOKENS + 1).collect()
-    hint = [r[0] for r in hint] if len(hint) <= MAX_QUERY_TOKENS else None
+    hint = [r[0] for r in q.select(F.explode("qkey.terms")).collect()]
     idx = Index(index.postings.where(F.col("source") == provider),
                 index.dfs.where(F.col("source") == provider),
                 index.stats.where(F.col("source") == provider))

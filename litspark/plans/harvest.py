@@ -1,27 +1,19 @@
-"""Harvest jobs: page every valid request through its provider, store the raw pages and the
-attempt log, and continue interrupted harvests from their resume positions.
+"""The live harvest: page every valid request through its provider.
 
 Requests are spread over tasks by ``request_id``; one request's pages are fetched in order
-inside one task. Live harvests use :class:`~litspark.sources.harvest.HttpTransport`; the
-offline jobs replay the stored pages and attempt log through the same loop, grouped per request
-(a group is one request's stored fetches, bounded by its row budget).
+inside one task.
 """
 
 from __future__ import annotations
 
 import time
-from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from litspark.operators import pages as P
-from litspark.operators.normalize import distinct_fetches
-from litspark.operators.requests import Registry, valid_requests
-from litspark.plans.common import registry, table, validated, write_output
+from litspark.operators.requests import DEFAULT_CONTACT, Registry
 from litspark.sources.harvest import (
-    HARVEST_SCHEMA, HttpTransport, PagingRule, ReplayTransport, page_request, rows_to_frame,
+    HARVEST_SCHEMA, HttpTransport, PagingRule, page_request, rows_to_frame,
 )
 from litspark.sources.providers import get_provider
 
@@ -51,7 +43,7 @@ def harvest_live(spark: SparkSession, requests: DataFrame, reg: Registry,
     ``litspark.harvest.partitions``), since executors do not see the driver's environment.
     ``transport_factory`` builds the transport inside each task (HTTP by default).
     """
-    contact = contact or spark.conf.get(CONTACT_CONF, None)
+    contact = contact or spark.conf.get(CONTACT_CONF, DEFAULT_CONTACT)
     partitions = int(partitions or spark.conf.get(PARTITIONS_CONF, "8"))
     rules = {n: paging_rule(reg, n) for n in reg.names}
     # A scripted transport answers at once; only a real service is waited for.
@@ -60,121 +52,10 @@ def harvest_live(spark: SparkSession, requests: DataFrame, reg: Registry,
     def run(frames):
         transport = transport_factory() if transport_factory else HttpTransport(contact)
         for frame in frames:
-            rows = []
             for _, r in frame.iterrows():
                 req = _request_dict(r)
-                rows.extend(page_request(rules[req["provider"]], req, transport, contact, sleep))
-            yield rows_to_frame(rows)
+                # Page by page, so that a task never holds more than one payload.
+                for row in page_request(rules[req["provider"]], req, transport, contact, sleep):
+                    yield rows_to_frame([row])
 
     return requests.repartition(partitions, "request_id").mapInPandas(run, HARVEST_SCHEMA)
-
-
-def stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored fetches with their logged attempts (in order), one row per fetch."""
-    attempts = (table(spark, data_dir, "fetch_attempts")
-                .groupBy("fetch_id")
-                .agg(F.array_sort(F.collect_list(F.struct(
-                    "attempt", "attempt_id", "status", "retry_after", "error"))).alias("log")))
-    pages = distinct_fetches(table(spark, data_dir, "harvest_pages"))
-    return pages.join(attempts, "fetch_id", "left").select(
-        "request_id", "fetch_id", "page_no", "cursor", "status", "payload", "error",
-        "fetched_at", "log")
-
-
-def _replay_fetches(stored: pd.DataFrame) -> dict[str, list[tuple]]:
-    """Per position, the outcomes the service gave: logged retries, then the stored page.
-    The newest successful fetch of a position wins, else its newest fetch."""
-    by_position: dict[str, list] = defaultdict(list)
-    for _, s in stored.iterrows():
-        by_position[str(s["cursor"])].append(s)
-    out = {}
-    for position, fetches in by_position.items():
-        best = max(fetches, key=lambda s: (s["status"] == 200 and s["payload"] is not None,
-                                           s["fetched_at"], s["fetch_id"]))
-        log = best["log"] if best["log"] is not None else []
-        outcomes = [(a["status"], a["retry_after"], a["error"], None) for a in list(log)[:-1]]
-        status = None if pd.isna(best["status"]) else int(best["status"])
-        outcomes.append((status, None, best["error"], best["payload"]))
-        out[position] = outcomes
-    return out
-
-
-def harvest_replay(spark: SparkSession, data_dir: str, provider: str | None = None,
-                   requests: DataFrame | None = None) -> DataFrame:
-    """Harvest every valid request (of ``provider``, or all) against the stored responses.
-
-    The paging loop, page sizes, retry policy and stop rules are exactly the live ones; waits
-    are recorded, not slept. ``requests`` may replace the validated request table (for
-    example resume rows from :func:`continue_harvest`).
-    """
-    reg = registry(spark, data_dir)
-    if requests is None:
-        requests = valid_requests(validated(spark, data_dir, reg))
-    if provider is not None:
-        requests = requests.where(F.col("provider") == provider)
-    for col, dtype in (("start_position", "string"), ("start_page_no", "int"),
-                       ("emitted", "int")):
-        if col not in requests.columns:
-            requests = requests.withColumn(col, F.lit(None).cast(dtype))
-    requests = requests.select("request_id", "query", "provider", "count", "page_size",
-                               "start_position", "start_page_no", "emitted")
-    rules = {n: paging_rule(reg, n) for n in reg.names}
-
-    def run(req: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        if req.empty:
-            return rows_to_frame([])
-        r = _request_dict(req.iloc[0])
-        rule = rules[r["provider"]]
-        transport = ReplayTransport(rule, _replay_fetches(stored))
-        return rows_to_frame(list(page_request(rule, r, transport, sleep=lambda s: None)))
-
-    stored = stored_responses(spark, data_dir)
-    return (requests.groupBy("request_id")
-            .cogroup(stored.groupBy("request_id"))
-            .applyInPandas(run, HARVEST_SCHEMA))
-
-
-def _harvest_job(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
-    pages = harvest_replay(spark, data_dir, provider)
-    return write_output(pages.withColumn("attempt_count", F.size("attempts")).drop("attempts"),
-                        f"harvest_{provider}", data_dir, "raw_pages")
-
-
-def harvest_openalex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cursor-page OpenAlex for every valid request and store each raw page."""
-    return _harvest_job(spark, data_dir, "openalex")
-
-
-def harvest_arxiv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offset-page arXiv for every valid request and store each raw Atom page."""
-    return _harvest_job(spark, data_dir, "arxiv")
-
-
-def harvest_crossref(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cursor-page Crossref (at most 100 rows per page) and store each raw page."""
-    return _harvest_job(spark, data_dir, "crossref")
-
-
-def harvest_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harvest all providers through transient failures; one row per attempt with the
-    page's final outcome (status, error) and the wait the policy prescribed."""
-    pages = harvest_replay(spark, data_dir)
-    log = pages.select("request_id", "page_no", "provider", "cursor",
-                       F.col("status").alias("final_status"), F.col("error").alias("final_error"),
-                       F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("failed"))
-                       .alias("outcome"), F.inline("attempts"))
-    return write_output(log, "harvest_with_retry", data_dir, "attempt_log")
-
-
-def continue_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue every interrupted harvest from its resume position (no gap, no repeat)."""
-    reg = registry(spark, data_dir)
-    valid = valid_requests(validated(spark, data_dir, reg))
-    latest = P.latest_pages(P.page_facts(table(spark, data_dir, "harvest_pages"),
-                                         {"abs_marker": reg.abs_marker("arxiv")}))
-    state = P.resume_harvest(valid, latest, reg).where(F.col("state") != "done")
-    todo = valid.join(state.select(
-        "request_id", F.col("next_position").alias("start_position"),
-        F.col("next_page_no").alias("start_page_no"), F.col("rows_emitted").alias("emitted")),
-        "request_id")
-    return harvest_replay(spark, data_dir, requests=todo)

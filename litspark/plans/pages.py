@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litspark.operators import pages as P
+from litspark.operators import requests as Q
 from litspark.operators.normalize import normalize
 from litspark.operators.normalize import project_works as project
 from litspark.operators.requests import Registry, valid_requests
@@ -162,6 +163,14 @@ def resume_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.resume_harvest(valid, latest, reg)
 
 
+def next_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact provider request that continues each unfinished harvest."""
+    reg = registry(spark, data_dir)
+    valid = valid_requests(validated(spark, data_dir, reg))
+    state = P.resume_harvest(valid, P.latest_pages(facts(spark, data_dir, reg)), reg)
+    return Q.next_page_requests(valid, state, reg)
+
+
 def page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, how far its cursor chain runs and which good pages fall outside it."""
     reg = registry(spark, data_dir)

@@ -29,11 +29,10 @@ def check_arguments(reg: Registry, provider: str | None, count: int) -> str:
     """Resolve the provider and bound-check the count, before any data is read."""
     if count is None or not 1 <= int(count) <= MAX_COUNT:
         raise ValueError(f"count must be between 1 and {MAX_COUNT}, got {count}")
-    key = (provider or reg.default).strip().lower()
-    if key not in reg.names:
-        raise ValueError(f"unknown provider {provider!r}; available providers: "
-                         + ", ".join(reg.names))
-    return key
+    name = (provider or reg.default).strip().lower()
+    if name in reg.names:
+        return name
+    raise ValueError(f"no provider is registered as {provider!r}, only {' and '.join(reg.names)}")
 
 
 def most_asked_query(spark: SparkSession, data_dir: str) -> str | None:

@@ -2,11 +2,8 @@
 
 A request's pages are sequential (each cursor comes from the page before), so one request is
 harvested by one task, and requests are spread over tasks. The network side is a *transport*
-object built inside each task, never shipped from the driver:
-
-* :class:`HttpTransport` sends real GET requests (standard library only, no extra package).
-* :class:`ReplayTransport` answers from stored pages and the stored attempt log, so harvests
-  can be re-run, audited and tested without a network.
+object built inside each task, never shipped from the driver; :class:`HttpTransport` sends GET
+requests with the standard library.
 
 Everything here is the small per-request loop; tables go in and out as Spark DataFrames.
 """
@@ -94,81 +91,59 @@ class HttpTransport:
             raise TransportError(f"request to {url} failed: {exc}") from exc
 
 
-class ReplayTransport:
-    """Answers a request's GETs from its stored fetches and their logged attempts.
+def requested_wait(header: str | None) -> float:
+    """Seconds that a Retry-After header asks for; 0 if it names no usable number."""
+    try:
+        seconds = float(header or "")
+    except ValueError:
+        return 0.0
+    return seconds if 0 < seconds < float("inf") else 0.0
 
-    ``fetches`` maps a position (cursor or offset text) to a list of attempt outcomes
-    ``(status, retry_after, error, payload)``, the last being the stored page. A position with
-    nothing stored behaves like an unreachable service.
-    """
 
-    def __init__(self, rule: PagingRule, fetches: dict[str, list[tuple]]):
-        self.rule = rule
-        self.fetches = fetches
-        self.calls: dict[str, int] = {}
+def next_step(answer: Response | TransportError, attempt: int) -> float | None:
+    """The retry policy: seconds to wait before another attempt, or None to stop.
 
-    def get(self, url: str, params: dict, headers: dict) -> Response:
-        position = str(params.get(self.rule.position_param))
-        outcomes = self.fetches.get(position)
-        if not outcomes:
-            raise TransportError(f"request to {url} failed: nothing stored for {position}")
-        i = min(self.calls.get(position, 0), len(outcomes) - 1)
-        self.calls[position] = i + 1
-        status, retry_after, error, payload = outcomes[i]
-        if status is None:
-            raise TransportError(error or f"request to {url} failed")
-        return Response(int(status), payload or "", retry_after)
-
-
-def _retry_after_seconds(value: str | None) -> float | None:
-    if value is None:
+    Rate limits, server errors and missing answers may pass; anything else is final.
+    """
+    answered = isinstance(answer, Response)
+    final = answered and answer.status < 500 and answer.status != 429
+    if final or attempt == MAX_ATTEMPTS:
         return None
-    try:
-        seconds = float(value.strip())
-    except ValueError:
+    asked = requested_wait(answer.retry_after) if answered else 0.0
+    return asked or BACKOFF_BASE_SECONDS * 2 ** (attempt - 1)
+
+
+def problem(answer: Response | TransportError) -> str | None:
+    """What to record about an answer that brought no page."""
+    if isinstance(answer, TransportError):
+        return str(answer)
+    if answer.status < 400:
         return None
-    return seconds if seconds > 0 else None
+    return f"HTTP {answer.status} {answer.body[:ERROR_BODY_CHARS]}".rstrip()
 
 
 def fetch_with_retry(transport, url: str, params: dict, headers: dict,
                      sleep: Callable[[float], None] = time.sleep
                      ) -> tuple[Response | None, str | None, list[dict]]:
-    """GET with the retry policy. Returns (final response or None, error or None, attempts)."""
-    log: list[dict] = []
-    last_error = None
-    for attempt in range(1, MAX_ATTEMPTS + 1):
-        started = datetime.now(timezone.utc)
-        t0 = time.monotonic()
-        entry = {"attempt": attempt, "status": None, "retry_after": None, "error": None,
-                 "started_at": started, "elapsed_ms": 0, "wait_seconds": 0.0}
-        log.append(entry)
+    """Ask until the policy stops: the last response (if any), its problem and all attempts."""
+    attempts: list[dict] = []
+    wait: float | None = 0.0
+    while wait is not None:
+        began = datetime.now(timezone.utc)
         try:
-            resp = transport.get(url, params, headers)
-        except TransportError as exc:
-            entry["elapsed_ms"] = int((time.monotonic() - t0) * 1000)
-            entry["error"] = last_error = str(exc)
-            if attempt < MAX_ATTEMPTS:
-                entry["wait_seconds"] = BACKOFF_BASE_SECONDS * 2 ** (attempt - 1)
-                sleep(entry["wait_seconds"])
-                continue
-            return None, last_error, log
-        entry["elapsed_ms"] = int((time.monotonic() - t0) * 1000)
-        entry["status"] = resp.status
-        entry["retry_after"] = resp.retry_after
-        if resp.status == 429 or resp.status >= 500:
-            entry["error"] = last_error = f"{url} returned HTTP {resp.status}"
-            if attempt < MAX_ATTEMPTS:
-                entry["wait_seconds"] = (_retry_after_seconds(resp.retry_after)
-                                         or BACKOFF_BASE_SECONDS * 2 ** (attempt - 1))
-                sleep(entry["wait_seconds"])
-                continue
-            return resp, last_error, log
-        if resp.status >= 400:
-            entry["error"] = (f"{url} returned HTTP {resp.status}: "
-                              f"{resp.body[:ERROR_BODY_CHARS]}")
-            return resp, entry["error"], log
-        return resp, None, log
-    return None, last_error, log
+            answer = transport.get(url, params, headers)
+        except TransportError as failure:
+            answer = failure
+        took = datetime.now(timezone.utc) - began
+        wait = next_step(answer, len(attempts) + 1)
+        attempts.append({
+            "attempt": len(attempts) + 1, "status": getattr(answer, "status", None),
+            "retry_after": getattr(answer, "retry_after", None), "error": problem(answer),
+            "started_at": began, "elapsed_ms": int(took.total_seconds() * 1000),
+            "wait_seconds": wait or 0.0})
+        if wait:
+            sleep(wait)
+    return answer if isinstance(answer, Response) else None, problem(answer), attempts
 
 
 def page_summary(rule: PagingRule, body: str) -> tuple[int, str | None]:
@@ -187,7 +162,8 @@ def page_summary(rule: PagingRule, body: str) -> tuple[int, str | None]:
     holder = doc.get("message") if rule.name == "crossref" else doc
     holder = holder if isinstance(holder, dict) else {}
     records = holder.get("items") if rule.name == "crossref" else holder.get("results")
-    meta = holder if rule.name == "crossref" else (doc.get("meta") or {})
+    meta = holder if rule.name == "crossref" else doc.get("meta")
+    meta = meta if isinstance(meta, dict) else {}
     cursor = meta.get("next-cursor") if rule.name == "crossref" else meta.get("next_cursor")
     return (len(records) if isinstance(records, list) else 0), cursor
 

@@ -13,31 +13,22 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt"
 
-OPENALEX_PAGE = (
-    "meta struct<next_cursor: string>, "
-    "results array<struct<"
-    "id: string, doi: string, title: string, display_name: string, "
-    "publication_year: string, publication_date: string, type: string, cited_by_count: string, "
-    "open_access: struct<oa_status: string>, "
-    "primary_location: struct<landing_page_url: string, source: struct<display_name: string>>, "
-    "authorships: array<struct<author: struct<display_name: string>>>, "
-    "abstract_inverted_index: map<string, array<int>>"
-    ">>, "
-    f"{CORRUPT} string"
+OPENALEX_RECORD = (
+    "id string, doi string, title string, display_name string, "
+    "publication_year string, publication_date string, type string, cited_by_count string, "
+    "open_access struct<oa_status: string>, "
+    "primary_location struct<landing_page_url: string, source: struct<display_name: string>>, "
+    "authorships array<struct<author: struct<display_name: string>>>, "
+    "abstract_inverted_index map<string, array<int>>"
 )
 
-CROSSREF_PAGE = (
-    "message struct<"
-    "`next-cursor`: string, "
-    "items: array<struct<"
-    "DOI: string, URL: string, title: array<string>, `container-title`: array<string>, "
-    "publisher: string, type: string, `is-referenced-by-count`: string, "
-    "issued: struct<`date-parts`: array<array<string>>>, "
-    "`published-print`: struct<year: string>, "
-    "author: array<struct<given: string, family: string>>, "
-    "abstract: string"
-    ">>>, "
-    f"{CORRUPT} string"
+CROSSREF_RECORD = (
+    "DOI string, URL string, title array<string>, `container-title` array<string>, "
+    "publisher string, type string, `is-referenced-by-count` string, "
+    "issued struct<`date-parts`: array<array<string>>>, "
+    "`published-print` struct<year: string>, "
+    "author array<struct<given: string, family: string>>, "
+    "abstract string"
 )
 
 # Elements are matched by local name (namespace prefixes ignored); attributes are '_' fields.
@@ -53,18 +44,40 @@ ARXIV_FEED = (
     f"{CORRUPT} string"
 )
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                "ignoreNamespace": "true"}
 
 
+def _broken_json(payload: Column) -> Column:
+    """The payload unless it is exactly one well-formed JSON object."""
+    one = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    whole = (one.isNotNull() & F.try_variant_get(one, "$[1]", "variant").isNull()
+             & payload.rlike(r"^\s*\{"))
+    return F.when(~F.coalesce(whole, F.lit(False)), payload)
+
+
+def _records(text: Column, schema: str) -> Column:
+    """The records of a JSON list given as text; an odd field costs only that field."""
+    return F.transform(F.from_json(text, "array<string>"), lambda r: F.from_json(r, schema))
+
+
 def parse_openalex(payload: Column) -> Column:
-    return F.from_json(payload, OPENALEX_PAGE, JSON_OPTIONS)
+    page = F.from_json(payload, "meta string, results string")
+    return F.struct(F.from_json(page["meta"], "next_cursor string").alias("meta"),
+                    _records(page["results"], OPENALEX_RECORD).alias("results"),
+                    _broken_json(payload).alias(CORRUPT))
 
 
 def parse_crossref(payload: Column) -> Column:
-    return F.from_json(payload, CROSSREF_PAGE, JSON_OPTIONS)
+    page = F.from_json(F.from_json(payload, "message string")["message"],
+                       "`next-cursor` string, items string")
+    message = F.struct(page["next-cursor"].alias("next-cursor"),
+                       _records(page["items"], CROSSREF_RECORD).alias("items"))
+    return F.struct(message.alias("message"), _broken_json(payload).alias(CORRUPT))
 
 
 def parse_arxiv(payload: Column) -> Column:
-    return F.from_xml(payload, ARXIV_FEED, XML_OPTIONS)
+    feed = F.from_xml(payload, ARXIV_FEED, XML_OPTIONS)
+    # The reader stops at the end of the root element; more text makes the page malformed.
+    ended = payload.rlike(r"(</([\w.-]+:)?feed\s*>|<([\w.-]+:)?feed[^>]*/>)\s*(<!--[\s\S]*?-->\s*)*$")
+    return feed.withField(CORRUPT, F.when(ended, feed[CORRUPT]).otherwise(payload))

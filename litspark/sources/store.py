@@ -73,7 +73,8 @@ def write_and_read(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
     """
     spark = df.sparkSession
     path = write_version(df, root, partition_by)
-    return spark.read.option("basePath", path).parquet(path).select(*df.columns)
+    return (spark.read.schema(df.schema).option("basePath", path).parquet(path)
+            .select(*df.columns))
 
 
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
@@ -84,7 +85,7 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
     nothing is deleted. Merging the same updates twice gives the same table. Both sides
     shuffle on the key once (sort-merge anti join); AQE splits a skewed key.
     """
-    current = read_latest(spark, root)
+    current = read_latest(spark, root, updates.schema)
     if current is None:
         merged = updates
     else:

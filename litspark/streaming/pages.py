@@ -49,7 +49,7 @@ def stream_works(spark: SparkSession, data_dir: str, source: str | None = None,
               .option("checkpointLocation", f"{root}/_checkpoints/works"))
     run_available(writer, f"{root}/works")
     start_rejects(spark, data_dir, root, source, max_files_per_trigger)
-    return spark.read.parquet(f"{root}/works").select(*LINEAGE_COLUMNS, *WORK_COLUMNS)
+    return spark.read.schema(works.schema).parquet(f"{root}/works").select(*LINEAGE_COLUMNS, *WORK_COLUMNS)
 
 
 def stream_rejected_pages(spark: SparkSession, data_dir: str, source: str | None = None,

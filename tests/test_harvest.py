@@ -1,10 +1,7 @@
-"""The harvester's paging loop and retry policy, driven by a scripted transport, and the
-replayed harvest against the stored pages."""
+"""The harvester's paging loop and retry policy, driven by a scripted transport, and
+the requests that continue stored harvests."""
 import json
 
-import pyarrow.parquet as pq
-from pyspark.sql import functions as F
-
 from litspark.plans import harvest as PH
 from litspark.plans.common import registry
 from litspark.sources.harvest import (
@@ -122,43 +119,28 @@ def test_resume_starts_from_the_given_position():
     assert sum(p["n_records"] for p in pages) == 35
 
 
-def test_replayed_harvest_fetches_the_stored_pages(spark, sf001):
-    harvested = PH.harvest_replay(spark, sf001).where(F.col("status") == 200)
-    stored = {(r["request_id"], r["cursor"]): r["payload"]
-              for r in pq.read_table(f"{sf001}/harvest_pages.parquet").to_pylist()
-              if r["status"] == 200 and r["payload"] is not None}
-    rows = harvested.select("request_id", "cursor", "payload").collect()
-    assert rows
-    for r in rows:
-        assert r["payload"] == stored[(r["request_id"], r["cursor"])]
-
-
-def test_replayed_attempt_log_follows_the_policy(spark, sf001):
-    log = PH.harvest_replay(spark, sf001).select(F.inline("attempts")).collect()
-    for a in log:
-        assert 1 <= a["attempt"] <= 4
-        if a["status"] is not None and 400 <= a["status"] < 500 and a["status"] != 429:
-            assert a["wait_seconds"] == 0.0
-
-
 def test_registry_rules(spark, sf001):
     reg = registry(spark, sf001)
     assert PH.paging_rule(reg, "crossref").max_page_size == 100
     assert PH.paging_rule(reg, "arxiv").paging == "offset"
 
 
-def test_continued_harvest_starts_where_the_stored_one_stopped(spark, sf001):
+def test_next_requests_continue_unfinished_harvests(spark, sf001):
     from litspark.plans import pages as PP
+    from litspark.plans import requests as RP
     state = {r["request_id"]: r for r in PP.resume_harvest(spark, sf001).collect()}
-    pages = PH.continue_harvest(spark, sf001).collect()
-    first = {}
-    for p in sorted(pages, key=lambda p: (p["request_id"], p["page_no"])):
-        first.setdefault(p["request_id"], p)
-    assert first
-    for rid, p in first.items():
-        s = state[rid]
-        assert s["state"] != "done"
-        assert p["page_no"] == s["next_page_no"] and p["cursor"] == s["next_position"]
+    first = {r["request_id"]: r for r in RP.first_page_requests(spark, sf001).collect()}
+    asked = {r["request_id"]: r for r in RP.validate_requests(spark, sf001).collect()}
+    found = {r["request_id"]: r for r in PP.next_page_requests(spark, sf001).collect()}
+    assert set(found) == {i for i, s in state.items() if s["state"] != "done"}
+    most = {"openalex": 200, "arxiv": 200, "crossref": 100}
+    for i, r in found.items():
+        left = asked[i]["count"] - state[i]["rows_emitted"]
+        assert r["remaining"] == left and r["position"] == state[i]["next_position"]
+        assert r["size"] == max(1, min(asked[i]["page_size"] or min(25, left), most[r["provider"]]))
+        assert (r["mailto"] is None) == (r["provider"] == "arxiv")
+        if r["state"] == "not_started":
+            assert (r["size"], r["position"]) == (first[i]["size"], first[i]["position"])
 
 
 class FakeService:

@@ -131,3 +131,26 @@ def test_project_works_orders_types_and_fills(spark):
     assert out.first()["year"] == 2020 and out.first()["abstract"] is None
     with pytest.raises(ValueError):
         project_works(df, ["nope"])
+
+
+# Made-up pages: well-formed ones with an odd field, and malformed ones.
+ODD_PAGES = [
+    ("openalex", '{"results": [{"id": "W1", "title": "Kept", "authorships": {}}]}', True, 1),
+    ("openalex", '{"results": {}}', True, 0),
+    ("openalex", '{} junk', False, 0),
+    ("openalex", "{'results': []}", False, 0),
+    ("openalex", '[]', False, 0),
+    ("crossref", '{"message": {"items": [{"DOI": "10.5072/a", "title": "text"}, {"DOI": "10.5072/b"}]}}', True, 2),
+    ("arxiv", '<feed xmlns="http://www.w3.org/2005/Atom"><entry><id>x</id></entry></feed>', True, 1),
+    ("arxiv", '<feed/> junk', False, 0),
+]
+
+
+def test_an_odd_field_costs_only_itself(spark):
+    from litspark.operators.normalize import parse_pages
+    pages = spark.createDataFrame([(i, p, 200, body) for i, (p, body, _, _) in enumerate(ODD_PAGES)],
+                                  "fetch_id long, provider string, status int, payload string")
+    rows = {r["fetch_id"]: r for r in parse_pages(pages).collect()}
+    for i, (_, body, good, n) in enumerate(ODD_PAGES):
+        assert (rows[i]["good"], rows[i]["n_records"]) == (good, n), body
+    assert rows[0]["works"][0]["w"]["title"] == "Kept"
