@@ -120,12 +120,13 @@ def ingested_works(spark: SparkSession, data_dir: str,
 
 def ingest_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole offline ingest: validated requests and their stored pages become a capped,
-    normalized works table with lineage, upserted on (request_id, page_no, pos).
+    normalized works table with lineage, keyed on (request_id, page_no, pos).
 
     The validated requests and the page facts (one narrow row per fetch, no payload) are
     written first and everything else is derived from them, so each payload is parsed for
-    facts once. Invalid requests and bad pages go to quarantine tables. Re-running over the
-    same input replaces rows and never repeats them; a stopped run leaves no partial version.
+    facts once. Invalid requests and bad pages go to quarantine tables. A run replaces all
+    stored rows of its requests, because a page that arrives late moves the ranks of the
+    others; a stopped run leaves no partial version.
     """
     reg = registry(spark, data_dir)
     v = write_output(validated(spark, data_dir, reg), "ingest_saved_pages", data_dir, "requests")
@@ -136,8 +137,7 @@ def ingest_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     offsets = P.page_offsets(valid_requests(v), P.latest_pages(page_facts))
     root = output_root(spark, "ingest_saved_pages", data_dir) + "/works"
     works = ingested_works(spark, data_dir, offsets)
-    return upsert(spark, root, works, ["request_id", "page_no", "pos"],
-                  partition_by=("source",)).select(
+    return upsert(spark, root, works, ["request_id"], ("source",), replaced=v).select(
         "request_id", "rank", "page_no", "pos", *WORK_COLUMNS)
 
 

@@ -122,8 +122,9 @@ def lookup_by_doi(spark: SparkSession, data_dir: str, doi: str | None = None) ->
     if doi is None:
         doi = most_shared_doi(spark, data_dir)
     key = F.lower(clean_doi(F.lit(doi).cast("string")))
-    works = cleaned_works(spark, data_dir)
-    return works.where(F.lower("doi") == key).select("record_id", *WORK_COLUMNS)
+    # Repeated loads are copies, so the filter may come before the shuffle that drops them.
+    found = _records(spark, data_dir).where(F.lower(clean_doi("doi")) == key)
+    return R.clean_records(found, registry(spark, data_dir).abs_marker("arxiv"))
 
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -154,7 +155,6 @@ def upsert_works(spark: SparkSession, data_dir: str, cutoff: str = UPSERT_CUTOFF
     batch = R.clean_records(raw.where(~before), reg.abs_marker("arxiv"))
     root = output_root(spark, "upsert_works", data_dir, cutoff) + f"/run={_run_id()}"
     write_version(base, root, partition_by=("source",))
-    upsert(spark, root, batch, ["record_id"], partition_by=("source",))
     return upsert(spark, root, batch, ["record_id"], partition_by=("source",)).select(
         "record_id", *WORK_COLUMNS)
 

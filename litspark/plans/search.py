@@ -13,6 +13,7 @@ from litspark.operators.requests import (
     MAX_COUNT, Registry, list_providers, resolve_provider, valid_requests,
 )
 from litspark.functions import tokens
+from litspark.functions.text import WHITESPACE_CLASS
 from litspark.plans.common import cleaned_works, registry, table, validated, write_output
 from litspark.plans import records as records_sql
 from litspark.plans import requests as requests_sql
@@ -57,8 +58,8 @@ def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame
 
     Built once per version of the input tables (their size and modification time name the
     folder) and reused by every search after that: the works table partitioned by source;
-    postings range-partitioned on (source, token) and sorted within files, so every file holds
-    a token range and a query's token filter skips most files and row groups; document
+    postings range-partitioned on (source, token, record_id), which splits frequent tokens, and
+    sorted within files, so every file holds a token range and a query's token filter skips most files and row groups; document
     frequencies and corpus statistics per source.
     """
     signature = input_signature(spark, [table_path(data_dir, "work_records"),
@@ -69,7 +70,7 @@ def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame
     docs = S.documents(works, ["record_id"])
     post = read_or_build(
         spark, f"{root}/postings",
-        lambda: S.postings(docs, ["record_id"]).repartitionByRange("source", "token")
+        lambda: S.postings(docs, ["record_id"]).repartitionByRange("source", "token", "record_id")
         .sortWithinPartitions("source", "token"), ("source",))
     dfs = read_or_build(spark, f"{root}/dfs", lambda: post.groupBy("source", "token").agg(
         F.count("*").alias("df"), F.sum("tf").cast("bigint").alias("tf_total")))
@@ -181,7 +182,7 @@ def register_catalog(spark: SparkSession, data_dir: str, prefix: str = "") -> Da
         name=prefix + SEARCH_FUNCTION, default=reg.default, columns=_WORKS_COLUMNS_DDL,
         select=", ".join(f"w.{c}" for c in WORK_COLUMNS), postings=prefix + "works_postings",
         dfs=prefix + "works_dfs", stats=prefix + "works_stats", works=prefix + "works",
-        names=names, names_text=", ".join(reg.names)))
+        space=WHITESPACE_CLASS, names=names, names_text=", ".join(reg.names)))
     return spark.sql(
         f"SELECT 'works' AS name, 'view' AS kind, count(*) AS rows FROM {prefix}works "
         f"UNION ALL SELECT 'list_providers', 'view', count(*) FROM {prefix}list_providers "

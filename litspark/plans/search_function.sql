@@ -10,15 +10,15 @@ RETURNS TABLE ({columns})
 RETURN
 SELECT {select}
 FROM (
-  SELECT w.*, h.cap, row_number() OVER (ORDER BY h.score DESC, h.record_id) AS hit_rank
+  SELECT h.*, row_number() OVER (ORDER BY h.score DESC, h.record_id) AS hit_rank
   FROM (
     SELECT p.record_id, a.cap,
-           SUM(CAST(FLOOR(1000000.0 * (LN(1.0 + (s.n_docs - d.df + 0.5) / (d.df + 0.5))
-               * p.tf * 2.2 / (p.tf + 1.2 * (0.25 + 0.75 * p.dl / s.avgdl))) + 0.5) AS BIGINT))
+           SUM(CAST(FLOOR(1000000D * (LN(1D + (s.n_docs - d.df + 0.5D) / (d.df + 0.5D))
+               * p.tf * 2.2D / (p.tf + 1.2D * (0.25D + 0.75D * p.dl / s.avgdl))) + 0.5D) AS BIGINT))
                AS score
     FROM (
-      SELECT CASE WHEN lower(trim(coalesce(nullif(provider, ''), '{default}'))) IN ({names})
-                  THEN lower(trim(coalesce(nullif(provider, ''), '{default}')))
+      SELECT CASE WHEN lower(regexp_replace(coalesce(nullif(provider, ''), '{default}'), r'^{space}+|{space}+$', '')) IN ({names})
+                  THEN lower(regexp_replace(coalesce(nullif(provider, ''), '{default}'), r'^{space}+|{space}+$', ''))
                   ELSE raise_error('unknown provider ''' || provider
                                    || '''; available providers: {names_text}')
              END AS source,
@@ -33,6 +33,6 @@ FROM (
     JOIN {postings} p ON p.source = d.source AND p.token = d.token
     GROUP BY p.record_id, a.cap
   ) h
-  JOIN {works} w ON w.record_id = h.record_id
-) w
-WHERE hit_rank <= 1000 AND hit_rank <= cap
+) r
+JOIN {works} w ON w.record_id = r.record_id
+WHERE r.hit_rank <= 1000 AND r.hit_rank <= r.cap

@@ -107,10 +107,19 @@ WORK_RECORDS = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+WORK_REFERENCES = T.StructType([
+    T.StructField("reference_id", T.LongType()),
+    T.StructField("citing_record_id", T.LongType()),
+    T.StructField("ref_no", T.IntegerType()),
+    T.StructField("cited_doi", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "provider_registry": PROVIDER_REGISTRY,
     "search_requests": SEARCH_REQUESTS,
     "harvest_pages": HARVEST_PAGES,
     "fetch_attempts": FETCH_ATTEMPTS,
     "work_records": WORK_RECORDS,
+    "work_references": WORK_REFERENCES,
+    "partner_pages": HARVEST_PAGES,
 }

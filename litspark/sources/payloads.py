@@ -48,7 +48,7 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                "ignoreNamespace": "true"}
 
 
-def _broken_json(payload: Column) -> Column:
+def broken_json(payload: Column) -> Column:
     """The payload unless it is exactly one well-formed JSON object."""
     one = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
     whole = (one.isNotNull() & F.try_variant_get(one, "$[1]", "variant").isNull()
@@ -56,7 +56,7 @@ def _broken_json(payload: Column) -> Column:
     return F.when(~F.coalesce(whole, F.lit(False)), payload)
 
 
-def _records(text: Column, schema: str) -> Column:
+def json_records(text: Column, schema: str) -> Column:
     """The records of a JSON list given as text; an odd field costs only that field."""
     return F.transform(F.from_json(text, "array<string>"), lambda r: F.from_json(r, schema))
 
@@ -64,16 +64,16 @@ def _records(text: Column, schema: str) -> Column:
 def parse_openalex(payload: Column) -> Column:
     page = F.from_json(payload, "meta string, results string")
     return F.struct(F.from_json(page["meta"], "next_cursor string").alias("meta"),
-                    _records(page["results"], OPENALEX_RECORD).alias("results"),
-                    _broken_json(payload).alias(CORRUPT))
+                    json_records(page["results"], OPENALEX_RECORD).alias("results"),
+                    broken_json(payload).alias(CORRUPT))
 
 
 def parse_crossref(payload: Column) -> Column:
     page = F.from_json(F.from_json(payload, "message string")["message"],
                        "`next-cursor` string, items string")
     message = F.struct(page["next-cursor"].alias("next-cursor"),
-                       _records(page["items"], CROSSREF_RECORD).alias("items"))
-    return F.struct(message.alias("message"), _broken_json(payload).alias(CORRUPT))
+                       json_records(page["items"], CROSSREF_RECORD).alias("items"))
+    return F.struct(message.alias("message"), broken_json(payload).alias(CORRUPT))
 
 
 def parse_arxiv(payload: Column) -> Column:

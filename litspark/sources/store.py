@@ -78,19 +78,22 @@ def write_and_read(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
 
 
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
-           partition_by: tuple[str, ...] = ()) -> DataFrame:
+           partition_by: tuple[str, ...] = (), replaced: DataFrame | None = None) -> DataFrame:
     """Merge ``updates`` into the table at ``root`` keyed on ``keys`` and return the result.
 
     Rows whose key appears in ``updates`` are replaced by the update, new keys are added and
-    nothing is deleted. Merging the same updates twice gives the same table. Both sides
-    shuffle on the key once (sort-merge anti join); AQE splits a skewed key.
+    nothing else is deleted. With ``replaced``, its keys decide which stored rows go, so a
+    group that has shrunk or vanished since the last run leaves no old rows behind. Merging
+    the same updates twice gives the same table. Both sides shuffle on the key once
+    (sort-merge anti join); AQE splits a skewed key.
     """
+    gone = updates if replaced is None else replaced
     current = read_latest(spark, root, updates.schema)
     if current is None:
         merged = updates
     else:
         kept = current.select(*updates.columns).join(
-            updates.select(*keys).distinct(), on=keys, how="left_anti")
+            gone.select(*keys).distinct(), on=keys, how="left_anti")
         merged = kept.unionByName(updates)
     return write_and_read(merged, root, partition_by)
 

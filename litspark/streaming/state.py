@@ -18,7 +18,6 @@ from litspark.operators.normalize import parse_pages
 from litspark.operators.requests import valid_requests
 from litspark.plans.common import registry, validated
 from litspark.session import output_root
-from litspark.sources.store import write_version
 from litspark.streaming.common import (
     append_changes, latest_per_key, read_stream, run_available, table_glob,
 )
@@ -55,37 +54,32 @@ def stream_resume_state(spark: SparkSession, data_dir: str, source: str | None =
                         ) -> DataFrame:
     """Each valid request's resume position, kept current as pages arrive.
 
-    The streaming state per request is the list of its fetches' facts (no payloads), which the
-    request's row budget bounds. Every micro-batch recomputes the resume row of just the
-    requests it touched, from their state alone, and appends it to the kept table's change
-    log. Valid requests start as 'not_started'.
+    The streaming state per request is the set of its fetches' facts (no payloads). Every
+    micro-batch appends the facts of just the requests it touched to the change log. Positions
+    follow from the newest facts and the requests as they are now, so a request that was added
+    or corrected after its pages arrived has its row too.
     """
     reg = registry(spark, data_dir)
     root = root or output_root(spark, "stream_resume_state", data_dir, source or "")
-    valid = valid_requests(validated(spark, data_dir, reg))
-    if latest_per_key(spark, f"{root}/resume", ["request_id"]) is None:
-        start = P.resume_harvest(valid, _empty_latest(spark), reg)
-        write_version(start.withColumn("_batch", F.lit(-1).cast("bigint")),
-                      f"{root}/resume/b-00000000001")
-
     pages = read_stream(spark, source or table_glob(data_dir, "harvest_pages"),
                         "harvest_pages", max_files_per_trigger)
     facts = parse_pages(pages, {"abs_marker": reg.abs_marker("arxiv")}, with_works=False)
-    per_request = facts.groupBy("request_id").agg(F.collect_list(F.struct(
+    per_request = facts.groupBy("request_id").agg(F.collect_set(F.struct(
         "fetch_id", "page_no", "good", "fetched_at", "provider", "cursor", "next_cursor",
         "page_size", "n_records", "status")).alias("fetches"))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        fetches = batch.select("request_id", F.inline("fetches")).dropDuplicates(["fetch_id"])
-        latest = P.latest_pages(fetches)
-        touched = batch.select("request_id")
-        rows = P.resume_harvest(valid.join(touched, "request_id", "left_semi"), latest, reg)
-        append_changes(rows, f"{root}/resume", batch_id)
-
     writer = (per_request.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(update))
+              .option("checkpointLocation", f"{root}/_checkpoint")
+              .foreachBatch(lambda df, batch_id: append_changes(df, f"{root}/fetches", batch_id)))
     run_available(writer)
-    return latest_per_key(spark, f"{root}/resume", ["request_id"]).select(*RESUME_COLUMNS)
+    kept = latest_per_key(spark, f"{root}/fetches", ["request_id"])
+    if kept is None:
+        latest = _empty_latest(spark)
+    else:
+        latest = P.latest_pages(kept.select("request_id", F.inline("fetches"))
+                                .dropDuplicates(["fetch_id"]))
+    valid = valid_requests(validated(spark, data_dir, reg))
+    return P.resume_harvest(valid, latest, reg).select(*RESUME_COLUMNS)
 
 
 def _empty_latest(spark: SparkSession) -> DataFrame:

@@ -2,6 +2,7 @@
 across a stop and restart from the checkpoint."""
 import random
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -95,3 +96,27 @@ def test_stream_retry_outcomes_equals_batch(spark, sf001, tmp_path):
     assert as_set(got, ["fetch_id"]) == as_set(PRT.retry_outcomes(spark, sf001), ["fetch_id"])
     again = SS.stream_retry_outcomes(spark, sf001, source=str(landing), root=root)
     assert again.count() == got.count()
+
+
+def test_late_pages_and_late_requests_are_taken_up(spark, sf001, tmp_path, pages_table):
+    """A first page that arrives late moves ranks; a request that arrives late has a position."""
+    data = tmp_path / "data"
+    data.mkdir()
+    requests = pq.read_table(f"{sf001}/search_requests.parquet")
+    pq.write_table(pq.read_table(f"{sf001}/provider_registry.parquet"), data / "provider_registry.parquet")
+    pq.write_table(requests.slice(0, 60), data / "search_requests.parquet")
+    late = pc.equal(pages_table["page_no"], 0)
+    pq.write_table(pages_table.filter(pc.invert(late)), data / "harvest_pages.parquet")
+    PP.ingest_saved_pages(spark, str(data))
+    root = str(tmp_path / "positions")
+    SS.stream_resume_state(spark, str(data), root=root)
+
+    pq.write_table(requests, data / "search_requests.parquet")
+    pq.write_table(pages_table, data / "harvest_pages.parquet")
+    spark.catalog.clearCache()
+    works = PP.ingest_saved_pages(spark, str(data))
+    keys = works.select("request_id", "rank").collect()
+    assert len(set(keys)) == len(keys)
+    assert sorted(keys) == sorted(PP.cap_per_request(spark, str(data)).select("request_id", "rank").collect())
+    got = SS.stream_resume_state(spark, str(data), root=root)
+    assert {r.request_id for r in got.collect()} == {r.request_id for r in PP.resume_harvest(spark, str(data)).collect()}
