@@ -15,9 +15,8 @@ Plan, chosen for large corpora:
    per (document, token) with a map-side-combined aggregate: only matching postings move.
 2. Requests sharing a query text (and provider) are scored once: queries are reduced to
    distinct ``(provider, sorted distinct tokens)`` keys before anything touches the corpus.
-3. The distinct query terms are broadcast only when a bounded count shows they are small;
-   otherwise the postings join on ``(source, token)`` shuffles. Postings of tokens that no
-   query asks for are dropped right after the scan.
+3. Postings of tokens that no query asks for are dropped right after the scan; Spark chooses
+   how to join the rest with the query terms.
 4. Document frequencies are aggregated only for query tokens (partial aggregation first).
 5. The per-query cap filters ``row_number()`` with a literal bound of 1,000 as well as the
    query's own count, which lets Spark insert a partial top-k (``WindowGroupLimit``) before
