@@ -176,16 +176,13 @@ def search_one(index: Index, keys: list[str], query: str, provider: str,
     return score_queries(idx, keys, q, hint).drop("qkey")
 
 
-def top_terms(corpus: DataFrame, keys: list[str], per_source: int = 100) -> DataFrame:
+def top_terms(dfs: DataFrame, per_source: int = 100) -> DataFrame:
     """Per source, the ``per_source`` tokens held by most documents (ties by token).
 
-    Output: source, rank, token, df, tf_total. Both aggregates combine map-side; the literal
-    rank bound lets the top-k run partially before the exchange.
+    ``dfs`` has source, token, df and tf_total. Output: source, rank, token, df, tf_total. The
+    literal rank bound lets the top-k run partially before the exchange.
     """
-    p = postings(documents(corpus, keys), keys)
-    agg = p.groupBy("source", "token").agg(F.count("*").alias("df"),
-                                           F.sum("tf").cast("bigint").alias("tf_total"))
     w = Window.partitionBy("source").orderBy(F.desc("df"), F.asc("token"))
-    return (agg.withColumn("rank", F.row_number().over(w))
+    return (dfs.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= F.lit(per_source))
             .select("source", F.col("rank").cast("int").alias("rank"), "token", "df", "tf_total"))
