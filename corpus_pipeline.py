@@ -41,12 +41,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Texts without such a passage stay as they are.
     """
-    cut = drop_repeated_passages(docs).where("n_removed = 0 or kept_text <> ''")
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    changed = {"text": text}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return cut.withColumns(changed).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    # Packed, so that columns named like the operator's own come back unchanged.
+    packed = docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    cut = drop_repeated_passages(packed).where("n_removed = 0 or kept_text <> ''")
+    changed = F.col("n_removed") > 0
+    columns = {c: F.col("others")[c] for c in others} | {"doc_id": F.col("doc_id"), "text": F.when(changed, F.col("kept_text")).otherwise(F.col("text"))}
+    if "n_chars" in others:
+        columns["n_chars"] = F.when(changed, F.length("kept_text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
