@@ -21,11 +21,11 @@ def components(links: DataFrame) -> DataFrame:
         near = ends.join(labels, ends.b == labels.node).select(F.col("a").alias("node"), "component")
         # A label's own label may be smaller still.
         parents = labels.select(F.col("node").alias("parent"), F.col("component").alias("grandparent"))
-        jumped = labels.join(parents, labels.component == parents.parent).select("node", F.col("grandparent").alias("component"))
+        jumped = labels.join(parents, labels.component == parents.parent).select("node", F.col("grandparent").alias("component"), F.col("component").alias("old"))
         # The old label's node learns about the smaller one too, which joins whole trees at once.
         hooked = near.join(labels.withColumnRenamed("component", "old"), "node").select(F.col("old").alias("node"), "component")
-        after = stored(near.union(jumped).union(hooked).groupBy("node").agg(F.min("component").alias("component")))
-        changed = after.join(labels.withColumnRenamed("component", "old"), "node").where("component <> old")
-        labels = after
-        if changed.isEmpty():
+        told = near.union(hooked).withColumn("old", F.lit(None).cast(labels.schema["component"].dataType))
+        after = stored(jumped.union(told).groupBy("node").agg(F.min("component").alias("component"), F.max("old").alias("old")))
+        labels = after.select("node", "component")
+        if after.where("component <> old").isEmpty():
             return labels

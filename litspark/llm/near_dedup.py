@@ -218,7 +218,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     across = (blocks.repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
               .mapInArrow(lambda batches: _across(batches, least, percent), f"a {kind}, b {kind}"))
     pairs = stored(across.distinct().join(pairs, ["a", "b"], "left_anti"))
-    labels = components(links.union(_confirmed(pairs, texts, shingle, percent)))
+    # What is linked so far is one link from each node to its component.
+    labels = components(labels.toDF("a", "b").union(_confirmed(pairs, texts, shingle, percent)))
 
     joined = (signed.select("doc_id", "n_shingles", "set_key").join(firsts, "set_key", "left").join(labels, "node", "left"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
