@@ -42,6 +42,21 @@ def test_scores_follow_labels_that_were_not_learned(labelled, score, label):
     assert sum((scores[i] >= 0.5) == truth[i] for i in held_out) >= 0.97 * len(held_out)
 
 
+def test_rare_forms_of_a_toxic_stem_are_found(spark):
+    r = random.Random(3)
+    endings = [a + b for a in "aeiou" for b in "lmnrst"]
+    rows = []
+    for i in range(400):
+        words = sentence(r, 60).split()
+        if i % 10 == 0:  # every text has other forms of the invented insult
+            for k in range(3):
+                words[20 * k] = "dolt" + endings[(i // 10 * 3 + k) % 30] + r.choice("bdfgk")
+        rows.append((i, " ".join(words), int(i % 10 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = score_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 300").select("doc_id", "toxic")).where("doc_id >= 300").collect()
+    assert {x.doc_id for x in found if x.score >= 0.5} == set(range(300, 400, 10))
+
+
 def test_rules_and_forest_keep_ordinary_texts(labelled):
     rows = {r.doc_id: r for r in judge_rules(labelled.select("doc_id", "text"), labelled.select("doc_id", "quality")).collect()}
     truth = {r.doc_id: r.quality for r in labelled.where("quality is not null").collect()}
