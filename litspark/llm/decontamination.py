@@ -2,8 +2,9 @@
 
 Texts become templates: words with a digit, units and capitalised words are replaced by typed
 placeholders. Windows of template words are hashed and joined with those of the benchmark. An
-item counts as found where enough of its windows line up in a document and every slot value of
-the item stands for one value there.
+item counts as found where enough of its windows line up in a document, unless the document asks
+something else: a name or unit of the item stands for two other ones there, and most slots differ.
+Numbers may change each on its own, as equal ones can have different roles.
 """
 
 from __future__ import annotations
@@ -74,6 +75,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, li
     slots = (sides.select("doc_id", "item_id", "shift", "n_windows", word(F.col("template"), F.col("place")).alias("kind"),
                           word(F.col("plain"), F.col("place")).alias("asked"), word(F.col("doc_text"), F.col("place") + F.col("shift")).alias("given"))
              .withColumn("asked", F.when(F.col("kind").startswith("<"), F.col("asked"))))
-    consistent = (slots.groupBy("doc_id", "item_id", "shift", "n_windows")
-                  .agg(F.countDistinct("asked").alias("values"), F.countDistinct("asked", "given").alias("pairs")).where("values = pairs"))
+    renamed = F.when((F.col("kind") != "<number>") & (F.col("asked") != F.col("given")), F.col("asked"))
+    consistent = (slots.withColumn("renamed", renamed).groupBy("doc_id", "item_id", "shift", "n_windows")
+                  .agg(F.countDistinct("renamed").alias("values"), F.countDistinct("renamed", "given").alias("pairs"),
+                       F.count("asked").alias("n_slots"), F.count_if(F.col("asked") == F.col("given")).alias("n_same"))
+                  .where("values = pairs or 2 * n_same >= n_slots"))
     return consistent.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"))

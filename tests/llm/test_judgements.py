@@ -92,3 +92,13 @@ def test_changed_numbers_and_names_are_still_the_same_question(spark):
                          spark.createDataFrame([(9, question.format("Anna", 12)), (10, None)], "item_id long, text string"))
     # The third text gives two people the place of one, so it asks something else.
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 9), (2, 9)}
+
+
+def test_edited_copies_and_numbers_in_two_roles_are_found(spark):
+    story = "The baker sells fresh rolls near the old bridge every single morning. The school buys most of them before noon and The rest goes to Anna"
+    sums = "In a quiet garden Tom picks 5 apples from the old tree and 5 pears from the young one before he walks home"
+    edited = story.replace("The school", "This school")
+    twice = edited.replace("The rest", "What rest")
+    docs = [(1, edited), (2, twice), (3, sums.replace("5 apples", "3 apples").replace("5 pears", "7 pears")), (4, sentence(random.Random(4), 80))]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(8, story), (9, sums)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 8), (2, 8), (3, 9)}
