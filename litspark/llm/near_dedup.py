@@ -27,6 +27,7 @@ from litspark.llm.passages import bitmap, is_set
 from litspark.llm.scratch import stored
 
 HASHES = 128
+#: Hashes of a band at most.
 BAND_ROWS = 4
 #: Hashes compared at once, between two looks at the posterior.
 BATCH = 16
@@ -39,9 +40,14 @@ _XOR = _RANDOM.integers(0, 2**32, HASHES, dtype=np.uint32)
 _TIMES = _RANDOM.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def bands_for(percent: int, miss: float) -> int:
-    """Bands needed to lose a pair of just sufficient similarity with probability ``miss``."""
-    return min(HASHES // BAND_ROWS, math.ceil(math.log(miss) / math.log(1 - (percent / 100) ** BAND_ROWS)))
+def bands_for(percent: int, miss: float) -> tuple[int, int]:
+    """Bands, and hashes of each, that lose a pair of just sufficient similarity with probability ``miss`` at most."""
+    for rows in range(BAND_ROWS, 0, -1):
+        lost = 1 - (percent / 100) ** rows
+        bands = math.ceil(math.log(miss) / math.log(lost)) if 0 < lost < 1 else 1
+        if lost < 1 and bands * rows <= HASHES:
+            return bands, rows
+    raise ValueError(f"{HASHES} hashes are too few to find pairs of {percent} % similarity")
 
 
 def least_matches(percent: int, miss: float) -> list[int]:
@@ -81,7 +87,7 @@ def _shingles(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])])
 
 
-def signatures(docs: DataFrame, shingle: int, bands: int) -> DataFrame:
+def signatures(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
     """For each row: doc_id, n_shingles, set_key (two hashes of the set), signature, bands."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +107,7 @@ def signatures(docs: DataFrame, shingle: int, bands: int) -> DataFrame:
                 found = np.zeros((part.num_rows, bands), np.uint64)
                 for band in range(bands):
                     key = np.full(part.num_rows, band, np.uint64)
-                    for i in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
+                    for i in range(band * rows, (band + 1) * rows):
                         key = mix(key * np.uint64(31) + least[:, i])
                     found[:, band] = key
                 yield pa.record_batch({
@@ -181,9 +187,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     without one is kept and has no component. ``miss`` is the probability of losing a link of
     just sufficient similarity, once in the bands and once in the sequential test.
     """
-    bands, least = bands_for(percent, miss), least_matches(percent, miss)
+    (bands, rows), least = bands_for(percent, miss), least_matches(percent, miss)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed = stored(signatures(docs, shingle, bands))
+    signed = stored(signatures(docs, shingle, bands, rows))
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     firsts = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("node")))
     nodes = stored(usable.join(firsts, (firsts.set_key == usable.set_key) & (F.col("node") == F.col("doc_id")), "left_semi")

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from litspark.llm.byte_dedup import drop_repeated_strings
-from litspark.llm.near_dedup import near_duplicates
+from litspark.llm.near_dedup import bands_for, near_duplicates
 from litspark.llm.substring_dedup import drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, n_words string"
@@ -87,3 +87,14 @@ def test_rows_without_an_id_and_repeated_rows_stay(spark):
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_passages(docs).count() == drop_repeated_strings(docs).count() == near_duplicates(docs).count() == 0
+
+
+@pytest.mark.parametrize("percent", [20, 50, 76, 80, 85])
+def test_bands_keep_the_promised_miss_probability(percent):
+    bands, rows = bands_for(percent, 1e-6)
+    assert (1 - (percent / 100) ** rows) ** bands <= 1e-6
+
+
+def test_too_low_a_similarity_is_refused():
+    with pytest.raises(ValueError):
+        bands_for(5, 1e-6)
