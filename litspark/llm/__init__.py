@@ -1,5 +1,5 @@
 """Operators for preparing language-model training text at corpus scale.
 
-Every operator takes and returns Spark DataFrames; the ``corpus_*`` functions in
-:mod:`litspark.llm.queries` apply them to the tables of a data folder.
+Every operator takes and returns Spark DataFrames; :mod:`litspark.llm.queries` applies them to
+the tables of a data folder.
 """

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import (byte_dedup, decontamination, line_quality, near_dedup, pieces, rule_anomalies, substring_dedup, token_counts,
-                            toxic_neighbours, url_rules)
+from litspark.llm import (byte_dedup, decontamination, line_dedup, line_quality, merkle, near_dedup, pieces, resampling,
+                          rule_anomalies, substring_dedup, token_counts, toxic_neighbours, url_rules)
 from litspark.sources.tables import read_table
 
 
@@ -79,3 +81,23 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document's bytes without strings that occur more than once."""
     cut = byte_dedup.drop_repeated_strings(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for each document, checked against copies of which a third lost their capital letters."""
+    docs = read_table(spark, data_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return merkle.verified_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], part="lang", key="doc_id",
+                                received={"text": F.when(altered, lowered).otherwise(F.col("text"))})
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that ten or more documents hold."""
+    cut = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"), least=10)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like those of the benchmark."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
