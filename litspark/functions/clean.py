@@ -19,9 +19,10 @@ _DOI_PREFIX_RE = "(?i)^(" + "|".join(p.replace(".", r"\.") for p in DOI_PREFIXES
 # ISO 8601 calendar date, optionally followed by a time of day and a zone:
 # YYYY, YYYY-MM or YYYY-MM-DD; then 'T' or one space, HH:MM[:SS[.f{1,6}]], then 'Z' or +HH:MM.
 _DATE_RE = (
-    r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?$"
+    r"^(?!0000)[0-9]{4}(-[0-9]{2}(-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?)?)?$"
 )
+_OFFSET_RE = r"[+-][0-9]{2}:[0-9]{2}$"
 # The full form every accepted shape is padded to before parsing; the parser is strict, so
 # impossible dates and times (30 February, 24:00) give NULL.
 _FULL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -52,18 +53,20 @@ def parse_date(c: Column | str) -> Column:
     """UTC instant from an ISO date or date-time text; NULL for other shapes or impossible values.
 
     A missing month or day is 1 and a missing time is midnight. No zone means UTC; an offset
-    gives the instant it denotes. The result does not depend on the session time zone.
+    of up to 23:59 gives the instant it denotes. The result does not depend on the session time zone.
     """
     t = trim_whitespace(_col(c))
-    full = t
+    full = F.regexp_replace(t, _OFFSET_RE, "Z")
     full = F.regexp_replace(full, r"^([0-9]{4})$", "$1-01")
     full = F.regexp_replace(full, r"^([0-9]{4}-[0-9]{2})$", "$1-01")
     full = F.regexp_replace(full, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$", "$1T00:00")
-    full = F.regexp_replace(full, r"^([0-9-]{10})[T ]([0-9]{2}:[0-9]{2})(?=$|Z|[+-])", "$1T$2:00")
+    full = F.regexp_replace(full, r"^([0-9-]{10})[T ]([0-9]{2}:[0-9]{2})(?=$|Z)", "$1T$2:00")
     full = F.regexp_replace(full, r"^([0-9-]{10}) ", "$1T")
     full = F.regexp_replace(full, r"(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)$", "$1Z")
-    ok = t.rlike(_DATE_RE) & ~t.startswith("0000")
-    return F.when(ok, F.try_to_timestamp(full, F.lit(_FULL_FORMAT)))
+    # Java's zone offsets end at 18:00, so the time is read as UTC and then moved.
+    offset = F.regexp_extract(t, _OFFSET_RE, 0).try_cast("interval hour to minute")
+    moved = F.try_to_timestamp(full, F.lit(_FULL_FORMAT)) - F.coalesce(offset, F.expr("INTERVAL '0:00' HOUR TO MINUTE"))
+    return F.when(t.rlike(_DATE_RE), moved)
 
 
 def written_year(c: Column | str) -> Column:

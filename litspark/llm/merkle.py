@@ -27,7 +27,7 @@ CLIMB = """
 WITH RECURSIVE climb (leaf_key, node, copy, folded, siblings, subroot, level) AS (
     SELECT leaf_key, parent, copy, folded, siblings, CAST(NULL AS STRING), 0 FROM {leaves}
     UNION ALL
-    SELECT c.leaf_key, n.parent, pmod(c.leaf_key, n.parent_copies),
+    SELECT c.leaf_key, n.parent, pmod(xxhash64(c.leaf_key), n.parent_copies),
            unhex(sha2(concat(n.before, lower(hex(c.folded)), n.after), 256)),
            unhex(concat(n.before, n.after)), n.subroot, c.level + 1
     FROM climb c JOIN {nodes} n ON c.node = n.node AND c.copy = n.copy

@@ -76,6 +76,13 @@ def postings(docs: DataFrame, keys: list[str]) -> DataFrame:
     return term_frequencies(occurrences(docs, keys), keys)
 
 
+def term_score(n_docs: Column, df: Column, tf: Column, dl: Column, avgdl: Column) -> Column:
+    """What one token adds to a document's score, as a long."""
+    idf = F.ln(F.lit(1.0) + (n_docs - df + F.lit(0.5)) / (df + F.lit(0.5)))
+    s = idf * tf * F.lit(K1 + 1) / (tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / avgdl))
+    return F.floor(F.lit(float(SCORE_SCALE)) * s + F.lit(0.5)).cast("bigint")
+
+
 def query_key(provider: Column, query: Column) -> Column:
     """Identity of a query for scoring: its provider and sorted distinct tokens.
 
@@ -129,13 +136,9 @@ def score_queries(index: Index, keys: list[str], queries: DataFrame,
     dfs = dfs.join(wanted, ["source", "token"], "left_semi")
     stats = F.broadcast(index.stats)                  # one row per provider
 
-    n, df_, tf = F.col("n_docs"), F.col("df"), F.col("tf")
-    idf = F.ln(F.lit(1.0) + (n - df_ + F.lit(0.5)) / (df_ + F.lit(0.5)))
-    s = idf * tf * F.lit(K1 + 1) / (tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl")
-                                                       / F.col("avgdl")))
-    term_score = F.floor(F.lit(float(SCORE_SCALE)) * s + F.lit(0.5)).cast("bigint")
+    score = term_score(*map(F.col, ("n_docs", "df", "tf", "dl", "avgdl")))
     scored = (matched.join(dfs, ["source", "token"]).join(stats, "source")
-              .select(*keys, "source", "token", term_score.alias("ts")))
+              .select(*keys, "source", "token", score.alias("ts")))
 
     per_query = (scored.join(qterms, ["source", "token"])
                  .groupBy("qid", *keys).agg(F.sum("ts").alias("score")))
@@ -146,21 +149,6 @@ def score_queries(index: Index, keys: list[str], queries: DataFrame,
     return ranked.select("qkey", F.col("rank").cast("int").alias("rank"), "score", *keys)
 
 
-def search_batch(index: Index, keys: list[str], requests: DataFrame) -> DataFrame:
-    """Ranked hits for every request: request_id, rank, score, keys.
-
-    ``requests`` holds request_id, query, provider and count (already validated). Requests
-    whose query has no tokens, or matches nothing, give no rows.
-    """
-    q = (requests.select("request_id", "count",
-                         query_key(F.col("provider"), F.col("query")).alias("qkey"))
-         .where(F.size("qkey.terms") > 0))
-    hits = score_queries(index, keys, q.select("qkey", F.col("count").alias("limit")))
-    return (q.join(hits, "qkey")
-            .where(F.col("rank") <= F.col("count"))
-            .select("request_id", "rank", "score", *keys))
-
-
 def search_one(index: Index, keys: list[str], query: str, provider: str,
                count: int) -> DataFrame:
     """Ranked hits of one query over one provider's corpus: rank, score, keys."""

@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from litspark.operators import blocks as B
 from litspark.operators import search as S
 from litspark.operators.requests import (
     MAX_COUNT, Registry, list_providers, resolve_provider, valid_requests,
@@ -53,6 +54,11 @@ def _args(spark, data_dir, query, provider, count):
     return reg, query, p, int(count)
 
 
+def _index_signature(spark: SparkSession, data_dir: str) -> str:
+    return input_signature(spark, [table_path(data_dir, "work_records"),
+                                   table_path(data_dir, "provider_registry")])
+
+
 def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame]:
     """The stored search index of the cleaned works, and the stored works themselves.
 
@@ -62,9 +68,7 @@ def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame
     sorted within files, so every file holds a token range and a query's token filter skips most files and row groups; document
     frequencies and corpus statistics per source.
     """
-    signature = input_signature(spark, [table_path(data_dir, "work_records"),
-                                        table_path(data_dir, "provider_registry")])
-    root = output_root(spark, "search_index", data_dir, signature)
+    root = output_root(spark, "search_index", data_dir, _index_signature(spark, data_dir))
     works = read_or_build(spark, f"{root}/works", lambda: cleaned_works(spark, data_dir),
                           ("source",))
     docs = S.documents(works, ["record_id"])
@@ -80,6 +84,16 @@ def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame
         "record_id", *WORK_COLUMNS)
 
 
+def block_index(spark: SparkSession, data_dir: str) -> B.BlockIndex:
+    """The stored blocks of the cleaned works with their score bounds, for searches with many queries."""
+    index, _ = search_index(spark, data_dir)
+    root = output_root(spark, "search_blocks", data_dir, _index_signature(spark, data_dir))
+    keys = ["record_id"]
+    members = read_or_build(spark, f"{root}/members", lambda: B.place_in_blocks(index.postings.select("source", "dl", *keys).distinct(), keys))
+    postings = read_or_build(spark, f"{root}/postings", lambda: B.block_postings(index.postings, index.dfs, index.stats, members, keys))
+    return B.BlockIndex(postings, members)
+
+
 def search_works(spark: SparkSession, data_dir: str, query: str | None = None,
                  provider: str | None = None, count: int = DEFAULT_COUNT) -> DataFrame:
     """The ``count`` best works of one provider for a free-text query (BM25).
@@ -109,8 +123,7 @@ def newest_hits(spark: SparkSession, data_dir: str, query: str | None = None,
 def batch_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = registry(spark, data_dir)
     valid = valid_requests(validated(spark, data_dir, reg))
-    index, _ = search_index(spark, data_dir)
-    return S.search_batch(index, ["record_id"], valid)
+    return B.search_batch(block_index(spark, data_dir), ["record_id"], valid)
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,13 +47,21 @@ ARXIV_FEED = (
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                "ignoreNamespace": "true"}
 
+# Comments and processing instructions, which may stand before and after the root element.
+_MISC = r"(?:(?:<!--[\s\S]*?-->|<\?[\s\S]*?\?>)\s*)*"
+
 
 def broken_json(payload: Column) -> Column:
-    """The payload unless it is exactly one well-formed JSON object."""
-    one = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    whole = (one.isNotNull() & F.try_variant_get(one, "$[1]", "variant").isNull()
-             & payload.rlike(r"^\s*\{"))
-    return F.when(~F.coalesce(whole, F.lit(False)), payload)
+    """The payload unless it is exactly one well-formed JSON object. A repeated key is well-formed."""
+    listed = F.concat(F.lit("["), payload, F.lit("]"))
+    one = F.try_parse_json(listed)
+    # The variant parser refuses repeated keys. The reader behind json_array_length takes them, but
+    # also control characters inside strings: with escapes and proper strings cut out, such a
+    # string leaves its quotes behind.
+    rest = F.regexp_replace(F.regexp_replace(payload, r"\\.", ""), r'"[^"\x00-\x1F]*+"', "")
+    repeats = (F.json_array_length(listed) == 1) & ~rest.contains('"')
+    whole = F.when(one.isNotNull(), F.try_variant_get(one, "$[1]", "variant").isNull()).otherwise(repeats)
+    return F.when(~F.coalesce(whole & payload.rlike(r"^\s*\{"), F.lit(False)), payload)
 
 
 def json_records(text: Column, schema: str) -> Column:
@@ -78,6 +86,9 @@ def parse_crossref(payload: Column) -> Column:
 
 def parse_arxiv(payload: Column) -> Column:
     feed = F.from_xml(payload, ARXIV_FEED, XML_OPTIONS)
-    # The reader stops at the end of the root element; more text makes the page malformed.
-    ended = payload.rlike(r"(</([\w.-]+:)?feed\s*>|<([\w.-]+:)?feed[^>]*/>)\s*(<!--[\s\S]*?-->\s*)*$")
-    return feed.withField(CORRUPT, F.when(ended, feed[CORRUPT]).otherwise(payload))
+    # The reader takes any root element and stops at its end. Only comments and processing
+    # instructions may follow, so the last tag must be the one that closes the root.
+    root = F.regexp_extract(payload, rf"^\s*{_MISC}(?:<!DOCTYPE[^>]*>\s*{_MISC})?<([^\s<>/?!]+)", 1)
+    last = F.regexp_extract(payload, rf"<(?:/([^\s<>]+)\s*|[^<>]*/)>\s*{_MISC}$", 0)
+    closed = (root != "") & (F.regexp_extract(last, r"^</?([^\s<>/]+)", 1) == root)
+    return feed.withField(CORRUPT, F.when(closed, feed[CORRUPT]).otherwise(payload))

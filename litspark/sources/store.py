@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from litspark.session import work_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -77,6 +79,15 @@ def write_and_read(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
             .select(*df.columns))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a folder of its own under the working folder and read back.
+
+    For intermediate results: they are computed once, and Spark knows their size when it plans
+    what reads them.
+    """
+    return write_and_read(df, f"{work_dir(df.sparkSession)}/litspark/steps/{uuid.uuid4().hex}")
+
+
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
            partition_by: tuple[str, ...] = (), replaced: DataFrame | None = None) -> DataFrame:
     """Merge ``updates`` into the table at ``root`` keyed on ``keys`` and return the result.

@@ -46,6 +46,13 @@ def test_parse_date(spark):
         dt.datetime(2021, 3, 4, 3, 36, 7, 123456)]
 
 
+def test_parse_date_takes_offsets_up_to_a_day(spark):
+    got = one_column(spark, ["2020-01-01T10:00+19:00", "2020-01-01T10:00-23:59", "2020-01-01T10:00+24:00",
+                             "2020-01-01T10:00:01-00:30", "2020-01-01T10:00+10:60"], parse_date)
+    assert got == [dt.datetime(2019, 12, 31, 15), dt.datetime(2020, 1, 2, 9, 59), None,
+                   dt.datetime(2020, 1, 1, 10, 30, 1), None]
+
+
 def test_parse_date_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
