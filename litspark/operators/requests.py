@@ -164,7 +164,7 @@ def validate_requests(requests: DataFrame, registry: Registry) -> DataFrame:
     errors = [
         F.when(F.col("query").isNull(), F.lit("query must not be NULL")),
         F.when(provider.isNull(), F.format_string(
-            "unknown provider '%s'; available providers: " + names.replace("%", "%%"), typed)),
+            "no provider is registered as '%s', only " + names.replace("%", "%%"), typed)),
         F.when(~count.between(1, MAX_COUNT), F.format_string(
             f"count must be between 1 and {MAX_COUNT}, got %d", count)),
         F.when(~page_size.between(0, MAX_PAGE_SIZE), F.format_string(

@@ -36,6 +36,8 @@ from litspark.functions import tokens
 K1 = 1.2
 B = 0.75
 SCORE_SCALE = 1_000_000
+# Folders that the postings of a provider are stored in, by a hash of the token.
+TOKEN_PARTS = 16
 # The cap of a search; also the literal bound that enables the partial top-k.
 MAX_HITS = 1000
 
@@ -83,6 +85,11 @@ def term_score(n_docs: Column, df: Column, tf: Column, dl: Column, avgdl: Column
     return F.floor(F.lit(float(SCORE_SCALE)) * s + F.lit(0.5)).cast("bigint")
 
 
+def token_part(token: Column | str) -> Column:
+    """The part of a stored index that holds a token's postings."""
+    return F.pmod(F.xxhash64(token), F.lit(TOKEN_PARTS)).cast("int")
+
+
 def query_key(provider: Column, query: Column) -> Column:
     """Identity of a query for scoring: its provider and sorted distinct tokens.
 
@@ -116,8 +123,8 @@ def score_queries(index: Index, keys: list[str], queries: DataFrame,
 
     ``queries`` has ``qkey`` (see :func:`query_key`) and ``limit`` (largest count asked for
     that key). Returns qkey, rank (1..limit), score and the key columns. ``tokens_hint`` (the
-    tokens of a single query) becomes a filter the Parquet scan of a stored index
-    can use to skip row groups.
+    tokens of a single query) selects the folders of a stored index that are read, and becomes a
+    filter that skips row groups there.
     """
     # The heavy aggregate below is keyed on a compact 128-bit id of the query, not on the
     # query's token array.
@@ -130,6 +137,9 @@ def score_queries(index: Index, keys: list[str], queries: DataFrame,
     wanted = qterms.select("source", "token").distinct()
     post, dfs = index.postings, index.dfs
     if tokens_hint is not None:
+        if "part" in post.columns:  # only a stored index is cut into parts
+            parts = F.transform(F.array(*map(F.lit, tokens_hint)), token_part) if tokens_hint else F.array().cast("array<int>")
+            post = post.where(F.array_contains(parts, F.col("part")))
         post = post.where(F.col("token").isin(tokens_hint))
         dfs = dfs.where(F.col("token").isin(tokens_hint))
     matched = post.join(wanted, ["source", "token"], "left_semi")

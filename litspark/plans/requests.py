@@ -63,8 +63,8 @@ validated AS (
          CAST(page_size AS INTEGER) AS page_size,
          nullif(concat_ws('; ',
            CASE WHEN query IS NULL THEN 'query must not be NULL' END,
-           CASE WHEN provider IS NULL THEN 'unknown provider ''' || typed
-                || '''; available providers: ' || (SELECT names FROM reg_names) END,
+           CASE WHEN provider IS NULL THEN 'no provider is registered as ''' || typed
+                || ''', only ' || (SELECT names FROM reg_names) END,
            CASE WHEN count NOT BETWEEN 1 AND 1000
                 THEN 'count must be between 1 and 1000, got ' || count END,
            CASE WHEN page_size NOT BETWEEN 0 AND 200

@@ -64,22 +64,24 @@ def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame
 
     Built once per version of the input tables (their size and modification time name the
     folder) and reused by every search after that: the works table partitioned by source;
-    postings range-partitioned on (source, token, record_id), which splits frequent tokens, and
-    sorted within files, so every file holds a token range and a query's token filter skips most files and row groups; document
-    frequencies and corpus statistics per source.
+    postings in one folder for each source and part of the tokens, so that a search reads only the
+    parts of its tokens, and sorted within files, so that it skips most row groups there;
+    document frequencies and corpus statistics per source. Files are cut by (token, record_id),
+    which splits frequent tokens.
     """
-    root = output_root(spark, "search_index", data_dir, _index_signature(spark, data_dir))
+    root = output_root(spark, "search_index", data_dir, _index_signature(spark, data_dir), f"{S.TOKEN_PARTS} parts")
     works = read_or_build(spark, f"{root}/works", lambda: cleaned_works(spark, data_dir),
                           ("source",))
     docs = S.documents(works, ["record_id"])
     post = read_or_build(
         spark, f"{root}/postings",
-        lambda: S.postings(docs, ["record_id"]).repartitionByRange("source", "token", "record_id")
-        .sortWithinPartitions("source", "token"), ("source",))
+        lambda: S.postings(docs, ["record_id"]).withColumn("part", S.token_part("token"))
+        .repartitionByRange("source", "part", "token", "record_id")
+        .sortWithinPartitions("source", "part", "token"), ("source", "part"))
     dfs = read_or_build(spark, f"{root}/dfs", lambda: post.groupBy("source", "token").agg(
         F.count("*").alias("df"), F.sum("tf").cast("bigint").alias("tf_total")))
     stats = read_or_build(spark, f"{root}/stats", lambda: S.corpus_stats(docs))
-    return S.Index(post.select("record_id", "source", "dl", "token", "tf"),
+    return S.Index(post.select("record_id", "source", "part", "dl", "token", "tf"),
                    dfs.select("source", "token", "df", "tf_total"), stats), works.select(
         "record_id", *WORK_COLUMNS)
 
@@ -171,6 +173,15 @@ _WORKS_COLUMNS_DDL = (
     "extra STRING"
 )
 
+# The provider asked for, without case and padding; none means the default provider. Bad
+# arguments raise an error.
+_TYPED = "lower(regexp_replace(coalesce(nullif(provider, ''), '{default}'), r'^{space}+|{space}+$', ''))"
+_SOURCE = (
+    f"CASE WHEN {_TYPED} NOT IN ({{names}}) "
+    "THEN raise_error(concat('no provider is registered as ', provider, ', only {names_text}')) "
+    f"WHEN count BETWEEN 1 AND {MAX_COUNT} AND page_size BETWEEN 0 AND 200 THEN {_TYPED} "
+    f"ELSE raise_error('count must be between 1 and {MAX_COUNT} and page_size between 0 and 200') END")
+
 # The SQL table function's definition, a template filled in by ``register_catalog``.
 SEARCH_FUNCTION_SQL = (Path(__file__).with_name("search_function.sql")).read_text()
 
@@ -190,12 +201,13 @@ def register_catalog(spark: SparkSession, data_dir: str, prefix: str = "") -> Da
     for name, df in views.items():
         df.createOrReplaceTempView(prefix + name)
     list_providers(spark, reg, view=prefix + "list_providers")
-    names = ", ".join(f"'{n}'" for n in reg.names)
+    source = _SOURCE.format(default=reg.default, space=WHITESPACE_CLASS, names=", ".join(f"'{n}'" for n in reg.names),
+                            names_text=", ".join(reg.names))
     spark.sql(SEARCH_FUNCTION_SQL.format(
         name=prefix + SEARCH_FUNCTION, default=reg.default, columns=_WORKS_COLUMNS_DDL,
         select=", ".join(f"w.{c}" for c in WORK_COLUMNS), postings=prefix + "works_postings",
         dfs=prefix + "works_dfs", stats=prefix + "works_stats", works=prefix + "works",
-        space=WHITESPACE_CLASS, names=names, names_text=", ".join(reg.names)))
+        parts=S.TOKEN_PARTS, source=source))
     return spark.sql(
         f"SELECT 'works' AS name, 'view' AS kind, count(*) AS rows FROM {prefix}works "
         f"UNION ALL SELECT 'list_providers', 'view', count(*) FROM {prefix}list_providers "

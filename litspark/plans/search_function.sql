@@ -1,8 +1,8 @@
 -- The ranked search as a SQL table function.
 -- BM25 over the postings, document-frequency and corpus-statistics views that the catalog
--- writes once; capped with row_number() because LIMIT cannot take a parameter. The checked
--- arguments are a one-row relation that raises an error for a bad provider or count; the
--- query's tokens select document frequencies first, and only their postings are read.
+-- writes once; capped with row_number() because LIMIT cannot take a parameter. The
+-- provider and the query's tokens name the folders of postings and works that are read. A bad
+-- argument raises an error while the folders are chosen, so no data is read for it.
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(
     query STRING, provider STRING DEFAULT '{default}', count INT DEFAULT 10,
     page_size INT DEFAULT 0)
@@ -17,22 +17,20 @@ FROM (
                * p.tf * 2.2D / (p.tf + 1.2D * (0.25D + 0.75D * p.dl / s.avgdl))) + 0.5D) AS BIGINT))
                AS score
     FROM (
-      SELECT CASE WHEN lower(regexp_replace(coalesce(nullif(provider, ''), '{default}'), r'^{space}+|{space}+$', '')) IN ({names})
-                  THEN lower(regexp_replace(coalesce(nullif(provider, ''), '{default}'), r'^{space}+|{space}+$', ''))
-                  ELSE raise_error('unknown provider ''' || provider
-                                   || '''; available providers: {names_text}')
-             END AS source,
-             CASE WHEN count BETWEEN 1 AND 1000 AND page_size BETWEEN 0 AND 200 THEN count
-                  ELSE raise_error('count must be between 1 and 1000 and page_size between '
-                                   || '0 and 200')
-             END AS cap,
+      SELECT {source} AS source, count AS cap,
              regexp_extract_all(lower(query), r'[\p{{L}}\p{{N}}]+', 0) AS tokens
     ) a
     JOIN {stats} s ON s.source = a.source
     JOIN {dfs} d ON d.source = a.source AND array_contains(a.tokens, d.token)
-    JOIN {postings} p ON p.source = d.source AND p.token = d.token
+    JOIN (
+      SELECT * FROM {postings}
+      WHERE array_contains(transform(regexp_extract_all(lower(query), r'[\p{{L}}\p{{N}}]+', 0),
+                                     t -> CAST(pmod(xxhash64(t), {parts}) AS INT)), part)
+        AND source = {source}
+    ) p ON p.source = d.source AND p.token = d.token
     GROUP BY p.record_id, a.cap
   ) h
 ) r
-JOIN {works} w ON w.record_id = r.record_id
-WHERE r.hit_rank <= 1000 AND r.hit_rank <= r.cap
+JOIN (SELECT * FROM {works} WHERE source = {source}) w ON w.record_id = r.record_id
+-- greatest() keeps the plan, and with it the check, for a count that no rank can meet.
+WHERE r.hit_rank <= 1000 AND r.hit_rank <= greatest(r.cap, 1)

@@ -88,7 +88,7 @@ class HttpTransport:
             body = exc.read().decode("utf-8", "replace") if exc.fp else ""
             return Response(exc.code, body, exc.headers.get("Retry-After") if exc.headers else None)
         except (urllib.error.URLError, OSError) as exc:
-            raise TransportError(f"request to {url} failed: {exc}") from exc
+            raise TransportError(f"no answer from {url} ({exc})") from exc
 
 
 def requested_wait(header: str | None) -> float:

@@ -68,9 +68,9 @@ def test_validation_fail_fast_and_quarantine(spark, sf001):
 
 
 def test_unknown_provider_error_lists_the_registry(spark, sf001):
-    rows = PQ.validate_requests(spark, sf001).where("error LIKE '%unknown provider%'").collect()
+    rows = PQ.validate_requests(spark, sf001).where("error LIKE '%no provider is registered%'").collect()
     assert rows
-    assert all("available providers: arxiv, crossref, openalex" in r["error"] for r in rows)
+    assert all("only arxiv, crossref, openalex" in r["error"] for r in rows)
 
 
 def test_approx_distinct_titles_within_five_percent(spark, sf001):

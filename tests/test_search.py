@@ -1,11 +1,15 @@
 """Search agrees across its forms (single query, batch, SQL function) and rejects bad
 arguments before reading data."""
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from litspark.operators import blocks as B
 from litspark.operators import search as S
 from litspark.plans import requests as PR
 from litspark.plans import search as PS
+from litspark.sources.store import stored
 
 
 def test_batch_equals_single_searches(spark, sf001):
@@ -29,6 +33,47 @@ def test_batch_equals_single_searches(spark, sf001):
     assert checked == 4
 
 
+WORDS = [f"w{i}" for i in range(40)]
+
+
+@pytest.fixture(scope="module")
+def corpus(spark):
+    """Made-up works of two providers; low words are frequent, and many scores are equal."""
+    r = random.Random(6)
+    rows = [(i, r.choice(["one", "two"]), " ".join(WORDS[min(39, int(r.expovariate(0.15)))] for _ in range(r.choice([2, 5, 60]))))
+            for i in range(3000)]
+    return spark.createDataFrame(rows, "record_id long, source string, title string").withColumn("abstract", F.lit(None).cast("string"))
+
+
+def test_blocks_give_the_hits_of_single_searches(spark, corpus, monkeypatch):
+    monkeypatch.setattr(B, "QUERIES", 3)
+    keys = ["record_id"]
+    index = S.build_index(corpus, keys)
+    members = stored(B.place_in_blocks(S.documents(corpus, keys), keys))
+    blocks = B.BlockIndex(stored(B.block_postings(index.postings, index.dfs, index.stats, members, keys)), members)
+    scored = []
+    score = B._scored
+    monkeypatch.setattr(B, "_scored", lambda *a: scored.append(stored(score(*a))) or scored[-1])
+    asked = [(1, "w0 w1", "one", 10), (2, "W1 w0 w0", "one", 3), (3, "w30", "two", 1000), (4, "w2 w9 nowhere", "two", 25), (5, "nowhere", "one", 10),
+             (6, "?!", "one", 10), (7, "w0", "three", 10), (8, " ".join(WORDS), "two", 1), (9, "w0", "two", 1000)]
+    found = B.search_batch(blocks, keys, spark.createDataFrame(asked, "request_id long, query string, provider string, count int")).collect()
+    for request, query, provider, count in asked:
+        single = S.search_one(index, keys, query, provider, count).collect()
+        assert sorted(tuple(r)[1:] for r in found if r.request_id == request) == sorted((r["rank"], r.score, r.record_id) for r in single)
+    # The searches for a few hits of frequent words leave most works unscored.
+    few = [r for r in asked if r[3] < 1000]
+    matches = sum(S.search_one(index, keys, q, p, 1000).count() for _, q, p, _ in few)
+    assert matches > 3000
+    assert sum(df.count() for df in scored) < matches
+
+
+def test_a_search_reads_only_the_folders_of_its_tokens(spark, sf001):
+    PS.register_catalog(spark, sf001, prefix="f_")
+    plan = spark.sql("SELECT * FROM f_search_works('calvumal', provider => 'arxiv')")._jdf.queryExecution().executedPlan()
+    scans = [s for s in plan.toString().splitlines() if "FileScan" in s and "tf#" in s]
+    assert scans and all("array_contains(transform([calvumal]" in s.split("PartitionFilters:")[1].split("PushedFilters")[0] for s in scans)
+
+
 def test_query_case_and_order_do_not_matter(spark, sf001):
     a = PS.search_works(spark, sf001, "Calvumal SIVERRA", count=5).select("record_id", "score")
     b = PS.search_works(spark, sf001, "siverra calvumal calvumal", count=5).select(
@@ -56,10 +101,11 @@ def test_sql_function_rejects_bad_arguments(spark, sf001, args):
         spark.sql(f"SELECT * FROM u_search_works('calvumal', {args})").collect()
 
 
-def test_dataframe_search_checks_arguments_first(spark):
-    # a folder that does not exist: the check must fail before anything is read
-    with pytest.raises(Exception):
-        PS.search_works(spark, "/nonexistent-folder", "x", count=0)
+def test_dataframe_search_rejects_bad_arguments(spark, sf001):
+    with pytest.raises(ValueError, match="count must be between 1 and 1000"):
+        PS.check_arguments(PS.registry(spark, sf001), None, 0)
+    with pytest.raises(ValueError, match="no provider is registered as 'nope'"):
+        PS.search_works(spark, sf001, "x", provider="nope")
 
 
 def test_sql_search_has_the_eleven_columns(spark, sf001):
