@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from litspark.functions.text import WHITESPACE_CLASS as WS
-from litspark.functions.text import _col, blank_to_null, trim_whitespace
+from litspark.functions.text import _col, blank_to_null, computed_once, trim_whitespace
 
 # Resolver and scheme prefixes removed from a DOI, matched case-insensitively, at most one.
 # 'http://dx.doi.org/' is deliberately not among them.
@@ -116,8 +116,8 @@ def rebuild_abstract(entries: Column | str) -> Column:
             lambda p: F.struct(p.alias("pos"), i.alias("entry"), entry.getField(_FIRST).alias("tok")),
         ),
     ))
-    ordered = F.array_sort(emitted)
-    return F.when(F.size(emitted) > 0, F.array_join(F.transform(ordered, lambda x: x["tok"]), " "))
+    return computed_once(F.sort_array(emitted), lambda ordered: F.when(
+        F.size(ordered) > 0, F.array_join(F.transform(ordered, lambda x: x["tok"]), " ")))
 
 
 # Field names of an inverted-index entry; map_entries() produces (key, value) and the bulk
@@ -140,8 +140,7 @@ def clean_names(names: Column | str, trim: bool) -> Column:
     arr = _col(names)
     if trim:
         arr = F.transform(arr, lambda x: trim_whitespace(x))
-    kept = F.filter(arr, lambda x: x.isNotNull() & (x != ""))
-    return F.when(F.size(kept) > 0, kept)
+    return computed_once(F.filter(arr, lambda x: x.isNotNull() & (x != "")), nonempty_array)
 
 
 def first_nonempty(*cols: Column) -> Column:

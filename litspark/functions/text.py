@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,9 +27,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it.
+
+    Spark shares repeated expressions only where they are computed in any case, which excludes
+    the branches of a CASE and the bodies of higher-order functions.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def blank_to_null(c: Column | str) -> Column:
     """NULL for the empty string, the value otherwise."""
-    return F.nullif(_col(c), F.lit(""))
+    return computed_once(_col(c), lambda v: F.nullif(v, F.lit("")))
 
 
 def trim_whitespace(c: Column | str) -> Column:

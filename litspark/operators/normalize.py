@@ -2,8 +2,7 @@
 
 The work happens in one narrow stage: a page is parsed by its provider's parser, its record
 list is mapped element by element with native higher-order functions, and the resulting
-array is exploded with its 0-based position. No shuffle is involved except the optional
-de-duplication of repeated fetch rows.
+array is exploded with its 0-based position. Payloads stay where they are stored.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from litspark.schema import WORK_COLUMNS, WORKS_SCHEMA
 from litspark.sources.payloads import CORRUPT
 from litspark.sources.providers import ProviderSpec, providers
+from litspark.sources.store import stored
 
 PAGE_COLUMNS = ("fetch_id", "request_id", "page_no", "provider", "cursor", "next_cursor",
                 "page_size", "status", "error", "fetched_at")
@@ -74,9 +74,11 @@ def parse_pages(pages: DataFrame, options: dict | None = None,
 
 def explode_works(parsed: DataFrame, lineage: tuple[str, ...] = ("fetch_id", "request_id",
                                                                   "page_no")) -> DataFrame:
-    """One row per record of the good pages: lineage columns, ``pos``, then the works columns."""
-    return (parsed.where(F.col("good"))
-            .select(*lineage, F.inline("works"))
+    """One row per record of the good pages: lineage columns, ``pos``, then the works columns.
+
+    A plain inline() would make Spark map all records once more to filter out empty pages.
+    """
+    return (parsed.select(*lineage, F.inline_outer("works")).where(F.col("pos").isNotNull())
             .select(*lineage, "pos", *[F.col(f"w.{c}").alias(c) for c in WORK_COLUMNS]))
 
 
@@ -85,18 +87,39 @@ def distinct_fetches(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["fetch_id"])
 
 
+def row_place() -> Column:
+    """Where a row of a stored table stands: file and row number."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def single_copies(pages: DataFrame) -> DataFrame:
+    """The rows of a stored page table, each fetch once, without moving a payload.
+
+    Only ids and places are grouped. The fetches stored more than once are written down with the
+    place of their first copy, so Spark knows their size: it sends a small table to where the
+    pages lie, and falls back on a shuffle for one beyond its broadcast limit.
+    """
+    places = pages.select("fetch_id", row_place().alias("place"))
+    repeated = stored(places.groupBy("fetch_id").agg(F.min("place").alias("first_place"), F.count("*").alias("copies"))
+                      .where("copies > 1").drop("copies"))
+    return (pages.withColumn("place", row_place()).join(repeated, "fetch_id", "left")
+            .where(F.col("first_place").isNull() | (F.col("place") == F.col("first_place")))
+            .select(*pages.columns))
+
+
 def normalize(pages: DataFrame, provider: str | None = None, options: dict | None = None,
-              dedupe: bool = True) -> DataFrame:
+              in_files: bool = True) -> DataFrame:
     """Works rows with lineage ``(fetch_id, request_id, page_no, pos)`` from stored pages.
 
+    ``pages`` is read from files; say so with ``in_files`` if it is not.
+
     Only fetches with status 200 whose payload parses contribute. With ``provider`` set, only
     that provider's pages are read; otherwise every page is routed to its own provider's
     mapper and the result is the union over providers, duplicates across fetches kept.
     """
     if provider is not None:
         pages = pages.where(F.col("provider") == provider)
-    if dedupe:
-        pages = distinct_fetches(pages)
+    pages = single_copies(pages) if in_files else distinct_fetches(pages)
     specs = [s for s in providers() if provider is None or s.name == provider]
     return explode_works(parse_pages(pages, options, specs))
 

@@ -175,22 +175,43 @@ def cap_per_request(offsets: DataFrame) -> DataFrame:
                     "page_no", F.col("pos").cast("int").alias("pos"), "fetch_id"))
 
 
-def resume_harvest(valid: DataFrame, latest: DataFrame, registry: Registry) -> DataFrame:
-    """Per valid request, the state of its harvest and where it continues.
-
-    Pages 0..k with a good fetch each form the done prefix. ``state`` is 'not_started',
-    'resume' or 'done'; ``next_position`` is the cursor (or offset) to ask for next.
-    """
+def _done_prefix(latest: DataFrame, registry: Registry) -> DataFrame:
+    """Per request, its good pages from page 0 up to the first gap: pages_done, _records, _last."""
     good = chosen_good_pages(latest)
     w = Window.partitionBy("request_id").orderBy("page_no")
     prefix = (good.withColumn("_rn", F.row_number().over(w))
               .where(F.col("page_no") == F.col("_rn") - 1))
     last = F.struct(F.col("page_no"), next_position(registry).alias("next_pos"),
                     ends_results(registry).alias("ends"))
-    done_prefix = prefix.groupBy("request_id").agg(
+    return prefix.groupBy("request_id").agg(
         F.count("*").cast("int").alias("pages_done"),
         F.sum("n_records").alias("_records"),
         F.max_by(last, F.col("page_no")).alias("_last"))
+
+
+def harvest_positions(latest: DataFrame, registry: Registry) -> DataFrame:
+    """Where the harvest of every request with stored pages continues, without a row budget.
+
+    For pages whose requests are in no table. ``next_position`` is the provider's first position
+    for a harvest that has no good first page, and NULL for one that is done.
+    """
+    known = latest.groupBy("request_id").agg(F.min("provider").alias("provider")).join(_done_prefix(latest, registry), "request_id", "left")
+    state = F.when(F.col("pages_done").isNull(), "not_started").when(F.col("_last.ends"), "done").otherwise("resume")
+    position = (F.when(F.col("state") == "not_started", first_position(F.col("provider"), registry))
+                .when(F.col("state") == "resume", F.col("_last.next_pos")))
+    pages_done = F.coalesce("pages_done", F.lit(0)).cast("int")
+    return known.withColumn("state", state).select(
+        "request_id", pages_done.alias("pages_done"), F.coalesce("_records", F.lit(0)).cast("bigint").alias("records"), "state",
+        pages_done.alias("next_page_no"), position.alias("next_position"))
+
+
+def resume_harvest(valid: DataFrame, latest: DataFrame, registry: Registry) -> DataFrame:
+    """Per valid request, the state of its harvest and where it continues.
+
+    Pages 0..k with a good fetch each form the done prefix. ``state`` is 'not_started',
+    'resume' or 'done'; ``next_position`` is the cursor (or offset) to ask for next.
+    """
+    done_prefix = _done_prefix(latest, registry)
     r = valid.select("request_id", "provider", "count").join(done_prefix, "request_id", "left")
     pages_done = F.coalesce(F.col("pages_done"), F.lit(0))
     rows = F.least(F.col("count").cast("bigint"), F.coalesce(F.col("_records"), F.lit(0)))

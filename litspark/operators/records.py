@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from litspark.functions import (
     blank_to_null, clean_doi, clean_names, collapse_whitespace, date_from_parts, first_nonempty,
@@ -19,8 +20,7 @@ from litspark.functions import (
 )
 from litspark.functions.clean import preprint_id
 from litspark.schema import WORK_COLUMNS
-from litspark.sources.providers import DEFAULT_ABS_MARKER
-
+from litspark.sources.providers import DEFAULT_ABS_MARKER, ProviderSpec
 
 
 def _src() -> Column:
@@ -203,6 +203,19 @@ def clean_records(records: DataFrame, marker: str = DEFAULT_ABS_MARKER) -> DataF
     return staged.select("record_id", *[typed[c].alias(c) for c in WORK_COLUMNS])
 
 
+def clean_dump(dump: DataFrame, spec: ProviderSpec, key: str, options: dict | None = None) -> DataFrame:
+    """The works of a provider's bulk dump in its own layout: ``key``, then the eleven columns.
+
+    The provider's spec names the fields and maps them as on its pages. A field that the dump
+    lacks is NULL; repeated loads of a record count once.
+    """
+    layout = T.StructType.fromDDL(spec.record_layout)
+    fields = [F.col(f.name) if f.name in dump.columns else F.lit(None) for f in layout]
+    record = F.struct(*(c.cast(f.dataType).alias(f.name) for c, f in zip(fields, layout)))
+    return (dump.select(key, record.alias("record")).dropDuplicates([key])
+            .select(key, spec.map_record(F.col("record"), options or {}).alias("w")).select(key, *(f"w.{c}" for c in WORK_COLUMNS)))
+
+
 def author_counts(works: DataFrame) -> DataFrame:
     """Number of authors of each cleaned work (NULL list gives NULL)."""
     return works.select("record_id", F.size("authors").alias("_n")).select(

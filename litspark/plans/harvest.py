@@ -25,7 +25,8 @@ def paging_rule(reg: Registry, name: str) -> PagingRule:
     e, spec = reg.entry(name), get_provider(name)
     return PagingRule(name, e.base_url, e.paging, e.max_page_size, spec.query_param,
                       spec.query_prefix, spec.size_param, spec.position_param,
-                      spec.first_position, spec.sends_contact, spec.accept, e.payload_format)
+                      spec.first_position, spec.sends_contact, spec.accept, e.payload_format,
+                      spec.records_path, spec.cursor_path)
 
 
 def _request_dict(row) -> dict:

@@ -102,18 +102,15 @@ def ingested_works(spark: SparkSession, data_dir: str,
                    offsets: DataFrame | None = None) -> DataFrame:
     """Capped works rows of the chosen fetches: request_id, rank, page_no, pos, works columns.
 
-    The chosen fetch ids are joined to the stored pages on ``fetch_id`` (the key the pages are
-    already de-duplicated on, so the join adds no exchange on that side); only those pages
-    are mapped to works. ``offsets`` (see :func:`litspark.operators.pages.page_offsets`) may be
-    passed in when the caller already has them.
+    All pages are mapped where they are stored, and the works of the chosen fetches are then
+    joined on (fetch_id, pos), so no payload moves. ``offsets`` (see
+    :func:`litspark.operators.pages.page_offsets`) may be passed in when the caller already has them.
     """
     reg = registry(spark, data_dir)
     if offsets is None:
         reg, offsets = _offsets(spark, data_dir)
     kept = P.cap_per_request(offsets)
-    chosen = offsets.select("fetch_id")
-    pages = _pages(spark, data_dir).join(chosen, "fetch_id", "left_semi")
-    works = normalize(pages, None, _options(reg)).drop("request_id", "page_no")
+    works = normalize(_pages(spark, data_dir), None, _options(reg)).drop("request_id", "page_no")
     return (kept.join(works, ["fetch_id", "pos"])
             .select("request_id", "rank", "page_no", "pos", *WORK_COLUMNS))
 
@@ -151,8 +148,13 @@ def ingested_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Providers present among the ingested works, with their row counts."""
-    return ingested_corpus(spark, data_dir).groupBy("source").agg(F.count("*").alias("rows"))
+    """Providers present among the ingested works, with their row counts.
+
+    The counts follow from the page facts, so no record is mapped.
+    """
+    _, offsets = _offsets(spark, data_dir)
+    kept = F.least(F.col("n_records").cast("long"), F.col("count") - F.col("start"))
+    return offsets.groupBy(F.col("provider").alias("source")).agg(F.sum(kept).alias("rows")).where("rows > 0")
 
 
 def resume_harvest(spark: SparkSession, data_dir: str) -> DataFrame:

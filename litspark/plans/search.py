@@ -59,19 +59,14 @@ def _index_signature(spark: SparkSession, data_dir: str) -> str:
                                    table_path(data_dir, "provider_registry")])
 
 
-def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame]:
-    """The stored search index of the cleaned works, and the stored works themselves.
+def stored_index(root: str, works: DataFrame) -> S.Index:
+    """The search index of stored works (record_id and the works columns), built at ``root`` if it is not there.
 
-    Built once per version of the input tables (their size and modification time name the
-    folder) and reused by every search after that: the works table partitioned by source;
-    postings in one folder for each source and part of the tokens, so that a search reads only the
-    parts of its tokens, and sorted within files, so that it skips most row groups there;
-    document frequencies and corpus statistics per source. Files are cut by (token, record_id),
-    which splits frequent tokens.
+    The postings lie in one folder for each source and part of the tokens, so that a search reads
+    only the parts of its tokens, and are sorted within files, so that it skips most row groups
+    there. Files are cut by (token, record_id), which splits frequent tokens.
     """
-    root = output_root(spark, "search_index", data_dir, _index_signature(spark, data_dir), f"{S.TOKEN_PARTS} parts")
-    works = read_or_build(spark, f"{root}/works", lambda: cleaned_works(spark, data_dir),
-                          ("source",))
+    spark = works.sparkSession
     docs = S.documents(works, ["record_id"])
     post = read_or_build(
         spark, f"{root}/postings",
@@ -82,8 +77,19 @@ def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame
         F.count("*").alias("df"), F.sum("tf").cast("bigint").alias("tf_total")))
     stats = read_or_build(spark, f"{root}/stats", lambda: S.corpus_stats(docs))
     return S.Index(post.select("record_id", "source", "part", "dl", "token", "tf"),
-                   dfs.select("source", "token", "df", "tf_total"), stats), works.select(
-        "record_id", *WORK_COLUMNS)
+                   dfs.select("source", "token", "df", "tf_total"), stats)
+
+
+def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame]:
+    """The stored search index of the cleaned works, and the stored works themselves.
+
+    Built once per version of the input tables (their size and modification time name the
+    folder) and reused by every search after that.
+    """
+    root = output_root(spark, "search_index", data_dir, _index_signature(spark, data_dir), f"{S.TOKEN_PARTS} parts")
+    works = read_or_build(spark, f"{root}/works", lambda: cleaned_works(spark, data_dir),
+                          ("source",))
+    return stored_index(root, works), works.select("record_id", *WORK_COLUMNS)
 
 
 def block_index(spark: SparkSession, data_dir: str) -> B.BlockIndex:
@@ -186,18 +192,32 @@ _SOURCE = (
 SEARCH_FUNCTION_SQL = (Path(__file__).with_name("search_function.sql")).read_text()
 
 
-def register_catalog(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+def _with_more(own: DataFrame, more: DataFrame) -> DataFrame:
+    """Bulk records and works with keys of three parts in one table, sorted by key as each is alone."""
+    parts = more.schema["record_id"].dataType
+    values = [F.col("record_id"), *[F.lit(0)] * (len(parts) - 1)]
+    key = F.struct(*(v.cast(f.dataType).alias(f.name) for v, f in zip(values, parts)))
+    return own.withColumn("record_id", key).unionByName(more)
+
+
+def register_catalog(spark: SparkSession, data_dir: str, prefix: str = "", more: tuple[S.Index, DataFrame] | None = None) -> DataFrame:
     """Register, in this session, the works table (view ``works``), the provider listing
     (view ``list_providers``) and the SQL table function ``search_works``.
 
     The works table and its search index (postings, document frequencies, corpus statistics)
     are written once under the shared work folder and read back, so SQL queries scan stored
     Parquet instead of recomputing the cleaning. Returns one row per registered object.
+
+    ``more`` holds index and works of providers beyond the bulk records, keyed by a struct
+    ``record_id``. Their specs must be registered.
     """
     reg = registry(spark, data_dir)
     index, works = search_index(spark, data_dir)
     views = {"works": works, "works_postings": index.postings, "works_dfs": index.dfs,
              "works_stats": index.stats}
+    if more:
+        added = {"works": more[1], "works_postings": more[0].postings, "works_dfs": more[0].dfs, "works_stats": more[0].stats}
+        views = {name: _with_more(df, added[name]) if "record_id" in df.columns else df.unionByName(added[name]) for name, df in views.items()}
     for name, df in views.items():
         df.createOrReplaceTempView(prefix + name)
     list_providers(spark, reg, view=prefix + "list_providers")

@@ -68,6 +68,8 @@ class PagingRule:
     sends_contact: bool
     accept: str
     payload_format: str      # 'json' or 'atom-xml'
+    records_path: tuple[str, ...] = ()
+    cursor_path: tuple[str, ...] = ()
 
 
 class HttpTransport:
@@ -159,13 +161,14 @@ def page_summary(rule: PagingRule, body: str) -> tuple[int, str | None]:
     doc = json.loads(body)
     if not isinstance(doc, dict):
         raise ValueError("payload is not a JSON object")
-    holder = doc.get("message") if rule.name == "crossref" else doc
-    holder = holder if isinstance(holder, dict) else {}
-    records = holder.get("items") if rule.name == "crossref" else holder.get("results")
-    meta = holder if rule.name == "crossref" else doc.get("meta")
-    meta = meta if isinstance(meta, dict) else {}
-    cursor = meta.get("next-cursor") if rule.name == "crossref" else meta.get("next_cursor")
-    return (len(records) if isinstance(records, list) else 0), cursor
+    records, cursor = _at(doc, rule.records_path), _at(doc, rule.cursor_path)
+    return (len(records) if isinstance(records, list) else 0), None if cursor is None else str(cursor)
+
+
+def _at(doc: object, path: tuple[str, ...]) -> object:
+    for name in path:
+        doc = doc.get(name) if isinstance(doc, dict) else None
+    return doc
 
 
 def page_request(rule: PagingRule, request: dict, transport, contact: str | None = None,

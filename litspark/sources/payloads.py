@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from litspark.functions.text import computed_once
+
 CORRUPT = "_corrupt"
 
 OPENALEX_RECORD = (
@@ -54,13 +56,13 @@ _MISC = r"(?:(?:<!--[\s\S]*?-->|<\?[\s\S]*?\?>)\s*)*"
 def broken_json(payload: Column) -> Column:
     """The payload unless it is exactly one well-formed JSON object. A repeated key is well-formed."""
     listed = F.concat(F.lit("["), payload, F.lit("]"))
-    one = F.try_parse_json(listed)
     # The variant parser refuses repeated keys. The reader behind json_array_length takes them, but
-    # also control characters inside strings: with escapes and proper strings cut out, such a
-    # string leaves its quotes behind.
+    # also single quotes, and control characters inside strings: with escapes and proper strings
+    # cut out, such strings leave their quotes behind.
     rest = F.regexp_replace(F.regexp_replace(payload, r"\\.", ""), r'"[^"\x00-\x1F]*+"', "")
-    repeats = (F.json_array_length(listed) == 1) & ~rest.contains('"')
-    whole = F.when(one.isNotNull(), F.try_variant_get(one, "$[1]", "variant").isNull()).otherwise(repeats)
+    repeats = (F.json_array_length(listed) == 1) & ~rest.rlike("[\"']")
+    whole = computed_once(F.try_parse_json(listed), lambda one: F.when(
+        one.isNotNull(), F.try_variant_get(one, "$[1]", "variant").isNull()).otherwise(repeats))
     return F.when(~F.coalesce(whole & payload.rlike(r"^\s*\{"), F.lit(False)), payload)
 
 
@@ -70,25 +72,24 @@ def json_records(text: Column, schema: str) -> Column:
 
 
 def parse_openalex(payload: Column) -> Column:
-    page = F.from_json(payload, "meta string, results string")
-    return F.struct(F.from_json(page["meta"], "next_cursor string").alias("meta"),
-                    json_records(page["results"], OPENALEX_RECORD).alias("results"),
-                    broken_json(payload).alias(CORRUPT))
+    return computed_once(F.from_json(payload, "meta string, results string"), lambda page: F.struct(
+        F.from_json(page["meta"], "next_cursor string").alias("meta"),
+        json_records(page["results"], OPENALEX_RECORD).alias("results"),
+        broken_json(payload).alias(CORRUPT)))
 
 
 def parse_crossref(payload: Column) -> Column:
-    page = F.from_json(F.from_json(payload, "message string")["message"],
-                       "`next-cursor` string, items string")
-    message = F.struct(page["next-cursor"].alias("next-cursor"),
-                       json_records(page["items"], CROSSREF_RECORD).alias("items"))
-    return F.struct(message.alias("message"), broken_json(payload).alias(CORRUPT))
+    message = F.from_json(F.from_json(payload, "message string")["message"], "`next-cursor` string, items string")
+    return computed_once(message, lambda page: F.struct(
+        F.struct(page["next-cursor"].alias("next-cursor"), json_records(page["items"], CROSSREF_RECORD).alias("items")).alias("message"),
+        broken_json(payload).alias(CORRUPT)))
 
 
 def parse_arxiv(payload: Column) -> Column:
-    feed = F.from_xml(payload, ARXIV_FEED, XML_OPTIONS)
     # The reader takes any root element and stops at its end. Only comments and processing
     # instructions may follow, so the last tag must be the one that closes the root.
     root = F.regexp_extract(payload, rf"^\s*{_MISC}(?:<!DOCTYPE[^>]*>\s*{_MISC})?<([^\s<>/?!]+)", 1)
     last = F.regexp_extract(payload, rf"<(?:/([^\s<>]+)\s*|[^<>]*/)>\s*{_MISC}$", 0)
     closed = (root != "") & (F.regexp_extract(last, r"^</?([^\s<>/]+)", 1) == root)
-    return feed.withField(CORRUPT, F.when(closed, feed[CORRUPT]).otherwise(payload))
+    return computed_once(F.from_xml(payload, ARXIV_FEED, XML_OPTIONS), lambda feed: F.struct(
+        feed["entry"].alias("entry"), F.when(closed, feed[CORRUPT]).otherwise(payload).alias(CORRUPT)))

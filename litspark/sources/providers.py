@@ -48,6 +48,9 @@ class ProviderSpec:
     records: Callable[[Column], Column]      # parsed struct -> array of raw records
     next_cursor: Callable[[Column], Column]  # parsed struct -> next cursor text
     map_record: Callable[[Column, dict], Column]  # raw record -> struct of the works columns
+    records_path: tuple[str, ...] = ()       # JSON: where a page holds its records
+    cursor_path: tuple[str, ...] = ()        # JSON: where it holds the next position
+    record_layout: str = ""                  # columns of a bulk dump whose records map like those on pages
     requires_key: bool = False
     custom: bool = False                     # registered at run time, not in the registry table
     options: dict = field(default_factory=dict)
@@ -145,6 +148,7 @@ OPENALEX = ProviderSpec(
     size_param="per_page", position_param="cursor", first_position="*", sends_contact=True,
     accept="application/json", parse=payloads.parse_openalex,
     records=lambda p: p["results"], next_cursor=lambda p: p["meta"]["next_cursor"],
+    records_path=("results",), cursor_path=("meta", "next_cursor"), record_layout=payloads.OPENALEX_RECORD,
     map_record=map_openalex,
 )
 
@@ -163,6 +167,7 @@ CROSSREF = ProviderSpec(
     size_param="rows", position_param="cursor", first_position="*", sends_contact=True,
     accept="application/json", parse=payloads.parse_crossref,
     records=lambda p: p["message"]["items"], next_cursor=lambda p: p["message"]["next-cursor"],
+    records_path=("message", "items"), cursor_path=("message", "next-cursor"), record_layout=payloads.CROSSREF_RECORD,
     map_record=map_crossref,
 )
 

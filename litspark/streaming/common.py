@@ -36,6 +36,16 @@ def run_available(writer, path: str | None = None) -> None:
         raise query.exception()
 
 
+def batch_folder(root: str, batch_id: int) -> str:
+    return f"{root}/b={batch_id:012d}"
+
+
+def batch_versions(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """The last committed version of each micro-batch, up to (not including) batch ``before``."""
+    folders = [f for f in _batch_folders(spark, root) if before is None or f < batch_folder(root, before)]
+    return [versions[-1] for f in folders if (versions := committed_versions(spark, f))]
+
+
 def append_changes(batch: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch of changed keyed rows to the change log at ``root``.
 

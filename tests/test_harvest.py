@@ -9,12 +9,14 @@ from litspark.sources.harvest import (
 )
 
 OPENALEX = PagingRule("openalex", "https://api.example/works", "cursor", 200, "search", "",
-                      "per_page", "cursor", "*", True, "application/json", "json")
+                      "per_page", "cursor", "*", True, "application/json", "json",
+                      ("results",), ("meta", "next_cursor"))
 ARXIV = PagingRule("arxiv", "https://export.example/api/query", "offset", 200, "search_query",
                    "all:", "max_results", "start", "0", False, "application/atom+xml",
                    "atom-xml")
 CROSSREF = PagingRule("crossref", "https://api.example/crossref", "cursor", 100, "query", "",
-                      "rows", "cursor", "*", True, "application/json", "json")
+                      "rows", "cursor", "*", True, "application/json", "json",
+                      ("message", "items"), ("message", "next-cursor"))
 
 
 class Scripted:

@@ -143,6 +143,12 @@ ODD_PAGES = [
     ("crossref", '{"message": {"items": [{"DOI": "10.5072/a", "title": "text"}, {"DOI": "10.5072/b"}]}}', True, 2),
     ("arxiv", '<feed xmlns="http://www.w3.org/2005/Atom"><entry><id>x</id></entry></feed>', True, 1),
     ("arxiv", '<feed/> junk', False, 0),
+    ("openalex", '{"results": [{"id": "W1", "id": "W2"}], "results": [{"id": "W3"}]}', True, 1),
+    ("openalex", '{"results": [], "results": [{"id": "line\nbreak"}]}', False, 0),
+    ("openalex", '{"results": [], "results": []', False, 0),
+    ("arxiv", '<rss><item/></rss>', True, 0),
+    ("arxiv", '<?xml version="1.0"?><feed><entry/></feed><?done now?> <!-- end -->\n', True, 1),
+    ("arxiv", '<feed></feed><more/>', False, 0),
 ]
 
 
@@ -154,3 +160,11 @@ def test_an_odd_field_costs_only_itself(spark):
     for i, (_, body, good, n) in enumerate(ODD_PAGES):
         assert (rows[i]["good"], rows[i]["n_records"]) == (good, n), body
     assert rows[0]["works"][0]["w"]["title"] == "Kept"
+
+
+@pytest.mark.parametrize("job", [PP.normalize_openalex, PP.ingested_works, PP.project_works])
+def test_no_exchange_carries_payloads(spark, data_root, job, capsys):
+    job(spark, f"{data_root}/sf0.01").explain("formatted")
+    nodes = [node for node in capsys.readouterr().out.split("\n\n") if node.strip()]
+    assert any("payload" in node for node in nodes)
+    assert not [node for node in nodes if re.match(r"\s*\(\d+\) \w*Exchange", node) and "payload" in node]
