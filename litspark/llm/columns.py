@@ -7,6 +7,7 @@ afterwards; equal sequences always have equal hashes, wherever they stand.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _WEIGHT = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_WEIGHT = _WEIGHT.copy()
 _LOWER_WEIGHT[65:91] = _WEIGHT[97:123]
+#: Gives back what numpy no longer uses; only the GNU C library has it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -58,8 +61,15 @@ class Rolling:
         return mix((self.sums[length:] - self.sums[:n]) * self.back[:n]) if n > 0 else np.zeros(0, np.uint64)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch whose texts hold about ``limit`` bytes each (one row at least)."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = 512 << 10) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts hold about ``limit`` bytes each (one row at least).
+
+    The arrays made for a part take up to a hundred times its bytes. Spark keeps Python workers
+    for later stages, so free memory goes back to the system before each batch.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
     _, offsets = flat(batch.column(column))
     start = 0
     while start < batch.num_rows:

@@ -110,10 +110,12 @@ def signatures(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFram
                     for i in range(band * rows, (band + 1) * rows):
                         key = mix(key * np.uint64(31) + least[:, i])
                     found[:, band] = key
+                # The minima of large sets are all small. Multiplied, they differ in the top byte too.
+                signature = ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "n_shingles": pa.array(size, pa.int64()),
                     "set_key": lists(pa.array(keys.ravel().view(np.int64)), np.arange(part.num_rows + 1) * 2),
-                    "signature": pa.array([x.tobytes() for x in (least >> 24).astype(np.uint8)], pa.binary()),
+                    "signature": pa.array([x.tobytes() for x in signature], pa.binary()),
                     "bands": lists(pa.array(found.ravel().view(np.int64)), np.arange(part.num_rows + 1) * bands)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -259,11 +261,13 @@ def _links(table: pa.Table, edges: np.ndarray, least: list[int], percent: int) -
             continue
         part = table.slice(a, b - a)
         bands = np.stack(part["bands"].to_numpy())[:, :band[a]]
-        present = np.zeros((b - a, 1 << 16), bool)
+        present = np.zeros((b - a, (1 << 16) // 8), np.uint8)
         for i, codes in enumerate(part["codes"].to_pylist()):
-            present[i, np.frombuffer(codes, np.uint16)] = True
-        extra = size[a:b] - present.sum(1)  # shingles beyond the first of their code
-        present = np.packbits(present, axis=1).view(np.uint64)
+            bits = np.zeros(1 << 16, bool)
+            bits[np.frombuffer(codes, np.uint16)] = True
+            present[i] = np.packbits(bits)
+        present = present.view(np.uint64)
+        extra = size[a:b] - np.bitwise_count(present).sum(1, dtype=np.int64)  # shingles beyond the first of their code
         rows = np.arange(b - a)
         same = one[a] == two[a]
         second = rows if same else rows[block[a:b] == two[a]]

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from litspark.llm.byte_dedup import drop_repeated_strings
-from litspark.llm.near_dedup import bands_for, near_duplicates
+from litspark.llm.near_dedup import bands_for, near_duplicates, signatures
 from litspark.llm.substring_dedup import drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, n_words string"
@@ -89,6 +89,14 @@ def test_empty_tables_give_empty_results(spark):
     assert drop_repeated_passages(docs).count() == drop_repeated_strings(docs).count() == near_duplicates(docs).count() == 0
 
 
+def test_signatures_of_unrelated_long_texts_differ(spark):
+    texts = [(i, " ".join(f"{i}x{j}" for j in range(3000))) for i in range(12)]
+    signed = signatures(spark.createDataFrame(texts, "doc_id long, text string"), 1, *bands_for(80, 1e-6)).collect()
+    pairs = [(a.signature, b.signature) for a in signed for b in signed if a.doc_id < b.doc_id]
+    agreeing = sum(x == y for a, b in pairs for x, y in zip(a, b)) / sum(len(a) for a, _ in pairs)
+    assert agreeing < 3 / 256
+
+
 @pytest.mark.parametrize("percent", [20, 50, 76, 80, 85])
 def test_bands_keep_the_promised_miss_probability(percent):
     bands, rows = bands_for(percent, 1e-6)
