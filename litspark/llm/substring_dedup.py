@@ -103,5 +103,6 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
     docs = docs.drop("n_words", "n_removed", "kept_text")
     both = docs.join(spans, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left")
-    cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept_text string")("text", F.col("_spans.start"), F.col("_spans.count"), F.lit(window))
+    # Called deterministic, the function would run once more for every filter on its results.
+    cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept_text string").asNondeterministic()("text", F.col("_spans.start"), F.col("_spans.count"), F.lit(window))
     return both.withColumn("_cut", cut).select(*docs.columns, "_cut.*")
