@@ -6,16 +6,18 @@ from litspark.plans import pages as PP
 from litspark.plans import records as PR
 from litspark.plans import requests as PQ
 from litspark.plans import search as PS
+from litspark.plans.common import cleaned_works, validated
 
 
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [PP.unify_providers, PP.latest_pages, PR.clean_work_records,
-                                 PS.search_works, PS.search_batch, PQ.validate_requests])
+@pytest.mark.parametrize("job", [PP.ingested_works, PP.project_works, PP.latest_pages, PP.resume_harvest,
+                                 cleaned_works, PS.search_works, validated])
 def test_no_python_in_the_plan(spark, sf001, job):
     text = plan_text(job(spark, sf001))
+    assert "Scan parquet" in text or "FileScan" in text
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
                  "FlatMapGroupsInPandas"):
         assert node not in text
