@@ -2,7 +2,11 @@
 
 Texts are cut into regions that equal strings share; see :mod:`litspark.llm.passages`. Regions
 with equal content are repeated as a whole. Where regions of different content share an anchor,
-one of each content is compared string by string with the others of that anchor.
+one of each content is split further: its strings are grouped into blocks by the anchor's offset
+in them. A block is repeated as a whole if another region has the same bytes there, and holds no
+repeated string if no other region has the bytes that all its strings share. Only the blocks
+between these two cases are split, down to single strings, so a region costs few rows however
+many others share its anchor.
 """
 
 from __future__ import annotations
@@ -21,9 +25,8 @@ from litspark.llm.scratch import stored
 
 LENGTH = 400
 GRAM = 100
-#: Different regions of one anchor that are compared within a task; more are compared by a
-#: grouping of their single strings over the cluster.
-TOGETHER = 1000
+#: Strings in a block, level by level; each divides the one before.
+WIDTHS = (64, 8, 1)
 #: Bits of the bitmap that picks the regions to compare, 32 MB.
 PICK_BITS = 1 << 28
 
@@ -65,7 +68,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     contents = stored(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min("cell").alias("cell")))
     whole = found.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select("key", "start", "count")
 
-    varied = stored(contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1"))
+    varied = stored(contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor"))
     wanted = context.broadcast(bitmap(contents.join(varied, "anchor", "left_semi").select("cell"), PICK_BITS))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,65 +80,61 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
                 r.keep(chosen)
                 texts = [r.data[a:b].tobytes() for a, b in zip(r.start, r.start + r.count + length - 1)]
                 yield pa.record_batch({"key": pa.array(key[chosen]), "start": pa.array(start[chosen], pa.int32()),
+                                       "lead": pa.array(r.place - r.start, pa.int32()),
                                        "anchor": pa.array(r.anchor.view(np.int64)), "part": pa.array(texts, pa.binary())})
 
-    parts = stored(docs.mapInArrow(pick, "key long, start int, anchor long, part binary").join(varied, "anchor"))
+    parts = stored(docs.mapInArrow(pick, "key long, start int, lead int, anchor long, part binary").join(varied, "anchor", "left_semi"))
+    spans = whole.unionByName(_shared_blocks(parts, length, gram))
+    return spans.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Strings that stand twice among the regions of one anchor; these arrive in a row."""
-        rest: list[pa.RecordBatch] = []
-        for batch in batches:
-            table = pa.Table.from_batches([*rest, batch])
-            last = int(np.searchsorted(table["anchor"].to_numpy(), table["anchor"][-1].as_py()))
-            yield from _twice(table.slice(0, last), length)
-            rest = table.slice(last).to_batches()
-        if rest:
-            yield from _twice(pa.Table.from_batches(rest), length)
 
-    few = (parts.where(F.col("contents") <= TOGETHER).drop("contents").repartition("anchor").sortWithinPartitions("anchor")
-           .mapInArrow(compare, "key long, start int, count int"))
+def _shared_blocks(parts: DataFrame, length: int, gram: int) -> DataFrame:
+    """Runs of strings (key, start, count) that stand in two regions of one anchor.
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "part"):
-                row, place, window = _windows(part.column("part"), length)
-                yield pa.record_batch({"key": part.column("key").take(pa.array(row)), "window": pa.array(window.view(np.int64)),
-                                       "start": pa.array(part.column("start").to_numpy()[row] + place, pa.int32())})
-
-    many = stored(parts.where(F.col("contents") > TOGETHER).mapInArrow(single, "key long, window long, start int"))
-    twice = stored(many.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"))
-    rest = many.join(twice, "window", "left_semi").select("key", "start", F.lit(1).alias("count"))
-    return whole.unionByName(few).unionByName(rest).groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-
-
-def _windows(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, offset in the row and hash of every string of ``length`` bytes."""
-    data, offsets = flat(column)
-    count = np.diff(offsets) - length + 1
-    row = np.repeat(np.arange(len(count)), count)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    at = offsets[row] + place
-    return row, place, Rolling(byte_symbols(data)).spans(at, at + length)
-
-
-def _twice(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
-    anchors = table["anchor"].to_numpy()
-    edges = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])) if len(anchors) else np.zeros(0, int)
-    begin = 0
-    while begin < len(anchors):  # whole anchors, about 2,000 regions at once
-        after = np.searchsorted(edges, begin + 2000)
-        end = int(edges[after]) if after < len(edges) else len(anchors)
-        part = table.slice(begin, end - begin).combine_chunks()
-        row, place, window = _windows(part["part"].chunk(0), length)
-        _, kind, count = np.unique(window, return_inverse=True, return_counts=True)
-        hit = np.flatnonzero(count[kind] > 1)
-        if len(hit):
-            first = np.flatnonzero(np.append(True, (hit[1:] != hit[:-1] + 1) | (row[hit[1:]] != row[hit[:-1]])))
-            run = np.diff(np.append(first, len(hit)))
-            at = hit[first]
-            yield pa.record_batch({"key": part["key"].chunk(0).take(pa.array(row[at])), "count": pa.array(run, pa.int32()),
-                                   "start": pa.array(part["start"].to_numpy()[row[at]] + place[at], pa.int32())}).select(["key", "start", "count"])
-        begin = end
+    ``parts`` has a row for each region: key, start, anchor, lead (the anchor's offset in the first
+    string) and part (the bytes of all its strings).
+    """
+    same = ["anchor", "block", "core", "whole"]
+    found, todo = [], parts.withColumn("blocks", F.array(F.lit(0)))
+    for width, wider in zip(WIDTHS, (length, *WIDTHS)):
+        rows = stored(todo.mapInArrow(lambda batches, width=width, wider=wider: _blocks(batches, width, wider, length, gram),
+                                      "key long, region int, anchor long, block int, core long, whole long, start int, count int"))
+        kinds = stored(rows.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("key", "region")).alias("one")))
+        found.append(rows.join(kinds.where("n > 1").select(*same), same, "left_semi").select("key", "start", "count"))
+        # Blocks with equal cores but other bytes around them share some of their strings at most.
+        open_cores = kinds.groupBy("anchor", "block", "core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        split = (kinds.join(open_cores, ["anchor", "block", "core"], "left_semi")
+                 .groupBy(F.col("one.key").alias("key"), F.col("one.region").alias("start")).agg(F.collect_set("block").alias("blocks")))
+        todo = parts.join(split, ["key", "start"])
+    return found[0].union(found[1]).union(found[2])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], width: int, wider: int, length: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """The blocks of ``width`` strings within the given blocks of ``wider`` strings."""
+    inner = np.arange(-(-wider // width))
+    for batch in batches:
+        for part in slices(batch, "part"):
+            data, offsets = flat(part.column("part"))
+            rolling = Rolling(byte_symbols(data))
+            lead = part.column("lead").to_numpy().astype(np.int64)
+            blocks = part.column("blocks")
+            row = np.repeat(np.arange(part.num_rows), blocks.value_lengths().to_numpy())
+            block = (blocks.flatten().to_numpy().astype(np.int64)[:, None] * len(inner) + inner).ravel()
+            row = np.repeat(row, len(inner))
+            # A string is named by the anchor's offset in it; the region has those from last to lead.
+            last = (lead - (np.diff(offsets) - length))[row]
+            low, high = block * width, np.minimum(block * width + width - 1, length - gram)
+            least, most = np.maximum(low, last), np.minimum(high, lead[row])
+            held = least <= most
+            row, block, low, high, least, most = (x[held] for x in (row, block, low, high, least, most))
+            anchor = offsets[row] + lead[row]
+            core = rolling.spans(anchor - low, anchor - high + length)
+            whole = rolling.spans(anchor - most, anchor - least + length) ^ mix(least.view(np.uint64))
+            start = part.column("start").to_numpy()[row]
+            yield pa.record_batch({
+                "key": part.column("key").take(pa.array(row)), "region": pa.array(start, pa.int32()), "anchor": part.column("anchor").take(pa.array(row)),
+                "block": pa.array(block, pa.int32()), "core": pa.array(core.view(np.int64)), "whole": pa.array(whole.view(np.int64)),
+                "start": pa.array(start + lead[row] - most, pa.int32()), "count": pa.array(most - least + 1, pa.int32())})
 
 
 def _cut(texts: pd.Series, starts: pd.Series, counts: pd.Series, length: pd.Series) -> pd.DataFrame:

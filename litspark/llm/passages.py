@@ -30,7 +30,7 @@ _PLACE = np.uint64((1 << 28) - 1)
 
 
 class Regions:
-    """The regions of some rows: first window ``start``, ``count`` of windows, ``anchor``."""
+    """The regions of some rows: first window ``start``, ``count`` of windows, ``anchor`` and its ``place``."""
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int):
         self.rolling = Rolling(symbols)
@@ -54,10 +54,11 @@ class Regions:
         ends = np.flatnonzero(np.append(change, True) | np.append(~whole, True))
         self.row, self.start = row[at], at
         self.count = ends[np.searchsorted(ends, at, "right")] - at
-        self.anchor = grams[place[at]]
+        self.place = place[at]
+        self.anchor = grams[self.place]
 
     def keep(self, chosen: np.ndarray) -> None:
-        for name in ("row", "start", "count", "anchor"):
+        for name in ("row", "start", "count", "anchor", "place"):
             setattr(self, name, getattr(self, name)[chosen])
 
     def content(self) -> np.ndarray:

@@ -42,9 +42,19 @@ def test_passages_of_earlier_documents_are_cut(docs):
     assert any(removed for _, removed, _ in expected.values())
 
 
-def test_strings_that_stand_anywhere_else_are_cut(docs):
+def edited_copies():
+    """Copies of one text with a change in each, and parts of it: many regions of one anchor that differ."""
+    r = random.Random(8)
+    text = "".join(r.choice("abcdefgh ") for _ in range(1500))
+    copies = [text[:i] + "X" * r.randint(0, 3) + text[i + 1:] for i in (r.randrange(1500) for _ in range(60))]
+    return [(i, t, None) for i, t in enumerate([*copies, text[300:720], text[500:899], text[700:1100] + text[:450]])]
+
+
+@pytest.mark.parametrize("rows", [corpus(), edited_copies()], ids=["mixed", "edited"])
+def test_strings_that_stand_anywhere_else_are_cut(spark, rows):
     length, seen = 400, {}
-    texts = {doc: (text or "").encode() for doc, text, _ in corpus()}
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    texts = {doc: (text or "").encode() for doc, text, _ in rows}
     for text in texts.values():
         for i in range(len(text) - length + 1):
             seen[text[i:i + length]] = seen.get(text[i:i + length], 0) + 1
