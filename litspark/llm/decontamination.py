@@ -5,6 +5,9 @@ placeholders. Windows of template words are hashed and joined with those of the
 item counts as found where enough of its windows line up in a document, unless the document asks
 something else: a name or unit of the item stands for two other ones there, and most slots differ.
 Numbers may change each on its own, as equal ones can have different roles.
+
+Items without a usable window, because they are short or made up mostly of placeholders, are found
+word for word: their first words are joined as a window of plain words, and then all of them compared.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from litspark.llm.scratch import stored
 WINDOW = 8
 #: Words of a benchmark window that must not be placeholders.
 LITERALS = 5
+#: Words from which an item is told from an ordinary phrase.
+SHORTEST = 4
 #: Part of an item's windows that must line up.
 SHARE = 0.2
 #: Units that are no common words of a language.
@@ -45,12 +50,28 @@ def _windows(template: Column, window: int) -> Column:
         F.sequence(F.lit(0), F.size(own) - window), lambda i: F.xxhash64(F.slice(own, i + 1, F.lit(window)))))), F.lit(0))
 
 
+def _copied(texts: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """The pairs of texts and items of which all plain words stand in the text in a row.
+
+    The first ``size`` words of an item have to match a window before texts are compared. An item
+    of fewer than ``SHORTEST`` words has to be the whole text.
+    """
+    if size < SHORTEST:
+        texts = texts.where(F.size(F.split("plain", " ")) == size)
+    heads = stored(items.select("item_id", F.get(_windows(F.col("plain"), size), F.lit(0)).alias("head")))
+    pairs = (texts.select("doc_id", F.explode(F.array_distinct(_windows(F.col("plain"), size))).alias("head"))
+             .join(heads, "head").select("doc_id", "item_id").distinct())
+    text, asked = (F.concat(F.lit(" "), c, F.lit(" ")) for c in ("plain", "asked"))
+    return (stored(pairs).join(items.select("item_id", F.col("plain").alias("asked")), "item_id").join(texts, "doc_id")
+            .where(F.contains(text, asked)).select("doc_id", "item_id", F.lit(1).cast("long").alias("n_windows")).distinct())
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, literals: int = LITERALS, share: float = SHARE) -> DataFrame:
     """The pairs of documents and benchmark items found in them: doc_id, item_id, n_windows.
 
     n_windows counts the item's windows that line up. Windows with fewer than ``literals``
-    ordinary words don't count, and items without another window are never found. Rows with a
-    null id or text are left out.
+    ordinary words don't count; an item without another window is found by its exact words, as one
+    window. Rows with a null id or text are left out, and so are items without words.
     """
     items = (benchmark.where("item_id is not null and text is not null").select("item_id", _plain(F.col("text")).alias("plain")).distinct()
              .select("item_id", "plain", _template(F.col("plain")).alias("template")))
@@ -80,4 +101,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, li
                   .agg(F.countDistinct("renamed").alias("values"), F.countDistinct("renamed", "given").alias("pairs"),
                        F.count("asked").alias("n_slots"), F.count_if(F.col("asked") == F.col("given")).alias("n_same"))
                   .where("values = pairs or 2 * n_same >= n_slots"))
-    return consistent.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"))
+    found = consistent.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"))
+
+    size = F.least(F.size(F.split("plain", " ")), F.lit(window)).alias("size")
+    exact = stored(items.where("plain <> ''").join(parts, "item_id", "left_anti").select("item_id", "plain", size))
+    for row in exact.select("size").distinct().collect():  # ``window`` sizes at most
+        found = found.union(_copied(texts, exact.where(F.col("size") == row.size), row.size))
+    return found

@@ -102,3 +102,13 @@ def test_edited_copies_and_numbers_in_two_roles_are_found(spark):
     docs = [(1, edited), (2, twice), (3, sums.replace("5 apples", "3 apples").replace("5 pears", "7 pears")), (4, sentence(random.Random(4), 80))]
     found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(8, story), (9, sums)], "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 8), (2, 8), (3, 9)}
+
+
+def test_short_items_and_items_full_of_numbers_are_found_word_for_word(spark):
+    r = random.Random(6)
+    train = "A train travels 60 km in 2 hours and 90 km in 3 hours"
+    items = [(1, "Who painted the old bridge?"), (2, train), (3, "Why not"), (4, ""), (5, "?!"), (6, None)]
+    docs = [(1, f"{sentence(r)} who said: Who painted the old bridge? {sentence(r)}"), (2, f"{sentence(r)} {train}. {sentence(r)}"),
+            (3, f"{sentence(r)} Why not {sentence(r)}"), (4, "Why not?"), (5, "Who painted the old bridges"), (6, train.replace("90", "80")), (7, ""), (8, None)]
+    found = contaminated(spark.createDataFrame(docs * 2, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 2), (4, 3)]

@@ -29,6 +29,8 @@ def folder(spark, tmp_path_factory):
     rows += [row(210, " ".join(prose(r, 80) + passage)), row(211, " ".join(passage + prose(r, 80)))]
     rows += [row(220, " ".join(prose(r, 50) + asked + prose(r, 50)))]
     rows += [row(230, None), row(231, ""), row(None, " ".join(prose(r, 90))), row(59, " ".join(own[59]))]
+    # Without an id: a bad text, a copy and a leak.
+    rows += [row(None, "### $$$ " * 31), row(None, " ".join(own[2])), row(None, " ".join(prose(r, 70) + asked))]
     path = str(tmp_path_factory.mktemp("corpus"))
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{path}/documents.parquet")
     labels = [(i, 1, 0) for i in range(40)] + [(100 + i, 0, 0) for i in range(15)] + [(None, 1, None), (5, None, None)]
@@ -39,11 +41,13 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_drops_what_it_is_for(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    kept = []
+    kept, nameless = [], []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         after = corpus_pipeline.stored(stage(spark, docs, folder))
         assert after.dtypes == docs.dtypes
-        kept.append({r.doc_id: r for r in after.collect()})
+        rows = after.collect()
+        kept.append({r.doc_id: r for r in rows})
+        nameless.append(sum(r.doc_id is None for r in rows))
         docs = after
     good, single, cut, clean = kept
     ordinary = set(range(60)) | {None, 210, 211}
@@ -54,11 +58,13 @@ def test_each_stage_drops_what_it_is_for(spark, folder):
     assert cut[210].text == single[210].text
     assert {(r.n_words, r.score) for r in cut.values()} == {("clash", "clash")}
     assert cut.keys() - clean.keys() == {220}
+    assert nameless == [3, 2, 2, 1]
 
 
 def test_the_whole_pipeline_encodes_what_is_left(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert all(r.exact for r in rows)
+    assert len(rows) == len({r.doc_id for r in rows})
     assert {r.doc_id for r in rows} >= set(range(60)) | {None, 210, 211}
     assert not {r.doc_id for r in rows} & {200, 201, 220, *range(100, 120)}
 
