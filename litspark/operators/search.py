@@ -25,8 +25,12 @@ Plan, chosen for large corpora:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -40,6 +44,8 @@ SCORE_SCALE = 1_000_000
 TOKEN_PARTS = 16
 # The cap of a search; also the literal bound that enables the partial top-k.
 MAX_HITS = 1000
+# Documents whose postings are kept together for searches with many queries.
+BLOCK = 1 << 16
 
 
 def search_text(title: Column | str = "title", abstract: Column | str = "abstract") -> Column:
@@ -78,6 +84,38 @@ def postings(docs: DataFrame, keys: list[str]) -> DataFrame:
     return term_frequencies(occurrences(docs, keys), keys)
 
 
+def posting_lists(docs: DataFrame, keys: list[str]) -> DataFrame:
+    """Postings in lists: source, block, token, and arrays of keys, dl and tf.
+
+    A row holds a token's postings in up to one Arrow batch of documents, so storing them by
+    token moves a few numbers for each posting. ``block`` numbers the documents of a partition
+    in runs of about ``BLOCK``. Each document must be one row.
+    """
+    columns = [*keys, "dl"]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, seen = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            toks, n = batch.column("toks"), batch.num_rows
+            source = batch.column("source").dictionary_encode("encode")
+            token = toks.flatten().dictionary_encode()
+            row = np.repeat(np.arange(n), toks.value_lengths().to_numpy())
+            group = source.indices.to_numpy()[row].astype(np.int64) * len(token.dictionary) + token.indices.to_numpy()
+            group, tf = np.unique(group * n + row, return_counts=True)
+            group, row = np.divmod(group, max(n, 1))
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            ends = pa.array(np.append(starts, len(row)), pa.int32())
+            of_source, of_token = np.divmod(group[starts], max(len(token.dictionary), 1))
+            held = {c: pa.ListArray.from_arrays(ends, batch.column(c).take(pa.array(row))) for c in columns}
+            yield pa.record_batch({
+                "source": source.dictionary.take(pa.array(of_source)), "block": pa.array(np.full(len(starts), first + seen // BLOCK)),
+                "token": token.dictionary.take(pa.array(of_token)), **held, "tf": pa.ListArray.from_arrays(ends, pa.array(tf, pa.int32()))})
+            seen += n
+
+    arrays = ", ".join(f"{c} array<{docs.schema[c].dataType.simpleString()}>" for c in columns)
+    return docs.select("source", "toks", *columns).mapInArrow(gather, f"source string, block long, token string, {arrays}, tf array<int>")
+
+
 def term_score(n_docs: Column, df: Column, tf: Column, dl: Column, avgdl: Column) -> Column:
     """What one token adds to a document's score, as a long."""
     idf = F.ln(F.lit(1.0) + (n_docs - df + F.lit(0.5)) / (df + F.lit(0.5)))
@@ -102,11 +140,13 @@ def query_key(provider: Column, query: Column) -> Column:
 @dataclass(frozen=True)
 class Index:
     """A searchable corpus: postings (keys, source, dl, token, tf), document frequencies
-    (source, token, df) and corpus statistics (source, n_docs, avgdl)."""
+    (source, token, df) and corpus statistics (source, n_docs, avgdl). A stored index also has
+    its postings as :func:`posting_lists`."""
 
     postings: DataFrame
     dfs: DataFrame
     stats: DataFrame
+    lists: DataFrame | None = None
 
 
 def build_index(corpus: DataFrame, keys: list[str]) -> Index:

@@ -64,20 +64,20 @@ def stored_index(root: str, works: DataFrame) -> S.Index:
 
     The postings lie in one folder for each source and part of the tokens, so that a search reads
     only the parts of its tokens, and are sorted within files, so that it skips most row groups
-    there. Files are cut by (token, record_id), which splits frequent tokens.
+    there. They are moved and stored as lists; Spark cuts large folders into several files.
     """
     spark = works.sparkSession
     docs = S.documents(works, ["record_id"])
-    post = read_or_build(
+    lists = read_or_build(
         spark, f"{root}/postings",
-        lambda: S.postings(docs, ["record_id"]).withColumn("part", S.token_part("token"))
-        .repartitionByRange("source", "part", "token", "record_id")
-        .sortWithinPartitions("source", "part", "token"), ("source", "part"))
-    dfs = read_or_build(spark, f"{root}/dfs", lambda: post.groupBy("source", "token").agg(
-        F.count("*").alias("df"), F.sum("tf").cast("bigint").alias("tf_total")))
+        lambda: S.posting_lists(docs, ["record_id"]).withColumn("part", S.token_part("token"))
+        .hint("rebalance", "source", "part").sortWithinPartitions("source", "part", "token"), ("source", "part"))
+    dfs = read_or_build(spark, f"{root}/dfs", lambda: lists.groupBy("source", "token").agg(
+        F.sum(F.size("tf")).alias("df"), F.sum(F.aggregate("tf", F.lit(0).cast("bigint"), lambda n, tf: n + tf)).alias("tf_total")))
     stats = read_or_build(spark, f"{root}/stats", lambda: S.corpus_stats(docs))
+    post = lists.select("source", "part", "token", F.inline(F.arrays_zip("record_id", "dl", "tf")))
     return S.Index(post.select("record_id", "source", "part", "dl", "token", "tf"),
-                   dfs.select("source", "token", "df", "tf_total"), stats)
+                   dfs.select("source", "token", "df", "tf_total"), stats, lists)
 
 
 def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame]:

@@ -128,3 +128,14 @@ def test_register_catalog_exposes_views_and_function(spark, sf001):
     assert [r[0] for r in spark.sql(
         "SELECT provider FROM c_list_providers WHERE `default`").collect()] == ["openalex"]
     assert spark.sql("SELECT * FROM c_search_works('calvumal', count => 2)").count() == 2
+
+
+def test_stored_postings_are_lists_of_the_single_ones(spark, corpus):
+    works = corpus.withColumn("record_id", F.struct("record_id", F.lit(1).alias("page_no")))
+    docs = S.documents(works, ["record_id"])
+    lists = stored(S.posting_lists(docs, ["record_id"]))
+    columns = ["source", "token", "record_id", "dl", "tf"]
+    flat = lists.select("source", "token", F.inline(F.arrays_zip("record_id", "dl", "tf"))).select(*columns)
+    single = S.postings(docs, ["record_id"]).select(*columns)
+    assert sorted(flat.collect()) == sorted(single.collect())
+    assert lists.count() < single.count() / 10
