@@ -1,11 +1,10 @@
-"""Ranked search for many queries at once, with score bounds for blocks of works.
+"""Ranked search for many queries at once, over blocks of works.
 
-The works of a provider are sorted by length and cut into blocks, and each block keeps the best
-score that each of its tokens can give. The sum over a query's tokens bounds every score in the
-block. For each query, the blocks with the highest bounds are scored first. They give a score
-that the last wanted hit reaches at least, and of the other blocks only those whose bound reaches
-it are scored too. A block is scored for all its queries in one task, so what moves between tasks
-is one row for each query and block, and the scores that can still become hits.
+Each block of works is scored for all queries in one task, which gives only the best few works
+of each query: about the block's share of the wanted hits. The best of all blocks are ranked. Where
+a block's last given work is still among the wanted hits, more of its works may be too, so the
+block is asked again for those that follow. What moves between tasks thus grows with the hits
+and with the postings, not with the works that match.
 
 Scores and order are those of :mod:`litspark.operators.search`.
 """
@@ -13,116 +12,152 @@ Scores and order are those of :mod:`litspark.operators.search`.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litspark.operators.search import MAX_HITS, query_key, term_score
+from litspark.operators.search import BLOCK, MAX_HITS, query_key, term_score
 from litspark.sources.store import stored
 
-#: Works of a block. A row number divides into block and place by its bits.
-BLOCK_BITS = 7
-BLOCK = 1 << BLOCK_BITS
 #: Queries that are scored together in a block, about.
-QUERIES = 5000
-#: Parts that the blocks of a frequent token are joined in.
-PARTS = 16
+QUERIES = 1_000_000
+#: Lower bits of a sum of scores that count its terms: a work whose scores round to 0 matches too.
+COUNT_BITS = 20
 
-SCORES = "qid long, block long, place int, score long"
+SCORES = "qid long, block long, id long, score long, given int"
 
 
 @dataclass(frozen=True)
 class BlockIndex:
-    """postings: source, block, token, best, places, scores. members: block, place and the works' keys."""
+    """postings: source, block, token, n_docs, ids, scores. members: id and the works' keys, unless the id is the key.
+
+    Ids are numbers in the order of the keys.
+    """
 
     postings: DataFrame
-    members: DataFrame
+    members: DataFrame | None = None
 
 
 def place_in_blocks(docs: DataFrame, keys: list[str]) -> DataFrame:
-    """Block and place of each document (keys, source, dl); to be stored, as they hold for one run only.
-
-    Short documents get high scores. Sorted by length they share blocks, which spreads the bounds.
-    """
-    order = ["source", "dl", *keys]
+    """Block and id of each document (keys); to be stored, as they hold for one run only."""
     at = F.monotonically_increasing_id()
-    return (docs.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-            .select(*keys, F.shiftright(at, BLOCK_BITS).alias("block"), at.bitwiseAND(BLOCK - 1).cast("int").alias("place")))
+    return (docs.select(*keys).repartitionByRange(*keys).sortWithinPartitions(*keys)
+            .select(*keys, F.floor(at / BLOCK).alias("block"), at.alias("id")))
+
+
+def score_lists(lists: DataFrame, dfs: DataFrame, stats: DataFrame) -> DataFrame:
+    """The postings of a :class:`BlockIndex` from lists: source, block, token and arrays ids, tf and dl."""
+    scores = F.zip_with("tf", "dl", lambda tf, dl: term_score(F.col("n_docs"), F.col("df"), tf, dl, F.col("avgdl")))
+    return (lists.join(dfs.select("source", "token", "df"), ["source", "token"]).join(F.broadcast(stats), "source")
+            .select("source", "block", "token", "n_docs", "ids", scores.alias("scores")))
 
 
 def block_postings(postings: DataFrame, dfs: DataFrame, stats: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
-    """The scores of each token in each block. Postings are grouped first, so a frequent token joins few rows."""
-    grouped = (postings.join(members, keys).groupBy("source", "block", "token")
-               .agg(F.collect_list(F.struct("place", "tf", "dl")).alias("held")))
-    scores = F.transform("held", lambda h: term_score(F.col("n_docs"), F.col("df"), h["tf"], h["dl"], F.col("avgdl")))
-    return (grouped.join(dfs.select("source", "token", "df"), ["source", "token"]).join(stats, "source")
-            .select("source", "block", "token", F.col("held.place").alias("places"), scores.alias("scores"))
-            .withColumn("best", F.array_max("scores")))
+    """The same from single postings, whose works :func:`place_in_blocks` has placed."""
+    held = postings.join(members, keys).groupBy("source", "block", "token").agg(F.collect_list(F.struct("id", "tf", "dl")).alias("held"))
+    return score_lists(held.select("source", "block", "token", F.col("held.id").alias("ids"), "held.tf", "held.dl"), dfs, stats)
+
+
+class _Term:
+    """A token's works in a block: places and sums' parts."""
+
+    def __init__(self, place: np.ndarray, part: np.ndarray, width: int):
+        self.place, self.part, self.best = place, part, None
+        self.dense = None
+        if len(place) > width // 4:
+            self.dense = np.zeros(width, np.int64)
+            self.dense[place] = part
+
+    def reached(self, count: int) -> int:
+        """A sum that at least ``count`` works reach through this token alone."""
+        if len(self.part) < count:
+            return 1
+        if self.best is None:
+            self.best = -np.sort(-self.part)[:MAX_HITS] >> COUNT_BITS << COUNT_BITS
+        return int(self.best[count - 1])
 
 
 def _score_block(queries: pa.Table, postings: pa.Table) -> pa.Table:
-    """The scores of a block's works for all queries that reach it."""
-    n = queries.num_rows
-    terms, places, scores = (t.column(c).combine_chunks() for t, c in ((queries, "terms"), (postings, "places"), (postings, "scores")))
-    row_of = {token: i for i, token in enumerate(postings.column("token").to_pylist())}
-    held = np.array([row_of.get(t, -1) for t in terms.flatten().to_pylist()], np.int64)
-    query = np.repeat(np.arange(n), terms.value_lengths().to_numpy())[held >= 0]
-    held = held[held >= 0]
-    sizes = places.value_lengths().to_numpy().astype(np.int64)
-    starts, counts = np.cumsum(sizes) - sizes, sizes[held]
-    # Every posting of every term: the row of its score, and the cell (query, place) that it adds to.
-    row = np.arange(counts.sum()) + np.repeat(starts[held] - (np.cumsum(counts) - counts), counts)
-    cell = np.repeat(query, counts) * BLOCK + places.flatten().to_numpy()[row]
-    total, found = np.zeros(n * BLOCK, np.int64), np.zeros(n * BLOCK, bool)
-    np.add.at(total, cell, scores.flatten().to_numpy()[row])
-    found[cell] = True
-    hits = np.flatnonzero(found & (total >= np.repeat(queries.column("least").to_numpy(), BLOCK)))
-    query = hits // BLOCK
+    """The best works of a block for all its queries, from the place ``skip`` on."""
+    if not queries.num_rows or not postings.num_rows:
+        return pa.table({c: pa.array([], t) for c, t in zip(("qid", "block", "id", "score", "given"), [pa.int64()] * 4 + [pa.int32()])})
+    lists = postings.column("ids").combine_chunks()
+    ids, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    part = (postings.column("scores").combine_chunks().flatten().to_numpy() << COUNT_BITS) + 1
+    tokens = postings.column("token").combine_chunks().dictionary_encode()
+    token = np.repeat(tokens.indices.to_numpy(), lists.value_lengths().to_numpy())
+    order = np.argsort(token, kind="stable")
+    ends = np.searchsorted(token[order], np.arange(len(tokens.dictionary) + 1))
+    held = {t: _Term(place[order[a:b]], part[order[a:b]], len(ids)) for t, a, b in zip(tokens.dictionary.to_pylist(), ends, ends[1:])}
+    share = len(ids) / postings.column("n_docs")[0].as_py()
+
+    total = np.zeros(len(ids), np.int64)
+    hits = []
+    for i, (terms, limit, skip, least) in enumerate(zip(*(queries.column(c).to_pylist() for c in ("terms", "limit", "skip", "least")))):
+        found = [held[t] for t in terms if t in held]
+        if not found:
+            continue
+        wanted = limit if skip else min(limit, int(share * limit + 2 * sqrt(share * limit)) + 1)
+        bound = max(1, least << COUNT_BITS, *(t.reached(wanted) for t in found))
+        total[:] = 0
+        for t in found:
+            if t.dense is None:
+                total[t.place] += t.part
+            else:
+                total += t.dense
+        at = np.flatnonzero(total >= bound)
+        score = total[at] >> COUNT_BITS
+        if len(at) > 2 * wanted:
+            enough = score >= np.partition(score, len(at) - wanted)[len(at) - wanted]
+            at, score = at[enough], score[enough]
+        best = np.argsort(-score, kind="stable")[skip:wanted]
+        given = np.zeros(len(best), np.int32)
+        if skip + len(best) == wanted and len(best):
+            given[-1] = wanted
+        hits.append((np.full(len(best), i), ids[at[best]], score[best], given))
+    query, found_ids, score, given = (np.concatenate(c) for c in zip(*hits)) if hits else (np.zeros(0, np.int64),) * 4
     return pa.table({"qid": queries.column("qid").to_numpy()[query], "block": queries.column("block").to_numpy()[query],
-                     "place": (hits % BLOCK).astype(np.int32), "score": total[hits]})
+                     "id": found_ids, "score": score, "given": given.astype(np.int32)})
 
 
 def _scored(pairs: DataFrame, postings: DataFrame, groups: int) -> DataFrame:
-    """Scores of at least ``least`` in the given blocks. ``pairs``: qid, source, block, terms, least.
+    """The best works of the given blocks. ``pairs``: qid, source, block, terms, limit, skip, least.
 
-    A block can hold works of two providers, whose postings are kept apart.
+    The last work has in ``given`` how many of the block came up to it, if more may follow. A block
+    can hold works of several providers, whose postings are kept apart.
     """
     group = ["source", "block", "part"]
     parts = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
     left = pairs.withColumn("part", F.pmod(F.xxhash64("qid"), F.lit(groups)).cast("int"))
-    right = postings.select("source", "block", "token", "places", "scores", parts.alias("part"))
+    asked = pairs.select("source", F.explode("terms").alias("token")).distinct()
+    right = postings.join(asked, ["source", "token"], "left_semi").select("source", "block", "token", "n_docs", "ids", "scores", parts.alias("part"))
     return left.groupBy(*group).cogroup(right.groupBy(*group)).applyInArrow(_score_block, SCORES)
 
 
 def best_hits(index: BlockIndex, keys: list[str], queries: DataFrame) -> DataFrame:
     """The hits of each query: qid, rank, score and keys. ``queries``: qid, source, terms, limit."""
     groups = -(-queries.count() // QUERIES) or 1
-    part = F.pmod("block", F.lit(PARTS))
-    asked = queries.select("qid", "source", F.explode("terms").alias("token"))
-    postings = index.postings.join(asked.select("source", "token").distinct(), ["source", "token"], "left_semi")
-    spread = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
-    sizes = index.postings.select("source", "token", "block", "best", F.size("places").alias("n"), part.alias("part"))
-    bounds = sizes.join(spread, ["source", "token", "part"]).groupBy("qid", "block").agg(F.sum("best").alias("bound"), F.max("n").alias("n"))
-
-    # The blocks that surely hold as many works as are wanted, by descending bounds.
-    before = Window.partitionBy("qid").orderBy(F.desc("bound"), "block").rowsBetween(Window.unboundedPreceding, -1)
-    bounds = stored(bounds.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-                    .join(queries, "qid").withColumn("first", F.col("before") < F.col("limit")))
-    first = stored(_scored(bounds.where("first").select("qid", "source", "block", "terms", F.lit(0).cast("long").alias("least")), postings, groups))
-
-    by_score = Window.partitionBy("qid").orderBy(F.desc("score"))
-    reached = (first.withColumn("nth", F.row_number().over(by_score)).where(F.col("nth") <= MAX_HITS)
-               .join(queries.select("qid", "limit"), "qid").where(F.col("nth") == F.col("limit")).select("qid", F.col("score").alias("least")))
-    # Without enough hits in the first blocks there are no others.
-    rest = bounds.where("NOT first").join(reached, "qid").where(F.col("bound") >= F.col("least"))
-    scored = first.unionByName(_scored(rest.select("qid", "source", "block", "terms", "least"), postings, groups))
-    ranked = Window.partitionBy("qid").orderBy(F.desc("score"), *keys)
-    return (scored.join(reached, "qid", "left").where(F.col("score") >= F.coalesce("least", F.lit(0)))
-            .join(index.members, ["block", "place"]).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= MAX_HITS)
-            .join(queries.select("qid", "limit"), "qid").where(F.col("rank") <= F.col("limit"))
-            .select("qid", F.col("rank").cast("int").alias("rank"), "score", *keys))
+    blocks = stored(index.postings.select("source", "block").distinct())
+    by_score = Window.partitionBy("qid").orderBy(F.desc("score"), "id")
+
+    def ranked(scored: DataFrame) -> DataFrame:
+        return (scored.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= MAX_HITS)
+                .join(queries.select("qid", "limit"), "qid").where(F.col("rank") <= F.col("limit")))
+
+    zero = F.lit(0)
+    every = queries.join(F.broadcast(blocks), "source").withColumns({"skip": zero, "least": zero.cast("long")})
+    first = stored(ranked(_scored(every, index.postings, groups)))
+    # Works that follow a block's last given one count only if they reach the last wanted hit.
+    last = first.where(F.col("rank") == F.col("limit")).select("qid", F.col("score").alias("reached"))
+    again = (first.where((F.col("given") > 0) & (F.col("given") < F.col("limit"))).select("qid", "block", F.col("given").alias("skip"))
+             .join(last, "qid", "left").join(queries, "qid").withColumn("least", F.coalesce("reached", zero.cast("long"))))
+    more = _scored(stored(again.select(*queries.columns, "block", "skip", "least")), index.postings, groups)
+    hits = ranked(first.select(*more.columns).unionByName(more)).withColumn("rank", F.col("rank").cast("int"))
+    hits = hits.withColumnRenamed("id", keys[0]) if index.members is None else hits.join(index.members, "id")
+    return hits.select("qid", "rank", "score", *keys)
 
 
 def search_batch(index: BlockIndex, keys: list[str], requests: DataFrame) -> DataFrame:

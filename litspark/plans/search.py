@@ -93,13 +93,9 @@ def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame
 
 
 def block_index(spark: SparkSession, data_dir: str) -> B.BlockIndex:
-    """The stored blocks of the cleaned works with their score bounds, for searches with many queries."""
+    """The scores of the cleaned works' tokens in blocks, for searches with many queries."""
     index, _ = search_index(spark, data_dir)
-    root = output_root(spark, "search_blocks", data_dir, _index_signature(spark, data_dir))
-    keys = ["record_id"]
-    members = read_or_build(spark, f"{root}/members", lambda: B.place_in_blocks(index.postings.select("source", "dl", *keys).distinct(), keys))
-    postings = read_or_build(spark, f"{root}/postings", lambda: B.block_postings(index.postings, index.dfs, index.stats, members, keys))
-    return B.BlockIndex(postings, members)
+    return B.BlockIndex(B.score_lists(index.lists.withColumnRenamed("record_id", "ids"), index.dfs, index.stats))
 
 
 def search_works(spark: SparkSession, data_dir: str, query: str | None = None,

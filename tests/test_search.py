@@ -130,6 +130,33 @@ def test_register_catalog_exposes_views_and_function(spark, sf001):
     assert spark.sql("SELECT * FROM c_search_works('calvumal', count => 2)").count() == 2
 
 
+def test_a_batch_keeps_few_rows_for_each_query(spark, corpus, monkeypatch):
+    keys = ["record_id"]
+    index = S.build_index(corpus, keys)
+    members = stored(B.place_in_blocks(S.documents(corpus, keys), keys))
+    blocks = B.BlockIndex(stored(B.block_postings(index.postings, index.dfs, index.stats, members, keys)), members)
+    kept = []
+    monkeypatch.setattr(B, "stored", lambda df: kept.append(stored(df)) or kept[-1])
+    asked = [(i, f"w0 {w}", "one", 1) for i, w in enumerate(WORDS[1:])]
+    assert B.search_batch(blocks, keys, spark.createDataFrame(asked, "request_id long, query string, provider string, count int")).count() == len(asked)
+    assert sum(df.count() for df in kept) < 5 * len(asked)
+
+
+def test_a_batch_finds_hits_that_all_lie_in_one_block(spark, monkeypatch):
+    monkeypatch.setattr(B, "BLOCK", 200)
+    # Made-up works: the first hundred name the word more often than all others.
+    rows = [(i, "one", "w0 " * (9 if i < 100 else 1) + "w1") for i in range(2000)]
+    works = spark.createDataFrame(rows, "record_id long, source string, title string").withColumn("abstract", F.lit(None).cast("string"))
+    keys = ["record_id"]
+    index = S.build_index(works, keys)
+    members = stored(B.place_in_blocks(S.documents(works, keys), keys))
+    assert members.select("block").distinct().count() == 10
+    blocks = B.BlockIndex(stored(B.block_postings(index.postings, index.dfs, index.stats, members, keys)), members)
+    asked = spark.createDataFrame([(1, "w0", "one", 90), (2, "W0", "one", 150)], "request_id long, query string, provider string, count int")
+    found = B.search_batch(blocks, keys, asked).collect()
+    assert sorted((r.request_id, r["rank"], r.record_id) for r in found) == [(q, i + 1, i) for q, n in ((1, 90), (2, 150)) for i in range(n)]
+
+
 def test_stored_postings_are_lists_of_the_single_ones(spark, corpus):
     works = corpus.withColumn("record_id", F.struct("record_id", F.lit(1).alias("page_no")))
     docs = S.documents(works, ["record_id"])
