@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import pytest
 
+from litspark.operators import blocks
 from litspark.plans import corpus, examples, partner, records, search
 from litspark.plans.corpus import FILLED
 from litspark.sources.tables import read_table
@@ -51,3 +52,11 @@ def test_typed_arguments_mean_the_same_as_plain_ones(spark, sf001):
     assert sorted(typed.select("rank", "score", "record_id").collect()) == sorted(plain.select("rank", "score", "record_id").collect())
     ids = {r.record_id for r in examples.works_of_a_typed_doi(spark, sf001).collect()}
     assert ids and ids == {r.record_id for r in records.lookup_by_doi(spark, sf001, "doi:10.5072/lit.skew.000042").collect()}
+
+
+def test_a_review_keeps_no_more_rows_than_hits_and_requests(spark, sf001, monkeypatch):
+    kept, stored = [], blocks.stored
+    monkeypatch.setattr(blocks, "stored", lambda df: kept.append(stored(df)) or kept[-1])
+    corpus.review_corpus(spark, sf001)
+    rows = sum(df.count() for df in kept)
+    assert rows < search.search_batch(spark, sf001).count() + 200
