@@ -166,3 +166,10 @@ def test_stored_postings_are_lists_of_the_single_ones(spark, corpus):
     single = S.postings(docs, ["record_id"]).select(*columns)
     assert sorted(flat.collect()) == sorted(single.collect())
     assert lists.count() < single.count() / 10
+
+
+def test_counting_hits_keeps_no_more_rows_than_hits_and_requests(spark, sf001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(B, "stored", lambda df: kept.append(stored(df)) or kept[-1])
+    hits = PS.count_hits(spark, sf001).agg(F.sum("hits")).first()[0]
+    assert sum(df.count() for df in kept) < hits + 200
