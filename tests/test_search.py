@@ -168,6 +168,11 @@ def test_stored_postings_are_lists_of_the_single_ones(spark, corpus):
     assert lists.count() < single.count() / 10
 
 
+def test_the_catalog_stores_lists_of_postings(spark, sf001):
+    index, _ = PS.search_index(spark, sf001)
+    assert index.lists.count() < index.postings.count() / 4
+
+
 def test_counting_hits_keeps_no_more_rows_than_hits_and_requests(spark, sf001, monkeypatch):
     kept = []
     monkeypatch.setattr(B, "stored", lambda df: kept.append(stored(df)) or kept[-1])
