@@ -34,11 +34,12 @@ SCORES = "qid long, block long, id long, score long, given int"
 class BlockIndex:
     """postings: source, block, token, n_docs, ids, scores. members: id and the works' keys, unless the id is the key.
 
-    Ids are numbers in the order of the keys.
+    Ids are numbers in the order of the keys. tokens: source and token of all postings, where stored.
     """
 
     postings: DataFrame
     members: DataFrame | None = None
+    tokens: DataFrame | None = None
 
 
 def place_in_blocks(docs: DataFrame, keys: list[str]) -> DataFrame:
@@ -123,6 +124,17 @@ def _score_block(queries: pa.Table, postings: pa.Table) -> pa.Table:
                      "id": found_ids, "score": score, "given": given.astype(np.int32)})
 
 
+def _asked_postings(index: BlockIndex, queries: DataFrame) -> DataFrame:
+    """The postings of the tokens that ``queries`` (source, terms) ask for."""
+    token = ["source", "token"]
+    asked = queries.select("source", F.explode("terms").alias("token")).distinct()
+    if index.tokens is not None:
+        # These are no more than the stored tokens. Spark knows the size of those when it plans, so
+        # it can bring them to the postings where they lie instead of moving all postings.
+        asked = index.tokens.join(asked, token, "left_semi")
+    return index.postings.join(asked, token, "left_semi")
+
+
 def _scored(pairs: DataFrame, postings: DataFrame, groups: int) -> DataFrame:
     """The best works of the given blocks. ``pairs``: qid, source, block, terms, limit, skip, least.
 
@@ -132,8 +144,7 @@ def _scored(pairs: DataFrame, postings: DataFrame, groups: int) -> DataFrame:
     group = ["source", "block", "part"]
     parts = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
     left = pairs.withColumn("part", F.pmod(F.xxhash64("qid"), F.lit(groups)).cast("int"))
-    asked = pairs.select("source", F.explode("terms").alias("token")).distinct()
-    right = postings.join(asked, ["source", "token"], "left_semi").select("source", "block", "token", "n_docs", "ids", "scores", parts.alias("part"))
+    right = postings.select("source", "block", "token", "n_docs", "ids", "scores", parts.alias("part"))
     return left.groupBy(*group).cogroup(right.groupBy(*group)).applyInArrow(_score_block, SCORES)
 
 
@@ -149,12 +160,13 @@ def best_hits(index: BlockIndex, keys: list[str], queries: DataFrame) -> DataFra
 
     zero = F.lit(0)
     every = queries.join(F.broadcast(blocks), "source").withColumns({"skip": zero, "least": zero.cast("long")})
-    first = stored(ranked(_scored(every, index.postings, groups)))
+    first = stored(ranked(_scored(every, _asked_postings(index, queries), groups)))
     # Works that follow a block's last given one count only if they reach the last wanted hit.
     last = first.where(F.col("rank") == F.col("limit")).select("qid", F.col("score").alias("reached"))
     again = (first.where((F.col("given") > 0) & (F.col("given") < F.col("limit"))).select("qid", "block", F.col("given").alias("skip"))
              .join(last, "qid", "left").join(queries, "qid").withColumn("least", F.coalesce("reached", zero.cast("long"))))
-    more = _scored(stored(again.select(*queries.columns, "block", "skip", "least")), index.postings, groups)
+    again = stored(again.select(*queries.columns, "block", "skip", "least"))
+    more = _scored(again, _asked_postings(index, again), groups)
     hits = ranked(first.select(*more.columns).unionByName(more)).withColumn("rank", F.col("rank").cast("int"))
     hits = hits.withColumnRenamed("id", keys[0]) if index.members is None else hits.join(index.members, "id")
     return hits.select("qid", "rank", "score", *keys)

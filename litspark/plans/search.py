@@ -95,7 +95,8 @@ def search_index(spark: SparkSession, data_dir: str) -> tuple[S.Index, DataFrame
 def block_index(spark: SparkSession, data_dir: str) -> B.BlockIndex:
     """The scores of the cleaned works' tokens in blocks, for searches with many queries."""
     index, _ = search_index(spark, data_dir)
-    return B.BlockIndex(B.score_lists(index.lists.withColumnRenamed("record_id", "ids"), index.dfs, index.stats))
+    return B.BlockIndex(B.score_lists(index.lists.withColumnRenamed("record_id", "ids"), index.dfs, index.stats),
+                        tokens=index.dfs.select("source", "token"))
 
 
 def search_works(spark: SparkSession, data_dir: str, query: str | None = None,

@@ -1,6 +1,7 @@
 """Search agrees across its forms (single query, batch, SQL function) and rejects bad
 arguments before reading data."""
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,3 +179,17 @@ def test_counting_hits_keeps_no_more_rows_than_hits_and_requests(spark, sf001, m
     monkeypatch.setattr(B, "stored", lambda df: kept.append(stored(df)) or kept[-1])
     hits = PS.count_hits(spark, sf001).agg(F.sum("hits")).first()[0]
     assert sum(df.count() for df in kept) < hits + 200
+
+
+def test_a_batch_picks_postings_where_they_lie(spark, sf001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(B, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "1m")  # more than the tokens take, less than queries times blocks
+    try:
+        PS.batch_hits(spark, sf001)
+    finally:
+        spark.conf.set(threshold, before)
+    picks = re.findall(r"(\w+Join) [^\n]*\], LeftSemi", "\n".join(plans))
+    assert picks and set(picks) == {"BroadcastHashJoin"}
