@@ -181,14 +181,15 @@ def test_counting_hits_keeps_no_more_rows_than_hits_and_requests(spark, sf001, m
     assert sum(df.count() for df in kept) < hits + 200
 
 
-def test_a_batch_picks_postings_where_they_lie(spark, sf001, monkeypatch):
+@pytest.mark.parametrize("job", [PS.batch_hits, PS.count_hits])
+def test_a_batch_picks_postings_where_they_lie(spark, sf001, monkeypatch, job):
     plans = []
     monkeypatch.setattr(B, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
     spark.conf.set(threshold, "1m")  # more than the tokens take, less than queries times blocks
     try:
-        PS.batch_hits(spark, sf001)
+        job(spark, sf001)
     finally:
         spark.conf.set(threshold, before)
     picks = re.findall(r"(\w+Join) [^\n]*\], LeftSemi", "\n".join(plans))
