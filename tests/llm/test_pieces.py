@@ -2,7 +2,7 @@
 
 import pytest
 
-from litspark.llm.pieces import Encoder, Vocabulary, decode_documents, encode
+from litspark.llm.pieces import Encoder, Vocabulary, decode_documents, encode, encode_batch
 from litspark.llm.token_counts import Trie, count_tokens
 
 TEXTS = ["", "a", "The tokenizer's  pieces\nand\n\n spaces ", "naïve café 中文 \U0001f600 ▁under▁", "x" * 5000, "\x00\x01 tab\tend\r\n", "the the the", None]
@@ -39,3 +39,20 @@ def test_the_best_split_wins():
         split = [list(scores)[i] for i in ids[a:b]]
         assert split == best(word)[1]
         assert Trie(vocabulary).tokens(word) == len(split)
+
+
+def test_a_large_batch_is_encoded_in_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    scores = {c: -1.0 for c in " abcdefghij"}
+    encoder = Encoder(Vocabulary(scores, {c: i for i, c in enumerate(scores)}, None, [c.encode() for c in scores]))
+    text = "".join(" " + "".join("abcdefghij"[int(c)] for c in str(i)) for i in range(10000))
+    batch = pa.record_batch({"doc_id": pa.array(range(160)), "text": pa.array([text[1:]] * 160)})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in encode_batch(encoder, batch)) == 160
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
